@@ -63,10 +63,14 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage.
+    """Write ``df`` as a Parquet table in the shared work folder and read it back.
 
-    Reused intermediates of the cascade are checkpointed so that a lost executor
-    recomputes only from the last checkpoint, and later plans stay small.
+    Reused intermediates of the cascade are materialised once, so a lost
+    executor recomputes only from the last written table and later plans stay
+    small. Unlike an RDD checkpoint, the plan runs once, and the planner sees
+    the table's real size when it chooses join strategies.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
