@@ -20,7 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memberlink.operators import cascade, extracts, phonetic, reports, rules
+from memberlink.operators import audits, cascade, extracts, groups, phonetic, reports, rules
 from memberlink.policy import AS_WRITTEN, DEFAULT_AS_OF, Policy
 from memberlink.schemas import (EXACT_REASONS, IGNORE_REASONS, MERGE_REASONS, PAIR,
                                 PAIR_COLUMNS, PAIR_MEMBER_KEYS, RX_REASONS)
@@ -267,3 +267,42 @@ class Adjudication:
 
     def merge_member_keys(self) -> DataFrame:
         return self.merge.select(*PAIR_MEMBER_KEYS)
+
+    # Monitoring -----------------------------------------------------------------
+    def decision_summary(self) -> DataFrame:
+        """Pairs per outcome and tenant combination; a pair with two outcomes counts twice."""
+        return (self.outcomes.join(self.pairs.select(*PAIR, "p1_tenant_id", "p2_tenant_id"), PAIR)
+                .groupBy("outcome", "p1_tenant_id", "p2_tenant_id")
+                .agg(F.count_distinct(*[F.col(c) for c in PAIR]).alias("pairs")))
+
+    def reason_counts(self) -> DataFrame:
+        """Distinct MERGE pairs per stage and reason that fired for them."""
+        staged = [(self.first_evidence, "pass1"), (self.second_evidence, "pass2"),
+                  (self.claims_evidence, "claims"), (self.pcp_evidence, "pcp")]
+        frames = [e.select(*PAIR, F.lit(s).alias("stage"), "reason") for e, s in staged]
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame)
+        return (out.groupBy("stage", "reason")
+                .agg(F.count_distinct(*[F.col(c) for c in PAIR]).alias("pairs")))
+
+    def merge_group_labels(self) -> DataFrame:
+        """Members joined into one person by chains of MERGE rows."""
+        return groups.connected_groups(self.merge_member_keys(), materialize=self.materialize)
+
+    # Audits ---------------------------------------------------------------------
+    def audit_phone(self, guarded: bool | None = None) -> DataFrame:
+        """Unqueued variant pairs sharing name codes, birth date, gender and phone."""
+        if guarded is None:
+            guarded = self.policy.audits_one_orientation
+        return audits.audit_phone(self.variants, self.pairs, guarded=guarded)
+
+    def audit_ssn(self, guarded: bool | None = None) -> DataFrame:
+        """Unqueued variant pairs sharing name codes, birth date, gender and SSN."""
+        if guarded is None:
+            guarded = self.policy.audits_one_orientation
+        return audits.audit_ssn(self.variants, self.pairs, guarded=guarded)
+
+    def missed_duplicates(self) -> DataFrame:
+        """Member pairs that either guarded audit finds, once per pair."""
+        return audits.missed_duplicate_pairs(self.audit_phone(True), self.audit_ssn(True))

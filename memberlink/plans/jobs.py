@@ -13,10 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlink.operators import audits, cascade, groups, reports, rules
+from memberlink.operators import audits, cascade, reports, rules
 from memberlink.plans.adjudicate import Adjudication
 from memberlink.policy import AS_WRITTEN, DEFAULT_AS_OF, GUARDED, Policy
-from memberlink.schemas import PAIR, PAIR_COLUMNS, PAIR_MEMBER_KEYS
+from memberlink.schemas import PAIR_COLUMNS
 from memberlink.session import fresh_path
 from memberlink.sources import sinks
 from memberlink.sources.tables import Tables, read_source_table as _read_source, scan_tenants as _scan
@@ -270,55 +270,38 @@ def write_decisions(spark: SparkSession, root: str) -> DataFrame:
 
 def decision_summary(spark: SparkSession, root: str) -> DataFrame:
     """Pairs per outcome and tenant combination, for monitoring a run."""
-    r = run(spark, root)
-    return (r.outcomes.join(r.pairs.select(*PAIR, "p1_tenant_id", "p2_tenant_id"), PAIR)
-            .groupBy("outcome", "p1_tenant_id", "p2_tenant_id")
-            .agg(F.count_distinct(*[F.col(c) for c in PAIR]).alias("pairs")))
+    return run(spark, root).decision_summary()
 
 
 def merge_reason_counts(spark: SparkSession, root: str) -> DataFrame:
     """How many MERGE pairs each stage and reason confirmed."""
-    r = run(spark, root)
-    staged = [(r.first_evidence, "pass1"), (r.second_evidence, "pass2"),
-              (r.claims_evidence, "claims"), (r.pcp_evidence, "pcp")]
-    frames = [e.select(*PAIR, F.lit(s).alias("stage"), "reason") for e, s in staged]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return (out.groupBy("stage", "reason")
-            .agg(F.count_distinct(*[F.col(c) for c in PAIR]).alias("pairs")))
+    return run(spark, root).reason_counts()
 
 
 def merge_groups(spark: SparkSession, root: str) -> DataFrame:
     """Members joined into one person by chains of MERGE decisions."""
-    return groups.connected_groups(run(spark, root).merge.select(*PAIR_MEMBER_KEYS))
+    return run(spark, root).merge_group_labels()
 
 
 # Audits -------------------------------------------------------------------------
 def audit_phone(spark: SparkSession, root: str) -> DataFrame:
-    r = run(spark, root)
-    return audits.audit_phone(r.variants, r.pairs)
+    return run(spark, root).audit_phone(guarded=False)
 
 
 def audit_ssn(spark: SparkSession, root: str) -> DataFrame:
-    r = run(spark, root)
-    return audits.audit_ssn(r.variants, r.pairs)
+    return run(spark, root).audit_ssn(guarded=False)
 
 
 def audit_phone_guarded(spark: SparkSession, root: str) -> DataFrame:
-    r = run(spark, root)
-    return audits.audit_phone(r.variants, r.pairs, guarded=True)
+    return run(spark, root).audit_phone(guarded=True)
 
 
 def audit_ssn_guarded(spark: SparkSession, root: str) -> DataFrame:
-    r = run(spark, root)
-    return audits.audit_ssn(r.variants, r.pairs, guarded=True)
+    return run(spark, root).audit_ssn(guarded=True)
 
 
 def missed_duplicate_pairs(spark: SparkSession, root: str) -> DataFrame:
-    r = run(spark, root)
-    return audits.missed_duplicate_pairs(audits.audit_phone(r.variants, r.pairs, guarded=True),
-                                         audits.audit_ssn(r.variants, r.pairs, guarded=True))
+    return run(spark, root).missed_duplicates()
 
 
 def identifier_block_skew(spark: SparkSession, root: str) -> DataFrame:
