@@ -53,7 +53,8 @@ class Adjudication:
 
     @cached_property
     def dictionary(self) -> DataFrame:
-        return phonetic.phonetic_dictionary(self.plain_variants)
+        """Distinct names with their codes, written once so the encoder runs once per name."""
+        return self.materialize(phonetic.phonetic_dictionary(self.plain_variants))
 
     @cached_property
     def variants(self) -> DataFrame:
