@@ -291,6 +291,39 @@ class Adjudication:
         """Members joined into one person by chains of MERGE rows."""
         return groups.connected_groups(self.merge_member_keys(), materialize=self.materialize)
 
+    def conflicting_decisions(self) -> DataFrame:
+        """Pairs that more than one list claims, with their outcomes in name order.
+
+        Under the as-written order a pair matched by the primary-care rule
+        stays in the cascade and can also reach DELETE or IGNORE; these are the
+        pairs a reviewer must settle by hand. A pair has at most five outcomes,
+        so the collected set per pair is bounded.
+        """
+        per_pair = (self.outcomes.groupBy(*PAIR)
+                    .agg(F.array_join(F.array_sort(F.collect_set("outcome")), ",").alias("outcomes"),
+                         F.count_distinct("outcome").alias("n")))
+        return (per_pair.filter(F.col("n") > 1)
+                .join(self.pairs.select(*PAIR, *PAIR_MEMBER_KEYS), PAIR)
+                .select(*PAIR, "outcomes", *PAIR_MEMBER_KEYS))
+
+    def merge_group_masters(self) -> DataFrame:
+        """Merge groups whose members carry more than one person-index master id.
+
+        Such a group is one person under several master ids, which the person
+        index must unify. Master ids are read from every variant of every
+        member; the count and the smallest id are aggregated per group with
+        partial aggregation before the shuffle, so a very large group never
+        gathers its rows in one task.
+        """
+        labels = self.merge_group_labels()
+        masters = (self.variants.select("tenant_id", "member_sk", "master_id")
+                   .filter(F.col("master_id").isNotNull()).distinct())
+        return (labels.join(masters, ["tenant_id", "member_sk"])
+                .groupBy("group_tenant_id", "group_member_sk", "group_size")
+                .agg(F.count_distinct("master_id").alias("master_ids"),
+                     F.min("master_id").alias("first_master_id"))
+                .filter(F.col("master_ids") > 1))
+
     # Audits ---------------------------------------------------------------------
     def audit_phone(self, guarded: bool | None = None) -> DataFrame:
         """Unqueued variant pairs sharing name codes, birth date, gender and phone."""

@@ -377,3 +377,21 @@ reach(ts, ms, tn, mn) AS (
 best AS (SELECT ts AS tenant_id, ms AS member_sk, min((tn, mn)) AS g, count(DISTINCT (tn, mn)) AS n
          FROM reach GROUP BY ALL)
 SELECT tenant_id, member_sk, g[1] AS group_tenant_id, g[2] AS group_member_sk, n AS group_size FROM best;
+
+-- Pairs that more than one list claims.
+CREATE OR REPLACE TABLE v_conflicts AS
+SELECT o.link_id, o.match_id, string_agg(DISTINCT o.outcome, ',' ORDER BY o.outcome) AS outcomes,
+       any_value(p.p1_tenant_id) AS p1_tenant_id, any_value(p.p2_tenant_id) AS p2_tenant_id,
+       any_value(p.p1_member_sk) AS p1_member_sk, any_value(p.p2_member_sk) AS p2_member_sk
+FROM v_outcomes o JOIN v_pairs p USING (link_id, match_id)
+GROUP BY o.link_id, o.match_id
+HAVING count(DISTINCT o.outcome) > 1;
+
+-- Merge groups whose members carry several master ids.
+CREATE OR REPLACE TABLE v_group_masters AS
+SELECT g.group_tenant_id, g.group_member_sk, g.group_size, count(DISTINCT v.master_id) AS master_ids,
+       min(v.master_id) AS first_master_id
+FROM v_merge_groups g JOIN v_coded v USING (tenant_id, member_sk)
+WHERE v.master_id IS NOT NULL
+GROUP BY ALL
+HAVING count(DISTINCT v.master_id) > 1;

@@ -283,6 +283,16 @@ def merge_groups(spark: SparkSession, root: str) -> DataFrame:
     return run(spark, root).merge_group_labels()
 
 
+def conflicting_decisions(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs that more than one decision list claims, for review by hand."""
+    return run(spark, root).conflicting_decisions()
+
+
+def merge_group_masters(spark: SparkSession, root: str) -> DataFrame:
+    """Merge groups whose members carry more than one master id."""
+    return run(spark, root).merge_group_masters()
+
+
 # Audits -------------------------------------------------------------------------
 def audit_phone(spark: SparkSession, root: str) -> DataFrame:
     return run(spark, root).audit_phone(guarded=False)

@@ -73,3 +73,9 @@ def test_every_frame_matches_reference(spark, root, config, policy, switches):
     con = run_reference(root, [tuple(r) for r in run.dictionary.collect()], **switches)
     for frame, view in FRAMES.items():
         assert_same_rows(getattr(run, frame), con, view)
+
+
+def test_conflicting_decisions(spark, root):
+    written = {(r["link_id"], r["outcomes"]) for r in jobs.run(spark, root).conflicting_decisions().collect()}
+    assert written == {(60, "delete,merge")}
+    assert jobs.run(spark, root, GUARDED).conflicting_decisions().count() == 0

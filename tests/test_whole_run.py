@@ -72,6 +72,8 @@ def test_derived_summaries_match_reference(spark, root, config):
     assert_same_rows(run.merge_group_labels(), con, "v_merge_groups")
     assert_same_rows(run.reason_counts(), con, "v_merge_reason_counts")
     assert_same_rows(run.decision_summary(), con, "v_decision_summary")
+    assert_same_rows(run.conflicting_decisions(), con, "v_conflicts")
+    assert_same_rows(run.merge_group_masters(), con, "v_group_masters")
 
 
 @pytest.mark.parametrize("root", table_folders())
