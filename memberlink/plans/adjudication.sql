@@ -1,4 +1,4 @@
--- Reference views of a whole adjudication run, in DuckDB SQL, written rule by
+-- Expected results of a whole adjudication run, in DuckDB SQL, written rule by
 -- rule in the most direct form. Tests compare every job with these views.
 -- Inputs: the tables registered as views under their own names, plus
 -- name_code(name, code) holding the primary Double Metaphone code of each name

@@ -1,4 +1,4 @@
-"""DuckDB side of the tests: tables as views, the whole-run reference script, row multisets."""
+"""DuckDB side of the tests: tables as views, the whole-run expected-result script, row multisets."""
 
 from __future__ import annotations
 
@@ -24,8 +24,8 @@ def connect(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def run_reference(root: str, name_codes: list[tuple[str, str | None]], **switches: bool):
-    """Run the whole-run reference script over ``root`` and return the connection.
+def run_expected_script(root: str, name_codes: list[tuple[str, str | None]], **switches: bool):
+    """Run the whole-run expected-result script over ``root`` and return the connection.
 
     ``name_codes`` is the ``(name, code)`` dictionary; DuckDB has no phonetic
     encoder, so the codes are an input here and are checked separately.

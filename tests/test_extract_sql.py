@@ -1,4 +1,4 @@
-"""Jobs that plain SQL can state agree with their reference SQL over the test tables."""
+"""Jobs that plain SQL can state agree with their expected-result SQL over the test tables."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ QUERIES = oracle_queries()
 
 
 def test_every_sql_file_names_a_job():
-    assert QUERIES, "no reference SQL found"
+    assert QUERIES, "no expected-result SQL found"
     for name in QUERIES:
         assert callable(getattr(jobs, name, None)), name
 

@@ -32,7 +32,7 @@ def test_edge_names(encoder):
         assert primary_code(name) == encoder.doubleMetaphone(name), name
 
 
-def test_contract_conventions():
+def test_encoding_conventions():
     assert primary_code(None) is None
     assert primary_code("  \t") is None
     assert primary_code("123-45") == ""

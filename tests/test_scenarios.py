@@ -9,7 +9,7 @@ import pytest
 from memberlink.plans import jobs
 from memberlink.policy import AS_WRITTEN, GUARDED
 from tests import scenario
-from tests.duck import assert_same_rows, run_reference
+from tests.duck import assert_same_rows, run_expected_script
 from tests.test_whole_run import FRAMES
 
 
@@ -68,9 +68,9 @@ def test_queue_rejects(spark, root):
 
 @pytest.mark.parametrize("config,policy,switches", [("as_written", AS_WRITTEN, {}),
                                                     ("guarded", GUARDED, {"guarded": True})])
-def test_every_frame_matches_reference(spark, root, config, policy, switches):
+def test_every_frame_matches_expected(spark, root, config, policy, switches):
     run = jobs.run(spark, root, policy)
-    con = run_reference(root, [tuple(r) for r in run.dictionary.collect()], **switches)
+    con = run_expected_script(root, [tuple(r) for r in run.dictionary.collect()], **switches)
     for frame, view in FRAMES.items():
         assert_same_rows(getattr(run, frame), con, view)
 

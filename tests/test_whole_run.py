@@ -1,6 +1,6 @@
-"""Every frame of a whole run agrees with the rule-by-rule reference script in DuckDB.
+"""Every frame of a whole run agrees with the rule-by-rule expected-result script in DuckDB.
 
-The reference script takes the phonetic dictionary as input (DuckDB has no
+The expected-result script takes the phonetic dictionary as input (DuckDB has no
 encoder); the dictionary itself is checked against an independent encoder in
 ``test_phonetic``. Runs are compared under both policies and under each
 alternative reading of an unclear rule.
@@ -15,9 +15,9 @@ import pytest
 from memberlink.plans import jobs
 from memberlink.policy import AS_WRITTEN, GUARDED
 from tests.conftest import table_folders
-from tests.duck import assert_same_rows, run_reference
+from tests.duck import assert_same_rows, run_expected_script
 
-# Run frame -> reference table of the script.
+# Run frame -> table of the expected-result script.
 FRAMES = {
     "history": "v_history", "plain_variants": "v_variants", "variants": "v_coded", "pairs": "v_pairs",
     "first_evidence": "v_pass1", "first_report": "v_report1", "expanded": "v_expanded",
@@ -52,7 +52,7 @@ def _run_pair(spark, root: str, config: str):
     policy, switches = CONFIGS[config]
     run = jobs.run(spark, root, policy)
     codes = [tuple(r) for r in run.dictionary.collect()]
-    return run, run_reference(root, codes, **switches)
+    return run, run_expected_script(root, codes, **switches)
 
 
 CASES = [(root, config, frame) for root in table_folders() for config in CONFIGS
@@ -60,14 +60,14 @@ CASES = [(root, config, frame) for root in table_folders() for config in CONFIGS
 
 
 @pytest.mark.parametrize("root,config,frame", CASES)
-def test_frame_matches_reference(spark, root, config, frame):
+def test_frame_matches_expected(spark, root, config, frame):
     run, con = _run_pair(spark, root, config)
     assert_same_rows(getattr(run, frame), con, FRAMES[frame])
 
 
 @pytest.mark.parametrize("root", table_folders())
 @pytest.mark.parametrize("config", ["as_written", "guarded"])
-def test_derived_summaries_match_reference(spark, root, config):
+def test_derived_summaries_match_expected(spark, root, config):
     run, con = _run_pair(spark, root, config)
     assert_same_rows(run.merge_group_labels(), con, "v_merge_groups")
     assert_same_rows(run.reason_counts(), con, "v_merge_reason_counts")
@@ -78,7 +78,7 @@ def test_derived_summaries_match_reference(spark, root, config):
 
 @pytest.mark.parametrize("root", table_folders())
 @pytest.mark.parametrize("config", ["as_written", "guarded"])
-def test_audits_match_reference(spark, root, config):
+def test_audits_match_expected(spark, root, config):
     run, con = _run_pair(spark, root, config)
     guarded = config == "guarded"
     assert_same_rows(run.audit_phone(guarded), con, "v_audit_phone")
