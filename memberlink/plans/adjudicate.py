@@ -15,14 +15,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberlink.operators import audits, cascade, extracts, groups, phonetic, reports, rules
 from memberlink.policy import AS_WRITTEN, DEFAULT_AS_OF, Policy
-from memberlink.schemas import (EXACT_REASONS, IGNORE_REASONS, MERGE_REASONS, PAIR,
+from memberlink.schemas import (EVIDENCE_COLUMNS, EXACT_REASONS, IGNORE_REASONS, MERGE_REASONS, PAIR,
                                 PAIR_COLUMNS, PAIR_MEMBER_KEYS, RX_REASONS)
 from memberlink.session import cut_lineage
 from memberlink.sources.tables import Tables
@@ -141,35 +141,51 @@ class Adjudication:
         return self.remaining.filter(F.col("has_activity")).select(*PAIR_COLUMNS)
 
     # Fact rules, each over the whole active remainder ------------------------
+    FACT_STAGES = ("claims", "pcp", "medicare", "coverage")
+
+    @cached_property
+    def fact_evidence(self) -> DataFrame:
+        """Evidence of the four fact rules over the whole active remainder, tagged by stage.
+
+        Written once: the step flags, the lists and the evidence trail all read
+        this table, so no fact join runs twice.
+        """
+        rules_by_stage = {
+            "claims": cascade.match_claim_provider(self.active, self.claim_facts, self.policy),
+            "pcp": cascade.match_pcp(self.active, self.claim_facts, self.pcp_facts, self.policy),
+            "medicare": cascade.match_dup_medicare(self.active, self.medicare_facts, self.policy),
+            "coverage": cascade.match_dup_coverage(self.active, self.primary_coverage),
+        }
+        tagged = [df.select(*PAIR, F.lit(stage).alias("stage"), "reason", "attr")
+                  for stage, df in rules_by_stage.items()]
+        return self.materialize(reduce(DataFrame.unionByName, tagged))
+
+    def _fact_stage(self, stage: str) -> DataFrame:
+        return self.fact_evidence.filter(F.col("stage") == stage).select(*EVIDENCE_COLUMNS)
+
     @cached_property
     def claims_all(self) -> DataFrame:
-        return cascade.match_claim_provider(self.active, self.claim_facts, self.policy)
+        return self._fact_stage("claims")
 
     @cached_property
     def pcp_all(self) -> DataFrame:
-        return cascade.match_pcp(self.active, self.claim_facts, self.pcp_facts, self.policy)
+        return self._fact_stage("pcp")
 
     @cached_property
     def medicare_all(self) -> DataFrame:
-        return cascade.match_dup_medicare(self.active, self.medicare_facts, self.policy)
+        return self._fact_stage("medicare")
 
     @cached_property
     def coverage_all(self) -> DataFrame:
-        return cascade.match_dup_coverage(self.active, self.primary_coverage)
+        return self._fact_stage("coverage")
 
     @cached_property
     def flags(self) -> DataFrame:
         """Each active pair with the step that decides it, applied in cascade order."""
-        fired = (self.claims_all.select(*PAIR, F.lit("claims").alias("stage"))
-                 .unionByName(self.pcp_all.select(*PAIR, F.lit("pcp").alias("stage")))
-                 .unionByName(self.medicare_all.select(*PAIR, F.lit("medicare").alias("stage")))
-                 .unionByName(self.coverage_all.select(*PAIR, F.lit("coverage").alias("stage")))
-                 .groupBy(*PAIR)
-                 .agg(*[F.max(F.col("stage") == s).alias(f"f_{s}")
-                        for s in ("claims", "pcp", "medicare", "coverage")]))
+        fired = (self.fact_evidence.groupBy(*PAIR)
+                 .agg(*[F.max(F.col("stage") == s).alias(f"f_{s}") for s in self.FACT_STAGES]))
         joined = self.active.join(fired, PAIR, "left")
-        f = {s: F.coalesce(F.col(f"f_{s}"), F.lit(False))
-             for s in ("claims", "pcp", "medicare", "coverage")}
+        f = {s: F.coalesce(F.col(f"f_{s}"), F.lit(False)) for s in self.FACT_STAGES}
         claims = f["claims"]
         pcp = ~claims & f["pcp"]
         reaches_retired = ~claims & ~pcp if self.policy.pcp_leaves_at_once else ~claims
@@ -242,13 +258,22 @@ class Adjudication:
 
     @cached_property
     def outcomes(self) -> DataFrame:
-        """``(link_id, match_id, outcome)`` for every queued pair."""
+        """``(link_id, match_id, outcome)`` for every queued pair.
+
+        Read from the written evidence, remainder and flags rather than from
+        the wide lists, so no rule is evaluated again.
+        """
         def tag(df: DataFrame, outcome: str) -> DataFrame:
             return df.select(*PAIR, F.lit(outcome).alias("outcome"))
-        return (tag(self.merge, "merge").unionByName(tag(self.ignore, "ignore"))
-                .unionByName(tag(self.delete, "delete"))
+
+        flags = self.flags
+        exact = self.first_evidence.select(*PAIR).unionByName(self.second_evidence.select(*PAIR)).distinct()
+        return (tag(exact, "merge")
+                .unionByName(tag(flags.filter(F.col("is_claims") | F.col("is_pcp")), "merge"))
+                .unionByName(tag(flags.filter(F.col("is_medicare") | F.col("is_coverage")), "ignore"))
+                .unionByName(tag(flags.filter(F.col("is_delete")), "delete"))
                 .unionByName(tag(self.no_activity, "no_activity"))
-                .unionByName(tag(self.unresolved, "unresolved")))
+                .unionByName(tag(flags.filter(F.col("is_unresolved")), "unresolved")))
 
     @cached_property
     def evidence_all(self) -> DataFrame:
