@@ -48,8 +48,9 @@ class Adjudication:
 
     @cached_property
     def plain_variants(self) -> DataFrame:
-        return extracts.member_variants(self.history, self.t.member_master,
-                                        self.t.member_address, self.t.member_hicn)
+        """Variants before encoding, written once: the dictionary and the codes both read them."""
+        return self.materialize(extracts.member_variants(self.history, self.t.member_master,
+                                                         self.t.member_address, self.t.member_hicn))
 
     @cached_property
     def dictionary(self) -> DataFrame:

@@ -18,6 +18,16 @@ def root(spark, tmp_path_factory):
     return scenario.build().write(spark, str(tmp_path_factory.mktemp("scenario") / "tables"))
 
 
+_RUNS = {}
+
+
+def _run(spark, root, policy=AS_WRITTEN):
+    """One lazily built run per policy, shared by the tests of this module."""
+    if (root, policy.name) not in _RUNS:
+        _RUNS[(root, policy.name)] = jobs.run(spark, root, policy)
+    return _RUNS[(root, policy.name)]
+
+
 def _outcomes(run) -> dict[int, set[str]]:
     found = collections.defaultdict(set)
     for row in run.outcomes.collect():
@@ -29,11 +39,11 @@ def _outcomes(run) -> dict[int, set[str]]:
 @pytest.mark.parametrize("policy,expected", [(AS_WRITTEN, scenario.AS_WRITTEN_OUTCOMES),
                                              (GUARDED, scenario.GUARDED_OUTCOMES)])
 def test_outcomes(spark, root, policy, expected):
-    assert _outcomes(jobs.run(spark, root, policy)) == expected
+    assert _outcomes(_run(spark, root, policy)) == expected
 
 
 def test_evidence_values(spark, root):
-    run = jobs.run(spark, root)
+    run = _run(spark, root)
     evidence = {(r["link_id"], r["stage"], r["reason"], r["attr"]) for r in run.evidence_all.collect()}
     assert (10, "pass1", "ssn", "111223333") in evidence
     assert (20, "claims", "claim_npi", "5550000001") in evidence
@@ -51,13 +61,13 @@ def test_evidence_values(spark, root):
 
 
 def test_null_zip_match_is_a_merge_row_with_no_values(spark, root):
-    merge = {r["link_id"]: r for r in jobs.run(spark, root).merge.collect()}
+    merge = {r["link_id"]: r for r in _run(spark, root).merge.collect()}
     reasons = ["ssn", "phone", "email", "subscriber", "hicn", "zip", "claim_npi", "pcp_npi"]
     assert all(merge[100][c] is None for c in reasons)
 
 
 def test_guarded_prescribers_need_an_npi(spark, root):
-    rx = {r["link_id"] for r in jobs.run(spark, root, GUARDED).rx_evidence.collect()}
+    rx = {r["link_id"] for r in _run(spark, root, GUARDED).rx_evidence.collect()}
     assert rx == {90}
 
 
@@ -69,13 +79,13 @@ def test_queue_rejects(spark, root):
 @pytest.mark.parametrize("config,policy,switches", [("as_written", AS_WRITTEN, {}),
                                                     ("guarded", GUARDED, {"guarded": True})])
 def test_every_frame_matches_expected(spark, root, config, policy, switches):
-    run = jobs.run(spark, root, policy)
+    run = _run(spark, root, policy)
     con = run_expected_script(root, [tuple(r) for r in run.dictionary.collect()], **switches)
     for frame, view in FRAMES.items():
         assert_same_rows(getattr(run, frame), con, view)
 
 
 def test_conflicting_decisions(spark, root):
-    written = {(r["link_id"], r["outcomes"]) for r in jobs.run(spark, root).conflicting_decisions().collect()}
+    written = {(r["link_id"], r["outcomes"]) for r in _run(spark, root).conflicting_decisions().collect()}
     assert written == {(60, "delete,merge")}
-    assert jobs.run(spark, root, GUARDED).conflicting_decisions().count() == 0
+    assert _run(spark, root, GUARDED).conflicting_decisions().count() == 0

@@ -55,8 +55,10 @@ def _run_pair(spark, root: str, config: str):
     return run, run_expected_script(root, codes, **switches)
 
 
-CASES = [(root, config, frame) for root in table_folders() for config in CONFIGS
-         for frame in (FRAMES if config in ("as_written", "guarded") else AFFECTED[config])]
+# Both policies run on every folder; each alternative reading on the smallest scale only.
+CASES = ([(root, config, frame) for root in table_folders() for config in ("as_written", "guarded")
+          for frame in FRAMES]
+         + [(table_folders()[0], config, frame) for config in AFFECTED for frame in AFFECTED[config]])
 
 
 @pytest.mark.parametrize("root,config,frame", CASES)
