@@ -24,7 +24,7 @@ from memberlink.operators import audits, cascade, extracts, groups, phonetic, re
 from memberlink.policy import AS_WRITTEN, DEFAULT_AS_OF, Policy
 from memberlink.schemas import (EVIDENCE_COLUMNS, EXACT_REASONS, IGNORE_REASONS, MERGE_REASONS, PAIR,
                                 PAIR_COLUMNS, PAIR_MEMBER_KEYS, RX_REASONS)
-from memberlink.session import cut_lineage
+from memberlink.session import cut_lineage, fresh_path, remove_folder
 from memberlink.sources.tables import Tables
 
 OUTCOMES = ("merge", "ignore", "delete", "no_activity", "unresolved")
@@ -35,11 +35,30 @@ class Adjudication:
 
     def __init__(self, tables: Tables, as_of: dt.datetime = DEFAULT_AS_OF,
                  policy: Policy = AS_WRITTEN,
-                 materialize: Callable[[DataFrame], DataFrame] = cut_lineage):
+                 materialize: Callable[[DataFrame], DataFrame] | None = None):
         self.t = tables
         self.as_of = as_of
         self.policy = policy
-        self.materialize = materialize
+        self.materialize = materialize or self._write_in_run_folder
+        self._work: str | None = None
+
+    def _write_in_run_folder(self, df: DataFrame) -> DataFrame:
+        """Materialise ``df`` in this run's own folder under the shared work folder."""
+        if self._work is None:
+            self._work = fresh_path(self.t.spark, "run")
+        return cut_lineage(df, self._work)
+
+    def release(self) -> None:
+        """Delete this run's intermediate tables; frames planned from them become unusable.
+
+        Call it once every wanted output has been written elsewhere.
+        """
+        if self._work is not None:
+            remove_folder(self.t.spark, self._work)
+            self._work = None
+        for name, attr in vars(type(self)).items():
+            if isinstance(attr, cached_property):
+                self.__dict__.pop(name, None)
 
     # Extracts ---------------------------------------------------------------
     @cached_property

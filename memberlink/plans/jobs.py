@@ -246,11 +246,13 @@ def run_and_write(r: Adjudication, out_dir: str) -> DataFrame:
     prescriber report, no-activity and unresolved pairs are Parquet tables.
     Each output replaces the one of an earlier run at the same place, and the
     computation is deterministic, so a restart after a stop gives the same files.
+    The run's intermediate tables are deleted once the outputs are written.
     """
     sinks.write_decisions(r.decision_lists(), out_dir)
     for name, df in (("rx_report", r.rx_report), ("no_activity", r.no_activity),
                      ("unresolved", r.unresolved), ("outcomes", r.outcomes)):
         df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+    r.release()
     return r.t.spark.read.parquet(os.path.join(out_dir, "outcomes"))
 
 

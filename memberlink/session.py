@@ -62,15 +62,24 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return os.path.join(base, f"{label}-{uuid.uuid4().hex}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, base: str | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared work folder and read it back.
 
     Reused intermediates of the cascade are materialised once, so a lost
     executor recomputes only from the last written table and later plans stay
     small. Unlike an RDD checkpoint, the plan runs once, and the planner sees
-    the table's real size when it chooses join strategies.
+    the table's real size when it chooses join strategies. ``base`` places the
+    table in a folder of its own (one run's work folder) instead of the session's.
     """
     spark = df.sparkSession
-    path = fresh_path(spark, "stage")
+    path = os.path.join(base, f"stage-{uuid.uuid4().hex}") if base else fresh_path(spark, "stage")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> bool:
+    """Delete a folder this library created, on whatever file system holds it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.delete(hadoop_path, True))
