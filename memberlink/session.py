@@ -15,11 +15,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for: adaptive execution re-plans joins from
-# runtime sizes and splits skewed partitions; timestamps carry no time zone.
+# runtime sizes and splits skewed partitions, even where splitting costs an
+# extra shuffle, because one placeholder value or member may hold a large share
+# of all rows; timestamps carry no time zone.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
