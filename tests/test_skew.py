@@ -27,3 +27,32 @@ def test_counts_against_exact(spark):
         elif n < 95:
             assert key not in got, key
     assert set(got) <= {k for k, n in exact.items() if n >= 95}
+
+
+def _hot_block(spark, members: int):
+    """Members who all share name codes, birth date, gender and a placeholder phone and SSN (made up)."""
+    import datetime as dt
+    rows = [("2", m, f"M{m}", "SM0", "JN", dt.date(1980, 1, 1), "M", "0000000000", f"{m:05d}", "000000000")
+            for m in range(members)]
+    # One member with the same values twice, under one master id: never a hit with itself.
+    rows.append(("2", 0, "M0", "SM0", "JN", dt.date(1980, 1, 1), "M", "0000000000", "99999", "000000000"))
+    return spark.createDataFrame(rows, "tenant_id string, member_sk bigint, master_id string, last_code string, "
+                                       "first_code string, dob date, gender string, phone string, zip string, ssn string")
+
+
+def test_hot_audit_block_counts_every_pair(spark):
+    from memberlink.operators.audits import audit_phone, audit_ssn
+    n = 120
+    variants = _hot_block(spark, n)
+    queue = spark.createDataFrame([("2", 0, "2", 1), ("2", 3, "2", 2)],
+                                  "p1_tenant_id string, p1_member_sk bigint, p2_tenant_id string, p2_member_sk bigint")
+    # Member 0 has two ZIPs, so each of its phone hits appears once per ZIP on its side.
+    ordered = n * (n - 1)
+    phone_rows = ordered + 2 * (n - 1)
+    assert audit_ssn(variants, queue).count() == ordered - 2
+    assert audit_ssn(variants, queue, guarded=True).count() == ordered // 2 - 2
+    # Queued (0, 1) drops both ZIP rows of member 0 in that orientation; (3, 2) drops one row.
+    assert audit_phone(variants, queue).count() == phone_rows - 2 - 1
+    guarded = audit_phone(variants, queue, guarded=True)
+    assert guarded.filter("member_sk_x >= member_sk_y").count() == 0
+    assert guarded.count() == ordered // 2 + (n - 1) - 2 - 1
