@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from memberlink.operators import audits, cascade, extracts, groups, phonetic, reports, rules
 from memberlink.policy import AS_WRITTEN, DEFAULT_AS_OF, Policy
-from memberlink.schemas import (EVIDENCE_COLUMNS, EXACT_REASONS, IGNORE_REASONS, MERGE_REASONS, PAIR,
+from memberlink.schemas import (EVIDENCE_COLUMNS, EXACT_REASONS, IGNORE_REASONS, MEMBER, MERGE_REASONS, PAIR,
                                 PAIR_COLUMNS, PAIR_MEMBER_KEYS, RX_REASONS)
-from memberlink.session import cut_lineage, fresh_path, remove_folder
+from memberlink.session import cut_lineage, fresh_path, remove_folder, write_bucketed
 from memberlink.sources.tables import Tables
 
 OUTCOMES = ("merge", "ignore", "delete", "no_activity", "unresolved")
@@ -39,20 +39,42 @@ class Adjudication:
         self.t = tables
         self.as_of = as_of
         self.policy = policy
+        self._own_writes = materialize is None
         self.materialize = materialize or self._write_in_run_folder
         self._work: str | None = None
+        self._tables: list[str] = []
 
-    def _write_in_run_folder(self, df: DataFrame) -> DataFrame:
-        """Materialise ``df`` in this run's own folder under the shared work folder."""
+    def _run_folder(self) -> str:
         if self._work is None:
             self._work = fresh_path(self.t.spark, "run")
-        return cut_lineage(df, self._work)
+        return self._work
+
+    def _write_in_run_folder(self, df: DataFrame) -> DataFrame:
+        """Materialise ``df`` in this run's own folder under the shared work folder."""
+        return cut_lineage(df, self._run_folder())
+
+    def materialize_by_member(self, df: DataFrame) -> DataFrame:
+        """Materialise a per-member table bucketed by member.
+
+        Rule rows, demographics and activity flags are derived per member and
+        joined to pairs by member, so a table bucketed on ``(tenant_id,
+        member_sk)`` feeds those steps without being shuffled again.
+        """
+        if not self._own_writes:
+            return self.materialize(df)
+        buckets = int(self.t.spark.conf.get("spark.sql.shuffle.partitions"))
+        name, table = write_bucketed(df, self._run_folder(), MEMBER, buckets)
+        self._tables.append(name)
+        return table
 
     def release(self) -> None:
         """Delete this run's intermediate tables; frames planned from them become unusable.
 
         Call it once every wanted output has been written elsewhere.
         """
+        for name in self._tables:
+            self.t.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self._tables = []
         if self._work is not None:
             remove_folder(self.t.spark, self._work)
             self._work = None
@@ -79,7 +101,7 @@ class Adjudication:
     @cached_property
     def variants(self) -> DataFrame:
         """Coded variants, reused by both passes, the fact rules and the audits."""
-        return self.materialize(phonetic.with_phonetic_codes(self.plain_variants, self.dictionary))
+        return self.materialize_by_member(phonetic.with_phonetic_codes(self.plain_variants, self.dictionary))
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -97,7 +119,7 @@ class Adjudication:
     @cached_property
     def claim_facts(self) -> DataFrame:
         """Claim counts with every name-code and birth-date combination of their member."""
-        return self.materialize(extracts.attach_demographics(self.claim_counts, self.variants))
+        return self.materialize_by_member(extracts.attach_demographics(self.claim_counts, self.variants))
 
     @cached_property
     def pcp(self) -> DataFrame:

@@ -80,6 +80,23 @@ def cut_lineage(df: DataFrame, base: str | None = None) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def write_bucketed(df: DataFrame, base: str, keys: list[str], buckets: int) -> tuple[str, DataFrame]:
+    """Write ``df`` bucketed by ``keys`` under ``base``; return the table name and the table.
+
+    Joins and aggregations keyed on ``keys`` (or on more columns that include
+    them) then read the table without shuffling it. The rows are first
+    hash-partitioned into exactly ``buckets`` partitions on the same keys, so
+    each task writes one file of one bucket. The table is registered in the
+    session catalog under a unique name and must be dropped by its writer.
+    """
+    spark = df.sparkSession
+    name = f"memberlink_{uuid.uuid4().hex}"
+    path = os.path.join(base, name)
+    (df.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+     .option("path", path).saveAsTable(name))
+    return name, spark.table(name)
+
+
 def remove_folder(spark: SparkSession, path: str) -> bool:
     """Delete a folder this library created, on whatever file system holds it."""
     jvm = spark.sparkContext._jvm
