@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from memberlink.plans import jobs
@@ -12,7 +13,7 @@ from memberlink.policy import AS_WRITTEN
 from memberlink.sources.tables import Tables
 from memberlink.streaming import claims as claim_stream
 from memberlink.streaming import queue as queue_stream
-from tests.conftest import data_dir
+from tests.conftest import data_dir, table_folders
 from tests.duck import spark_rows
 
 
@@ -79,8 +80,8 @@ def test_claim_count_stream_resumes_after_restart(spark, tmp_path):
     assert spark_rows(got) == spark_rows(jobs.claim_provider_counts(spark, root))
 
 
-def test_stream_jobs_equal_batch(spark):
-    root = data_dir("sf0.001")
+@pytest.mark.parametrize("root", table_folders())
+def test_stream_jobs_equal_batch(spark, root):
     assert spark_rows(jobs.stream_first_pass_matches(spark, root)) == spark_rows(jobs.first_pass_matches(spark, root))
     assert spark_rows(jobs.stream_claim_provider_counts(spark, root)) == spark_rows(
         jobs.claim_provider_counts(spark, root))
