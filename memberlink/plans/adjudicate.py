@@ -62,7 +62,8 @@ class Adjudication:
         """
         if not self._own_writes:
             return self.materialize(df)
-        buckets = int(self.t.spark.conf.get("spark.sql.shuffle.partitions"))
+        setting = str(self.t.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = int(setting) if setting.isdigit() else self.t.spark.sparkContext.defaultParallelism
         name, table = write_bucketed(df, self._run_folder(), MEMBER, buckets)
         self._tables.append(name)
         return table
