@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlink.llm import outliers, packing, personal_data, simhash, site_text, source_mix, token_files, vector_forest
+from memberlink.llm import ordinal_quality, outliers, packing, personal_data, simhash, site_text, source_mix, token_files, toxicity, vector_forest
 from memberlink.llm.tables import table
 from memberlink.session import fresh_path
 
@@ -18,14 +18,15 @@ from memberlink.session import fresh_path
 SOURCE_WEIGHTS = [3.0, 1.0, 2.0]
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
+    """The path of a tokenizer file by its name."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_sequence_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, read them back, and return each document's place and checksum."""
     out = fresh_path(spark, "token-files")
-    files = token_files.write_token_files(table(spark, folder, "documents"), out, _tokenizer("word_bpe_49k.json"))
+    files = token_files.write_token_files(table(spark, folder, "documents"), out, tokenizer_file("word_bpe_49k.json"))
     return token_files.read_token_digests(files, out).withColumnRenamed("id", "doc_id")
 
 
@@ -37,7 +38,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every token piece of every document with its place in a 1024-token training sequence."""
-    return packing.pack_documents(table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return packing.pack_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +75,23 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return site_text.main_texts(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected quality of every document: 0 for junk, 1 for readable but toxic texts, 2 for good ones.
+
+    Documents likelier readable than junk are kept.
+    """
+    labels = table(spark, folder, "labels")
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("toxic") == 0, 2)
+    graded = ordinal_quality.expected_grades(table(spark, folder, "documents"), labels.select("doc_id", grade.alias("grade")), 3)
+    readable = F.get("tails", F.lit(0))
+    return graded.select("doc_id", "held_out", "expected_grade", readable.alias("p_readable"),
+                         F.get("tails", F.lit(1)).alias("p_good"), (readable >= 0.5).alias("kept"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, and whether it is taken for toxic."""
+    labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    scored = toxicity.toxicity_scores(table(spark, folder, "documents"), labels)
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
