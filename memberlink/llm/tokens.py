@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words a worker remembers before it starts afresh; bounds its memory to some 120 MB.
+#: Words a worker remembers at most; bounds its memory to some 120 MB.
 REMEMBERED_WORDS = 500_000
 
 # Byte-level vocabularies write printable bytes as themselves and the others as the characters from 256 on.
@@ -62,15 +63,14 @@ class TextEncoder(dict):
         return [piece for piece, _ in self._split(self._normalize(word))]
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        runs = _PLAIN_RUNS.findall(word)
+        runs = () if word[1:].isalpha() else _PLAIN_RUNS.findall(word)
         if len(runs) > 1 and sum(map(len, runs)) == len(word):
             ids = b"".join([self[run] for run in runs])
         else:
-            ids = np.array([token.id for piece in self._pieces(word) for token in self._merge(piece)],
-                           dtype=self.dtype).tobytes() if word else b""
-        if len(word) <= 64:
+            tokens = [self._merge(piece) for piece in self._pieces(word)] if word else []
+            ids = array(self.dtype.char, [token.id for piece in tokens for token in piece]).tobytes()
+        # Common words come early, so the first ones met are the ones to keep.
+        if len(self) < REMEMBERED_WORDS and len(word) <= 64:
             self[word] = ids
         return ids
 
