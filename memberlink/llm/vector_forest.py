@@ -89,7 +89,8 @@ def _split_large_nodes(points: DataFrame, trees: int) -> DataFrame:
         side = F.col("height") + F.when(is_flat, F.signum(F.xxhash64("node", "point").cast("double"))).otherwise(0.0)
         sides = F.array_compact(F.array(F.when(side <= F.get("cut", F.lit(2)), 0), F.when(side >= F.get("cut", F.lit(0)), 1)))
         split = (heights.join(cuts, ["tree", "node"])
-                 .select("point", "vector", "tree", F.xxhash64("node", F.explode(sides)).alias("node")))
+                 .select("point", "vector", "tree", "node", F.explode(sides).alias("side"))
+                 .select("point", "vector", "tree", F.xxhash64("node", "side").alias("node")))
         nodes = cut_lineage(nodes.join(large, ["tree", "node"], "left_anti").select(*split.columns).unionByName(split))
 
 
