@@ -1,6 +1,6 @@
 """Command line: run one adjudication over a folder of tables and write its outputs.
 
-    spark-submit --py-files memberlink.zip -m memberlink \\
+    python -m memberlink \\
         --tables s3://bucket/extract --out s3://bucket/adjudication/2026-10-01 --guarded
 
 The session is created (or reused) with the settings the jobs are planned
@@ -14,7 +14,7 @@ import datetime as dt
 import json
 
 from memberlink.plans import jobs
-from memberlink.policy import AS_WRITTEN, DEFAULT_AS_OF, GUARDED
+from memberlink.policy import AS_WRITTEN, GUARDED
 from memberlink.session import build_session
 
 
@@ -23,8 +23,8 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--tables", required=True, help="folder holding one <table>.parquet per input table")
     parser.add_argument("--out", required=True, help="folder for the lists and further outputs")
     parser.add_argument("--guarded", action="store_true", help="never match on missing or blank values")
-    parser.add_argument("--as-of", default=DEFAULT_AS_OF.isoformat(sep=" "),
-                        help="run time, e.g. '2026-10-01 12:00:00' (default %(default)s)")
+    parser.add_argument("--as-of", type=dt.datetime.fromisoformat, default=None,
+                        help="run time, e.g. '2026-10-01 12:00:00' (default: now)")
     parser.add_argument("--sources", default=None, help="SQL LIKE pattern of source databases to read")
     return parser.parse_args(argv)
 
@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> dict[str, int]:
     if args.sources:
         policy = policy.with_options(source_pattern=args.sources)
     spark = build_session()
-    run = jobs.run(spark, args.tables, policy, dt.datetime.fromisoformat(args.as_of))
+    run = jobs.run(spark, args.tables, policy, args.as_of or dt.datetime.now())
     outcomes = jobs.run_and_write(run, args.out)
     counts = {row["outcome"]: row["count"] for row in outcomes.groupBy("outcome").count().collect()}
     print(json.dumps({"out": args.out, "policy": policy.name, "pairs_per_outcome": counts}))

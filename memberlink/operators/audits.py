@@ -3,8 +3,8 @@
 Variants are projected and deduplicated, guarded *before* the self-join (a block
 of n rows yields up to n² hits, so placeholder phones and SSNs are the risk),
 self-joined on the blocking keys, filtered to different master ids and then
-reduced by the queue. Blocks are never capped; adaptive execution splits skewed
-join partitions instead.
+reduced by the queue. Blocks are never capped. A large one is dealt into parts:
+each row of one side meets the whole other side in the task of its part.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from memberlink.operators.rules import is_blank
 from memberlink.schemas import MEMBER
 
 BLOCK_KEYS = ["last_code", "first_code", "dob", "gender"]
+#: Rows of one side of a block that one task compares with the other side.
+PART_ROWS = 500
 
 
 def _member_less(tx: Column, mx: Column, ty: Column, my: Column) -> Column:
@@ -23,6 +25,14 @@ def _member_less(tx: Column, mx: Column, ty: Column, my: Column) -> Column:
     return (tx < ty) | ((tx == ty) & (mx < my))
 
 
+def _with_parts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the number of ``parts`` that each row's block is dealt into, 1 for nearly all."""
+    large = (rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("parts")).filter("parts > 1")
+             .withColumnsRenamed({key: f"{key}_large" for key in keys}))
+    cond = [rows[key].eqNullSafe(large[f"{key}_large"]) for key in keys]
+    return rows.join(large, cond, "left").select(*rows.columns, F.coalesce("parts", F.lit(1)).alias("parts"))
+
+
 def _audit(variants: DataFrame, pairs: DataFrame, value: str, carried: list[str],
            guarded: bool) -> DataFrame:
     rows = variants.select(*MEMBER, "master_id", *BLOCK_KEYS, value, *carried).distinct()
@@ -34,10 +44,13 @@ def _audit(variants: DataFrame, pairs: DataFrame, value: str, carried: list[str]
             rows = rows.filter(F.col(c).isNotNull())
         rows = rows.filter(~is_blank(F.col(value)))
     side = [*MEMBER, "master_id", *carried]
-    x = rows.select(*BLOCK_KEYS, value, *[F.col(c).alias(f"{c}_x") for c in side])
+    rows = _with_parts(rows, [*BLOCK_KEYS, value])
+    part = F.pmod(F.xxhash64(*side), F.col("parts")).alias("part")
+    x = rows.select(*BLOCK_KEYS, value, part, *[F.col(c).alias(f"{c}_x") for c in side])
     y = rows.select(*[F.col(c).alias(f"{c}__y") for c in BLOCK_KEYS + [value]],
-                    *[F.col(c).alias(f"{c}_y") for c in side])
-    cond = [x[c].eqNullSafe(y[f"{c}__y"]) for c in BLOCK_KEYS] + [x[value] == y[f"{value}__y"]]
+                    *[F.col(c).alias(f"{c}_y") for c in side], F.explode(F.expr("sequence(0, parts - 1)")).alias("part_y"))
+    cond = [x["part"] == y["part_y"]]
+    cond += [x[c].eqNullSafe(y[f"{c}__y"]) for c in BLOCK_KEYS] + [x[value] == y[f"{value}__y"]]
     hits = x.join(y, cond, "inner").filter(F.col("master_id_x") != F.col("master_id_y"))
     if guarded:
         hits = hits.filter(_member_less(F.col("tenant_id_x"), F.col("member_sk_x"),

@@ -5,9 +5,9 @@ Pass 1 and pass 2 confirm pairs by exact rules; the rest are checked for recent
 claims, then a shared claims provider, the claims-to-primary-care rule, a
 retired tenant, double Medicare and double primary coverage. The fact rules
 depend only on a pair and its members' facts, so each is evaluated once
-against the active remainder and the order is applied with per-pair flags;
-the plan stays shallow instead of re-deriving the shrinking queue at every
-step. Reused intermediates are checkpointed to the shared checkpoint folder,
+against the active remainder, when a later step asks for it, and the order is
+applied with per-pair flags. Deciding pairs reads the variants and facts of
+queued members only; the extracts and audits cover everyone. Reused intermediates are checkpointed to the shared checkpoint folder,
 which cuts lineage and bounds recomputation after a lost executor.
 """
 
@@ -24,7 +24,7 @@ from memberlink.operators import audits, cascade, extracts, groups, phonetic, re
 from memberlink.policy import AS_WRITTEN, DEFAULT_AS_OF, Policy
 from memberlink.schemas import (EVIDENCE_COLUMNS, EXACT_REASONS, IGNORE_REASONS, MEMBER, MERGE_REASONS, PAIR,
                                 PAIR_COLUMNS, PAIR_MEMBER_KEYS, RX_REASONS)
-from memberlink.session import cut_lineage, fresh_path, remove_folder, write_bucketed
+from memberlink.session import cut_lineage, fresh_path, remove_folder
 from memberlink.sources.tables import Tables
 
 OUTCOMES = ("merge", "ignore", "delete", "no_activity", "unresolved")
@@ -39,10 +39,8 @@ class Adjudication:
         self.t = tables
         self.as_of = as_of
         self.policy = policy
-        self._own_writes = materialize is None
         self.materialize = materialize or self._write_in_run_folder
         self._work: str | None = None
-        self._tables: list[str] = []
 
     def _run_folder(self) -> str:
         if self._work is None:
@@ -53,29 +51,11 @@ class Adjudication:
         """Materialise ``df`` in this run's own folder under the shared work folder."""
         return cut_lineage(df, self._run_folder())
 
-    def materialize_by_member(self, df: DataFrame) -> DataFrame:
-        """Materialise a per-member table bucketed by member.
-
-        Rule rows, demographics and activity flags are derived per member and
-        joined to pairs by member, so a table bucketed on ``(tenant_id,
-        member_sk)`` feeds those steps without being shuffled again.
-        """
-        if not self._own_writes:
-            return self.materialize(df)
-        setting = str(self.t.spark.conf.get("spark.sql.shuffle.partitions"))
-        buckets = int(setting) if setting.isdigit() else self.t.spark.sparkContext.defaultParallelism
-        name, table = write_bucketed(df, self._run_folder(), MEMBER, buckets)
-        self._tables.append(name)
-        return table
-
     def release(self) -> None:
         """Delete this run's intermediate tables; frames planned from them become unusable.
 
         Call it once every wanted output has been written elsewhere.
         """
-        for name in self._tables:
-            self.t.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self._tables = []
         if self._work is not None:
             remove_folder(self.t.spark, self._work)
             self._work = None
@@ -102,7 +82,7 @@ class Adjudication:
     @cached_property
     def variants(self) -> DataFrame:
         """Coded variants, reused by both passes, the fact rules and the audits."""
-        return self.materialize_by_member(phonetic.with_phonetic_codes(self.plain_variants, self.dictionary))
+        return self.materialize(phonetic.with_phonetic_codes(self.plain_variants, self.dictionary))
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -120,25 +100,17 @@ class Adjudication:
     @cached_property
     def claim_facts(self) -> DataFrame:
         """Claim counts with every name-code and birth-date combination of their member."""
-        return self.materialize_by_member(extracts.attach_demographics(self.claim_counts, self.variants))
+        return self.materialize(extracts.attach_demographics(self.claim_counts, self.variants))
 
     @cached_property
     def pcp(self) -> DataFrame:
         return extracts.pcp_attributions(self.t.member_provider, self.t.provider,
                                          self.policy.placeholder_prefix)
 
-    @cached_property
-    def pcp_facts(self) -> DataFrame:
-        return extracts.attach_demographics(self.pcp, self.variants)
-
     @cached_property
     def medicare(self) -> DataFrame:
         return extracts.active_medicare_members(self.t.coverage, self.as_of, self.policy.medicare_lob_id)
 
-    @cached_property
-    def medicare_facts(self) -> DataFrame:
-        return extracts.attach_demographics(self.medicare.select("tenant_id", "member_sk"), self.variants)
-
     @cached_property
     def primary_coverage(self) -> DataFrame:
         return extracts.active_primary_coverage(self.t.coverage, self.as_of)
@@ -147,10 +119,43 @@ class Adjudication:
     def rx(self) -> DataFrame:
         return extracts.rx_prescribers(self.t.rx_claim, self.t.provider, self.policy.placeholder_prefix)
 
+    # The same for queued members only -----------------------------------------
+    @cached_property
+    def queued_members(self) -> DataFrame:
+        sides = [self.pairs.select(F.col(f"p{k}_tenant_id").alias("tenant_id"), F.col(f"p{k}_member_sk").alias("member_sk"))
+                 for k in (1, 2)]
+        return self.materialize(sides[0].unionByName(sides[1]).distinct())
+
+    def _queued(self, table: DataFrame) -> DataFrame:
+        return table.join(self.queued_members, MEMBER, "left_semi").select(*table.columns)
+
+    @cached_property
+    def queued_variants(self) -> DataFrame:
+        """Coded variants of queued members, which both passes and the fact rules read."""
+        plain = self.materialize(extracts.member_variants(self._queued(self.history), self.t.member_master,
+                                                          self.t.member_address, self.t.member_hicn))
+        return self.materialize(phonetic.with_phonetic_codes(plain))
+
+    @cached_property
+    def queued_claim_facts(self) -> DataFrame:
+        counts = extracts.claim_provider_counts(self._queued(self.t.claim), self.t.claim_line, self.t.provider,
+                                                self.as_of, self.policy.lookback_years)
+        return self.materialize(extracts.attach_demographics(counts, self.queued_variants))
+
+    @cached_property
+    def queued_pcp_facts(self) -> DataFrame:
+        pcp = extracts.pcp_attributions(self._queued(self.t.member_provider), self.t.provider, self.policy.placeholder_prefix)
+        return extracts.attach_demographics(pcp, self.queued_variants)
+
+    @cached_property
+    def queued_medicare_facts(self) -> DataFrame:
+        medicare = extracts.active_medicare_members(self._queued(self.t.coverage), self.as_of, self.policy.medicare_lob_id)
+        return extracts.attach_demographics(medicare.select(*MEMBER), self.queued_variants)
+
     # Exact passes -----------------------------------------------------------
     @cached_property
     def first_evidence(self) -> DataFrame:
-        return self.materialize(rules.first_pass_matches(self.pairs, self.variants, self.policy))
+        return self.materialize(rules.first_pass_matches(self.pairs, self.queued_variants, self.policy))
 
     @cached_property
     def first_report(self) -> DataFrame:
@@ -163,7 +168,8 @@ class Adjudication:
     @cached_property
     def second_evidence(self) -> DataFrame:
         return self.materialize(rules.second_pass_matches(
-            self.pairs, self.expanded, self.variants, self.first_evidence, self.policy))
+            self.pairs, rules.propagate_attributes(self.queued_variants, self.first_report), self.queued_variants,
+            self.first_evidence, self.policy))
 
     @cached_property
     def second_report(self) -> DataFrame:
@@ -173,7 +179,7 @@ class Adjudication:
     def remaining(self) -> DataFrame:
         """Pairs neither pass confirmed, flagged by recent claim activity."""
         open_pairs = cascade.remaining_pairs(self.pairs, self.first_evidence, self.second_evidence)
-        return self.materialize(cascade.with_activity(open_pairs, self.claim_facts))
+        return self.materialize(cascade.with_activity(open_pairs, self.queued_claim_facts))
 
     @cached_property
     def no_activity(self) -> DataFrame:
@@ -183,52 +189,38 @@ class Adjudication:
     def active(self) -> DataFrame:
         return self.remaining.filter(F.col("has_activity")).select(*PAIR_COLUMNS)
 
-    # Fact rules, each over the whole active remainder ------------------------
-    FACT_STAGES = ("claims", "pcp", "medicare", "coverage")
-
-    @cached_property
-    def fact_evidence(self) -> DataFrame:
-        """Evidence of the four fact rules over the whole active remainder, tagged by stage.
-
-        Written once: the step flags, the lists and the evidence trail all read
-        this table, so no fact join runs twice.
-        """
-        rules_by_stage = {
-            "claims": cascade.match_claim_provider(self.active, self.claim_facts, self.policy),
-            "pcp": cascade.match_pcp(self.active, self.claim_facts, self.pcp_facts, self.policy),
-            "medicare": cascade.match_dup_medicare(self.active, self.medicare_facts, self.policy),
-            "coverage": cascade.match_dup_coverage(self.active, self.primary_coverage),
-        }
-        tagged = [df.select(*PAIR, F.lit(stage).alias("stage"), "reason", "attr")
-                  for stage, df in rules_by_stage.items()]
-        return self.materialize(reduce(DataFrame.unionByName, tagged))
-
-    def _fact_stage(self, stage: str) -> DataFrame:
-        return self.fact_evidence.filter(F.col("stage") == stage).select(*EVIDENCE_COLUMNS)
-
+    # Fact rules, each over the whole active remainder and written once -----------
     @cached_property
     def claims_all(self) -> DataFrame:
-        return self._fact_stage("claims")
+        return self.materialize(cascade.match_claim_provider(self.active, self.queued_claim_facts, self.policy))
 
     @cached_property
     def pcp_all(self) -> DataFrame:
-        return self._fact_stage("pcp")
+        return self.materialize(cascade.match_pcp(self.active, self.queued_claim_facts, self.queued_pcp_facts, self.policy))
 
     @cached_property
     def medicare_all(self) -> DataFrame:
-        return self._fact_stage("medicare")
+        return self.materialize(cascade.match_dup_medicare(self.active, self.queued_medicare_facts, self.policy))
 
     @cached_property
     def coverage_all(self) -> DataFrame:
-        return self._fact_stage("coverage")
-
-    @cached_property
-    def flags(self) -> DataFrame:
-        """Each active pair with the step that decides it, applied in cascade order."""
-        fired = (self.fact_evidence.groupBy(*PAIR)
-                 .agg(*[F.max(F.col("stage") == s).alias(f"f_{s}") for s in self.FACT_STAGES]))
-        joined = self.active.join(fired, PAIR, "left")
-        f = {s: F.coalesce(F.col(f"f_{s}"), F.lit(False)) for s in self.FACT_STAGES}
+        coverage = extracts.active_primary_coverage(self._queued(self.t.coverage), self.as_of)
+        return self.materialize(cascade.match_dup_coverage(self.active, coverage))
+
+    def _stages_before(self, flag: str) -> list[str]:
+        """The fact rules that settle ``flag``: its own and those that take pairs away before it."""
+        order = ["claims", *["pcp"] * self.policy.pcp_leaves_at_once, "medicare", "coverage"]
+        return {"is_claims": ["claims"], "is_pcp": ["claims", "pcp"], "is_delete": order[:-2], "is_medicare": order[:-1],
+                "is_coverage": order}.get(flag, ["claims", "pcp", "medicare", "coverage"])
+
+    def _flags(self, stages: list[str]) -> DataFrame:
+        """Each active pair with the step that decides it; steps that need other rules than ``stages`` don't count."""
+        fired = [getattr(self, f"{stage}_all").select(*PAIR, F.lit(stage).alias("stage")) for stage in stages]
+        by_pair = (reduce(DataFrame.unionByName, fired).groupBy(*PAIR)
+                   .agg(*[F.max(F.col("stage") == s).alias(f"f_{s}") for s in stages]))
+        joined = self.active.join(by_pair, PAIR, "left")
+        f = {s: F.coalesce(F.col(f"f_{s}"), F.lit(False)) if s in stages else F.lit(False)
+             for s in ("claims", "pcp", "medicare", "coverage")}
         claims = f["claims"]
         pcp = ~claims & f["pcp"]
         reaches_retired = ~claims & ~pcp if self.policy.pcp_leaves_at_once else ~claims
@@ -236,16 +228,24 @@ class Adjudication:
         medicare = reaches_retired & ~delete & f["medicare"]
         coverage = reaches_retired & ~delete & ~medicare & f["coverage"]
         unresolved = ~claims & ~pcp & ~delete & ~medicare & ~coverage
-        return self.materialize(joined.select(
-            *PAIR_COLUMNS, claims.alias("is_claims"), pcp.alias("is_pcp"),
-            delete.alias("is_delete"), medicare.alias("is_medicare"),
-            coverage.alias("is_coverage"), unresolved.alias("is_unresolved")))
+        return joined.select(*PAIR_COLUMNS, claims.alias("is_claims"), pcp.alias("is_pcp"), delete.alias("is_delete"),
+                             medicare.alias("is_medicare"), coverage.alias("is_coverage"), unresolved.alias("is_unresolved"))
+
+    @cached_property
+    def flags(self) -> DataFrame:
+        """Each active pair with the step that decides it, applied in cascade order."""
+        return self.materialize(self._flags(self._stages_before("")))
+
+    def _settled(self, flag: str) -> DataFrame:
+        """Active pairs with ``flag``, from all flags if they are written, else from the rules it needs."""
+        flags = self.flags if "flags" in self.__dict__ else self._flags(self._stages_before(flag))
+        return flags.filter(F.col(flag))
 
     def _flagged(self, flag: str) -> DataFrame:
-        return self.flags.filter(F.col(flag)).select(*PAIR_COLUMNS)
+        return self._settled(flag).select(*PAIR_COLUMNS)
 
     def _evidence_of(self, evidence: DataFrame, flag: str) -> DataFrame:
-        return evidence.join(self.flags.filter(F.col(flag)).select(*PAIR), PAIR, "left_semi")
+        return evidence.join(self._settled(flag).select(*PAIR), PAIR, "left_semi")
 
     @cached_property
     def claims_evidence(self) -> DataFrame:
@@ -273,7 +273,8 @@ class Adjudication:
 
     @cached_property
     def rx_evidence(self) -> DataFrame:
-        return cascade.match_prescriber(self.unresolved, self.rx, self.policy)
+        return cascade.match_prescriber(self.unresolved, extracts.rx_prescribers(
+            self._queued(self.t.rx_claim), self.t.provider, self.policy.placeholder_prefix), self.policy)
 
     # Reports and lists -------------------------------------------------------
     @cached_property

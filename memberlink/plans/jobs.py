@@ -243,16 +243,20 @@ def run_and_write(r: Adjudication, out_dir: str) -> DataFrame:
     """Write every output of a run under ``out_dir`` and return its outcomes as written.
 
     The MERGE, IGNORE and DELETE lists are CSV folders; outcomes, the
-    prescriber report, no-activity and unresolved pairs are Parquet tables.
+    prescriber report, no-activity and unresolved pairs and rejected queue rows are
+    Parquet tables.
     Each output replaces the one of an earlier run at the same place, and the
     computation is deterministic, so a restart after a stop gives the same files.
-    The run's intermediate tables are deleted once the outputs are written.
+    The run's intermediate tables are deleted at the end, also if it fails.
     """
-    sinks.write_decisions(r.decision_lists(), out_dir)
-    for name, df in (("rx_report", r.rx_report), ("no_activity", r.no_activity),
-                     ("unresolved", r.unresolved), ("outcomes", r.outcomes)):
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
-    r.release()
+    try:
+        r.outcomes  # writes every rule's evidence and the flags, which the lists then share
+        sinks.write_decisions(r.decision_lists(), out_dir)
+        for name, df in (("rx_report", r.rx_report), ("no_activity", r.no_activity), ("unresolved", r.unresolved),
+                         ("queue_rejects", r.queue_rejects), ("outcomes", r.outcomes)):
+            df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+    finally:
+        r.release()
     return r.t.spark.read.parquet(os.path.join(out_dir, "outcomes"))
 
 
@@ -325,7 +329,7 @@ def stream_first_pass_matches(spark: SparkSession, root: str) -> DataFrame:
     """Stream the queue table through the first pass and read the committed evidence."""
     r = run(spark, root)
     base = fresh_path(spark, "stream-first-pass")
-    queue = queue_stream.read_queue_stream(spark, root, "candidate_pair.parquet")
+    queue = queue_stream.read_queue_stream(spark, os.path.join(root, "candidate_pair.parquet"))
     query = queue_stream.start_first_pass_stream(queue, r.t.person, r.variants, r.policy,
                                                  os.path.join(base, "sink"), os.path.join(base, "checkpoint"))
     query.awaitTermination()
@@ -336,7 +340,7 @@ def stream_claim_provider_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stream the claim-line table through the running counts and read the current counts."""
     t = Tables(spark, root)
     base = fresh_path(spark, "stream-claim-counts")
-    lines = claim_stream.read_claim_line_stream(spark, root, "claim_line.parquet").filter(
+    lines = claim_stream.read_claim_line_stream(spark, os.path.join(root, "claim_line.parquet")).filter(
         F.col("source_id").like(AS_WRITTEN.source_pattern))
     counts = claim_stream.streaming_claim_counts(lines, t.claim, t.provider, AS_OF)
     query = claim_stream.start_claim_count_stream(counts, os.path.join(base, "sink"),

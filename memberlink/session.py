@@ -8,10 +8,13 @@ library choose a fresh local folder itself.
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import os
 import tempfile
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for: adaptive execution re-plans joins from
@@ -59,10 +62,23 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+_made_here: list[str] = []
+
+
 def fresh_path(spark: SparkSession, label: str) -> str:
-    """A new, unused folder path under the work folder, for one run's outputs."""
-    base = work_dir(spark)
-    return os.path.join(base, f"{label}-{uuid.uuid4().hex}")
+    """A new, unused folder path under the work folder; it is deleted when this process ends."""
+    if not _made_here:
+        atexit.register(_remove_made_here)
+    _made_here.append(os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex}"))
+    return _made_here[-1]
+
+
+def _remove_made_here() -> None:
+    jvm = SparkContext._jvm
+    for path in _made_here if jvm else []:
+        with contextlib.suppress(Exception):  # the process ends anyway
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(folder, True)
 
 
 def cut_lineage(df: DataFrame, base: str | None = None) -> DataFrame:
@@ -80,23 +96,6 @@ def cut_lineage(df: DataFrame, base: str | None = None) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_bucketed(df: DataFrame, base: str, keys: list[str], buckets: int) -> tuple[str, DataFrame]:
-    """Write ``df`` bucketed by ``keys`` under ``base``; return the table name and the table.
-
-    Joins and aggregations keyed on ``keys`` (or on more columns that include
-    them) then read the table without shuffling it. The rows are first
-    hash-partitioned into exactly ``buckets`` partitions on the same keys, so
-    each task writes one file of one bucket. The table is registered in the
-    session catalog under a unique name and must be dropped by its writer.
-    """
-    spark = df.sparkSession
-    name = f"memberlink_{uuid.uuid4().hex}"
-    path = os.path.join(base, name)
-    (df.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
-     .option("path", path).saveAsTable(name))
-    return name, spark.table(name)
-
-
 def remove_folder(spark: SparkSession, path: str) -> bool:
     """Delete a folder this library created, on whatever file system holds it."""
     jvm = spark.sparkContext._jvm

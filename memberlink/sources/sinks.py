@@ -19,7 +19,8 @@ CSV_OPTIONS = {"header": "true", "nullValue": "NA", "ignoreLeadingWhiteSpace": "
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write one headed CSV dataset, replacing an earlier one at ``path``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    # A file with line breaks in its values is read by a single task, so files are kept small.
+    df.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=1_000_000).csv(path)
 
 
 def write_decisions(lists: Mapping[str, DataFrame], path: str) -> dict[str, str]:
@@ -33,9 +34,9 @@ def write_decisions(lists: Mapping[str, DataFrame], path: str) -> dict[str, str]
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV dataset back as text, keeping spaces and the ``NA`` token as written."""
+    """Read a headed CSV dataset back as text, keeping spaces, line breaks and the ``NA`` token as written."""
     return (spark.read.options(header="true", inferSchema="false", ignoreLeadingWhiteSpace="false",
-                               ignoreTrailingWhiteSpace="false", nullValue="\u0000")
+                               ignoreTrailingWhiteSpace="false", nullValue="\u0000", multiLine="true")
             .csv(path))
 
 

@@ -2,8 +2,8 @@
 
 Each tenant database contributes rows tagged with ``source_id``. Tables are read
 with their declared schemas (never inferred), and tenant scans select databases
-by a name pattern on ``source_id``, which reaches the scan as a pushed filter
-and, for tables partitioned by ``source_id``, prunes whole folders.
+by a name pattern on ``source_id``, which prunes whole folders of tables that are
+partitioned by ``source_id``.
 """
 
 from __future__ import annotations

@@ -23,13 +23,13 @@ from memberlink.schemas import TABLE_SCHEMAS
 COUNT_SCHEMA = "tenant_id string, member_sk bigint, npi string, claim_lines bigint, batch_id bigint"
 
 
-def read_claim_line_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                           files_per_batch: int | None = None) -> DataFrame:
-    """Stream claim lines from Parquet files in ``folder`` matching ``file_glob``."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS["claim_line"]).option("pathGlobFilter", file_glob)
+def read_claim_line_stream(spark: SparkSession, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream claim lines from a Parquet table: one file, or a folder of part files."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS["claim_line"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(folder)
+    # As a pattern, because a stream takes a plain path for a folder.
+    return reader.parquet(f"{table[:-1]}[{table[-1]}]")
 
 
 def streaming_claim_counts(lines: DataFrame, claim: DataFrame, provider: DataFrame,
@@ -48,7 +48,12 @@ def streaming_claim_counts(lines: DataFrame, claim: DataFrame, provider: DataFra
 
 def start_claim_count_stream(counts: DataFrame, sink_path: str, checkpoint_path: str,
                              available_now: bool = True) -> StreamingQuery:
-    """Start the aggregation; each trigger appends its changed keys to ``sink_path``."""
+    """Start the aggregation; each trigger appends its changed keys to ``sink_path``.
+
+    The sink starts as an empty table, so it can be read before any line arrives.
+    """
+    counts.sparkSession.createDataFrame([], COUNT_SCHEMA).write.mode("append").parquet(sink_path)
+
     def append_changes(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("append").parquet(sink_path))

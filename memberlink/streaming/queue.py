@@ -18,22 +18,24 @@ from memberlink.operators.extracts import candidate_pairs
 from memberlink.operators.rules import EXACT_RULES, KEY_SLOTS, rule_rows
 from memberlink.policy import Policy
 from memberlink.schemas import EVIDENCE_COLUMNS, PAIR, TABLE_SCHEMAS
+from memberlink.session import cut_lineage
 
 
-def read_queue_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                      files_per_batch: int | None = None) -> DataFrame:
-    """Stream queue rows from Parquet files in ``folder`` matching ``file_glob``."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS["candidate_pair"]).option("pathGlobFilter", file_glob)
+def read_queue_stream(spark: SparkSession, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream queue rows from a Parquet table: one file, or a folder of part files."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS["candidate_pair"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(folder)
+    # As a pattern, because a stream takes a plain path for a folder.
+    return reader.parquet(f"{table[:-1]}[{table[-1]}]")
 
 
 def streaming_first_pass(queue: DataFrame, person: DataFrame, variants: DataFrame,
                          policy: Policy) -> DataFrame:
     """Evidence rows for streamed queue rows against fixed person and variant tables."""
     pairs = candidate_pairs(queue, person)
-    rows = rule_rows(variants, EXACT_RULES, policy, policy.blank_guard_pass1)
+    # Written once, or every batch would derive the rule rows of the whole population again.
+    rows = cut_lineage(rule_rows(variants, EXACT_RULES, policy, policy.blank_guard_pass1))
     carried = ["reason", *KEY_SLOTS, "attr"]
     side1 = (pairs.select(*PAIR, F.col("p1_tenant_id").alias("tenant_id"),
                           F.col("p1_member_sk").alias("member_sk"), "p2_tenant_id", "p2_member_sk")

@@ -11,7 +11,7 @@ from tests.conftest import data_dir
 def test_guarded_run_from_the_command_line(spark, tmp_path):
     out = str(tmp_path / "out")
     counts = main(["--tables", data_dir("sf0.001"), "--out", out, "--guarded"])
-    assert sorted(os.listdir(out)) == ["delete", "ignore", "merge", "no_activity", "outcomes", "rx_report",
+    assert sorted(os.listdir(out)) == ["delete", "ignore", "merge", "no_activity", "outcomes", "queue_rejects", "rx_report",
                                        "unresolved"]
     pairs = spark.read.parquet(os.path.join(data_dir("sf0.001"), "candidate_pair.parquet"))
     person = spark.read.parquet(os.path.join(data_dir("sf0.001"), "person.parquet")).select("person_id")

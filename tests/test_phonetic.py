@@ -73,3 +73,8 @@ def test_dictionary_encodes_each_name_once(spark):
     assert "ArrowEvalPython" in plan
     assert phonetic.phonetic_dictionary(spark.createDataFrame(
         [("A", "B")] * 5, "first_name string, last_name string")).count() == 2
+
+
+def test_letters_without_a_code_and_outer_spaces_add_nothing():
+    assert primary_code("Straße") == primary_code("Strae")
+    assert primary_code("\u00a0Anna\u2003") == primary_code("Anna") == "AN"

@@ -54,3 +54,10 @@ def test_jdbc_sources_are_stacked_with_declared_types(spark, tmp_path):
         pytest.skip(f"embedded Derby unavailable: {type(exc).__name__}")
     stacked = scan_jdbc_tenants(spark, {"ALDER_ODS": url}, "member_hicn")
     assert [tuple(r) for r in stacked.collect()] == [("ALDER_ODS", 7, "4321")]
+
+
+def test_values_with_line_breaks_stay_one_row(spark, tmp_path):
+    rows = [(1, 2, "two\nlines"), (3, 4, "plain")]  # made up for the test
+    sinks.write_decisions({"merge": spark.createDataFrame(rows, "link_id long, match_id long, phone string")}, str(tmp_path))
+    got = sinks.read_decisions(spark, {"merge": str(tmp_path / "merge")})
+    assert sorted(map(tuple, got.collect())) == [("merge", 1, 2), ("merge", 3, 4)]

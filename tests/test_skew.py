@@ -56,3 +56,15 @@ def test_hot_audit_block_counts_every_pair(spark):
     guarded = audit_phone(variants, queue, guarded=True)
     assert guarded.filter("member_sk_x >= member_sk_y").count() == 0
     assert guarded.count() == ordered // 2 + (n - 1) - 2 - 1
+
+
+def test_large_audit_block_runs_in_parts_with_every_row(spark, monkeypatch):
+    from memberlink.operators import audits
+    members = [("1", k, f"m{k % 7}", "SM0", "AN", None, "F", "000000000") for k in range(60)]  # one placeholder block
+    variants = spark.createDataFrame(members, "tenant_id string, member_sk long, master_id string, last_code string, "
+                                              "first_code string, dob date, gender string, ssn string")
+    pairs = spark.createDataFrame([], "p1_tenant_id string, p1_member_sk long, p2_tenant_id string, p2_member_sk long")
+    whole = audits.audit_ssn(variants, pairs).collect()
+    monkeypatch.setattr(audits, "PART_ROWS", 9)
+    assert sorted(audits.audit_ssn(variants, pairs).collect(), key=str) == sorted(whole, key=str)
+    assert len(whole) == sum(a[2] != b[2] for a in members for b in members)

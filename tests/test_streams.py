@@ -85,3 +85,25 @@ def test_stream_jobs_equal_batch(spark, root):
     assert spark_rows(jobs.stream_first_pass_matches(spark, root)) == spark_rows(jobs.first_pass_matches(spark, root))
     assert spark_rows(jobs.stream_claim_provider_counts(spark, root)) == spark_rows(
         jobs.claim_provider_counts(spark, root))
+
+
+def test_streams_read_tables_stored_as_part_files(spark, tmp_path):
+    root = data_dir("sf0.001")
+    for entry in os.listdir(root):
+        if entry in ("candidate_pair.parquet", "claim_line.parquet"):
+            _split(os.path.join(root, entry), str(tmp_path / entry), 3)
+        else:
+            os.symlink(os.path.join(root, entry), tmp_path / entry)
+    parts = str(tmp_path)
+    assert spark_rows(jobs.stream_first_pass_matches(spark, parts)) == spark_rows(jobs.first_pass_matches(spark, root))
+    assert spark_rows(jobs.stream_claim_provider_counts(spark, parts)) == spark_rows(jobs.claim_provider_counts(spark, root))
+
+
+def test_claim_counts_of_an_empty_stream_are_an_empty_table(spark, tmp_path):
+    root = data_dir("sf0.001")
+    t = Tables(spark, root)
+    (tmp_path / "landing").mkdir()
+    lines = claim_stream.read_claim_line_stream(spark, str(tmp_path / "landing"))
+    counts = claim_stream.streaming_claim_counts(lines, t.claim, t.provider, jobs.AS_OF)
+    claim_stream.start_claim_count_stream(counts, str(tmp_path / "sink"), str(tmp_path / "checkpoint")).awaitTermination()
+    assert claim_stream.read_claim_counts(spark, str(tmp_path / "sink")).isEmpty()
