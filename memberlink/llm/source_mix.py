@@ -80,11 +80,12 @@ def mix_sources(documents: DataFrame, weights: list[float], share: float = 1.5,
               .withColumn("step", F.floor(F.col("odds") / (1 + F.col("odds")) * RANK_STEPS)))
 
     # Sizes are summed by step first, so only the documents of the step that meets the target are ranked singly.
+    # What is known per source is written before it is joined, so Spark sees its size and need not deal documents by source.
     so_far = Window.partitionBy("source_no").orderBy("step")
     last = (ranked.filter("step is not null").groupBy("source_no", "to_draw", "step").agg(F.sum("size").alias("words"))
             .withColumn("before", F.sum("words").over(so_far) - F.col("words")).filter("before <= to_draw")
             .groupBy("source_no").agg(F.max("step").alias("last_step"), F.max("before").alias("before_last")))
-    ranked = ranked.join(last, "source_no", "left")
+    ranked = ranked.join(cut_lineage(last), "source_no", "left")
     in_order = Window.partitionBy("source_no").orderBy("odds", "id").rowsBetween(Window.unboundedPreceding, 0)
     single = (ranked.filter("step = last_step")
               .withColumn("is_drawn", F.col("before_last") + F.sum("size").over(in_order) <= F.col("to_draw")))
@@ -94,11 +95,11 @@ def mix_sources(documents: DataFrame, weights: list[float], share: float = 1.5,
 
     gaps = (drawn.groupBy("source_no").agg((F.first("to_draw") - F.sum(F.when(F.col("is_drawn"), F.col("size")).otherwise(0)))
                                            .alias("gap")))
-    fitting = (drawn.filter("not is_drawn and odds is not null").join(gaps, "source_no").filter("size < 2 * gap")
+    fitting = (drawn.filter("not is_drawn and odds is not null").join(cut_lineage(gaps), "source_no").filter("size < 2 * gap")
                .groupBy("source_no").agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")), "odds", "id")).alias("fit"))
                .select("source_no", F.col("fit.odds").alias("fit_odds"), F.col("fit.id").alias("fit_id")))
     is_fit = F.coalesce(~F.col("is_drawn") & (F.col("odds") == F.col("fit_odds")) & F.col("id").eqNullSafe(F.col("fit_id")), F.lit(False))
     copies = F.col("certain") + (F.col("is_drawn") | is_fit).cast("long")
-    return (drawn.join(fitting, "source_no", "left")
+    return (drawn.join(cut_lineage(fitting), "source_no", "left")
             .select(F.col("id").alias(id_column), "size", "source_size", "target", copies.alias("copies"),
                     (copies * F.col("size")).alias("taken")))
