@@ -22,10 +22,19 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return outliers.quality_verdicts(docs, F.struct(*docs.columns)).filter("kept").select("document.*")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each row as ``document``, under a ``key`` that tells texts apart where ids are missing or repeated."""
+    return docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), F.struct(*docs.columns).alias("document"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group; one without an id stays."""
-    others = simhash.near_duplicate_texts(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document of each near-duplicate group, once if its row is repeated."""
+    rows = _keyed(docs)
+    found = simhash.near_duplicate_texts(rows, id_column="key", text_column="document.text")
+    keys = cut_lineage(found.groupBy("key").agg(F.first("component_id").alias("component_id"), F.count(F.lit(1)).alias("n"))
+                       .filter("key <> component_id or n > 1"))
+    repeated = rows.join(keys.filter("key = component_id"), "key", "left_semi").dropDuplicates(["key"])
+    return rows.join(keys, "key", "left_anti").unionByName(repeated).select("document.*")
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,10 +46,11 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share of the words."""
-    copies = source_mix.mix_sources(docs, SOURCE_WEIGHTS).filter("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.expr("sequence(1, copies)")))
-    return repeated.select(*docs.columns)
+    """Repeat or leave out documents so that each source has its share of the words; equal rows fare alike."""
+    rows = _keyed(docs)
+    mix = source_mix.mix_sources(rows, SOURCE_WEIGHTS, id_column="key", text_column="document.text", source_column="document.source")
+    copies = mix.filter("copies > 0").groupBy("key").agg(F.max("copies").alias("copies"))
+    return rows.join(copies, "key").withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
