@@ -20,7 +20,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memberlink.operators import audits, cascade, extracts, groups, phonetic, reports, rules
+from memberlink.operators import audits, cascade, extracts, groups, persons, phonetic, reports, rules
 from memberlink.policy import AS_WRITTEN, DEFAULT_AS_OF, Policy
 from memberlink.schemas import (EVIDENCE_COLUMNS, EXACT_REASONS, IGNORE_REASONS, MEMBER, MERGE_REASONS, PAIR,
                                 PAIR_COLUMNS, PAIR_MEMBER_KEYS, RX_REASONS)
@@ -393,6 +393,25 @@ class Adjudication:
                      F.min("master_id").alias("first_master_id"))
                 .filter(F.col("master_ids") > 1))
 
+    # Persons --------------------------------------------------------------------
+    @cached_property
+    def master_ids(self) -> DataFrame:
+        return self.materialize(persons.member_master_ids(self.plain_variants))
+
+    @cached_property
+    def persons(self) -> DataFrame:
+        """Each member's person once the MERGE list is applied."""
+        return self.materialize(persons.persons_of_members(self.history, self.merge_member_keys(), self.master_ids, self.materialize))
+
+    def unified_persons(self) -> DataFrame:
+        return persons.current_records(self.t.member_archive, self.persons)
+
+    def master_id_crosswalk(self) -> DataFrame:
+        return persons.surviving_master_ids(self.master_ids, self.persons)
+
+    def merge_ssn_conflicts(self) -> DataFrame:
+        return persons.ssn_conflicts(self.merge, self.queued_variants)
+
     # Audits ---------------------------------------------------------------------
     def audit_phone(self, guarded: bool | None = None) -> DataFrame:
         """Unqueued variant pairs sharing name codes, birth date, gender and phone."""

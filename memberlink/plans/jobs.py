@@ -299,6 +299,21 @@ def merge_group_masters(spark: SparkSession, root: str) -> DataFrame:
     return run(spark, root).merge_group_masters()
 
 
+def unified_persons(spark: SparkSession, root: str) -> DataFrame:
+    """One current record per person, with the latest known demographics of all its members."""
+    return run(spark, root).unified_persons()
+
+
+def master_id_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """Every master id and the one that survives the merge, for re-keying."""
+    return run(spark, root).master_id_crosswalk()
+
+
+def merge_ssn_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """MERGE pairs whose members have different SSNs, to be held back for review."""
+    return run(spark, root).merge_ssn_conflicts()
+
+
 # Audits -------------------------------------------------------------------------
 def audit_phone(spark: SparkSession, root: str) -> DataFrame:
     return run(spark, root).audit_phone(guarded=False)
