@@ -1,8 +1,11 @@
 """Near-duplicate vectors by a forest of random projection trees.
 
 Every tree splits all vectors at the middle of a random direction, again and again;
-vectors close to the middle go to both sides. Vectors are compared within the leaves,
-and those similar enough are linked. What one tree parts, others keep together.
+vectors close to the middle go to both sides. How close follows from how far apart linked
+vectors can be. Where so many are close that a split would hardly part them, as in a dense
+cluster, all pairs of the node are compared instead, so its cost grows with the square of
+its size. Otherwise vectors are compared within the leaves, and those similar enough are
+linked. What one tree parts, others keep together.
 Large nodes are split by Spark, a level at a time; once a node fits into a task, the
 task finishes its branch.
 
@@ -26,8 +29,8 @@ from memberlink.session import cut_lineage
 
 #: Vectors that one task takes on, and those compared with each other in a leaf.
 TASK_SIZE, LEAF_SIZE = 16_384, 1_024
-#: Share of a node's vectors on either side of the middle that go to both sides.
-SPILL = 0.05
+#: Share of a node's vectors on either side of the middle that may go to both sides; with more, all pairs are compared.
+MOST_SPILL = 0.125
 #: Vectors in a block of a component when links are counted.
 BLOCK_SIZE = 2_048
 
@@ -56,42 +59,78 @@ def _spanning_links(members: np.ndarray, rows: np.ndarray, threshold: float) ->
     return links
 
 
+def _spill_height(threshold: float) -> float:
+    """Half the height by which vectors just similar enough typically differ along a random direction."""
+    return max(2 - 2 * threshold, 0.0) ** 0.5 / 2
+
+
+def all_links(members: np.ndarray, rows: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Links of any number of members that join them as all similar pairs would, found block by block."""
+    blocks, rough, links = np.array_split(np.arange(len(members)), -(-len(members) // LEAF_SIZE)), rows.astype(np.float32), []
+    for k, block in enumerate(blocks):
+        links += _spanning_links(members[block], rows[block], threshold)
+        for other in blocks[:k]:
+            # Single precision is surely off by less than this; what it lets through is compared again.
+            near = rough[block] @ rough[other].T >= threshold - 1e-4
+            if np.count_nonzero(near) > len(block):
+                both = np.concatenate([block, other])
+                links += _spanning_links(members[both], rows[both], threshold)
+            elif near.any():
+                a, b = (part[at] for part, at in zip((block, other), np.nonzero(near), strict=True))
+                similar = np.einsum("ij,ij->i", rows[a], rows[b]) >= threshold
+                links += zip(members[a[similar]], members[b[similar]], strict=True)
+    return links
+
+
 def tree_links(rows: np.ndarray, threshold: float, random: np.random.Generator) -> list[tuple[int, int]]:
     """Links of row numbers found in the leaves of one random tree over unit vectors."""
-    links, nodes = [], [np.arange(len(rows))]
+    links, nodes, spill = [], [np.arange(len(rows))], _spill_height(threshold)
     while nodes:
         members = nodes.pop()
         if len(members) <= LEAF_SIZE:
             links += _spanning_links(members, rows[members], threshold)
             continue
         heights = rows[members] @ random.standard_normal(rows.shape[1])
-        order, half, spill = np.argsort(heights, kind="stable"), len(members) // 2, int(len(members) * SPILL)
-        nodes += [members[order[:half + spill]], members[order[half - spill:]]]
+        above = heights - np.median(heights)
+        sides = [members[above <= spill], members[above >= -spill]]
+        if max(map(len, sides)) > (0.5 + MOST_SPILL) * len(members):
+            links += all_links(members, rows[members], threshold)
+        else:
+            nodes += sides
     return links
 
 
-def _split_large_nodes(points: DataFrame, trees: int) -> DataFrame:
-    """Rows of ``tree, node`` with at most some ``TASK_SIZE`` vectors each, split at medians along random signs."""
+def _split_large_nodes(points: DataFrame, trees: int, threshold: float) -> DataFrame:
+    """Rows of ``tree, node`` with some ``TASK_SIZE`` vectors each at most, split at medians along random signs.
+
+    Nodes too dense to split are dealt so that any two of their vectors meet in a node marked ``whole``.
+    """
     nodes = points.select("point", "vector", F.explode(F.array(*map(F.lit, range(trees)))).alias("tree"),
-                          F.size("vector").cast("long").alias("node"))
+                          F.size("vector").cast("long").alias("node"), F.lit(False).alias("whole"))
     signed = F.transform("vector", lambda x, i: F.when(F.xxhash64("tree", "node", i) < 0, -x).otherwise(x))
+    spill = _spill_height(threshold)
     while True:
-        large = nodes.groupBy("tree", "node").count().filter(F.col("count") > TASK_SIZE).select("tree", "node")
+        large = (nodes.filter("not whole").groupBy("tree", "node").count()
+                 .filter(F.col("count") > TASK_SIZE).select("tree", "node", F.lit(False).alias("whole")))
         if large.isEmpty():
             return nodes
-        heights = nodes.join(large, ["tree", "node"]).withColumn(
+        heights = nodes.join(large, ["tree", "node", "whole"]).withColumn(
             "height", F.aggregate(signed, F.lit(0.0), lambda total, x: total + x) / F.sqrt(
                 F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)))
         cuts = heights.groupBy("tree", "node").agg(
-            F.percentile_approx("height", [0.5 - SPILL, 0.5, 0.5 + SPILL], 10_000).alias("cut"))
-        # Equal heights at the middle would leave a node as it was, so they are dealt by point.
-        is_flat = F.get("cut", F.lit(0)) == F.get("cut", F.lit(2))
-        side = F.col("height") + F.when(is_flat, F.signum(F.xxhash64("node", "point").cast("double"))).otherwise(0.0)
-        sides = F.array_compact(F.array(F.when(side <= F.get("cut", F.lit(2)), 0), F.when(side >= F.get("cut", F.lit(0)), 1)))
-        split = (heights.join(cuts, ["tree", "node"])
-                 .select("point", "vector", "tree", "node", F.explode(sides).alias("side"))
-                 .select("point", "vector", "tree", F.xxhash64("node", "side").alias("node")))
-        nodes = cut_lineage(nodes.join(large, ["tree", "node"], "left_anti").select(*split.columns).unionByName(split))
+            F.percentile_approx("height", [0.5 - MOST_SPILL, 0.5, 0.5 + MOST_SPILL], 10_000).alias("cut"))
+        low, middle, high = (F.get("cut", F.lit(k)) for k in range(3))
+        placed = heights.join(cuts.select("tree", "node", middle.alias("middle"), (
+            F.least(middle - low, high - middle) <= spill).alias("dense")), ["tree", "node"])
+        above = F.col("height") - F.col("middle")
+        sides = F.array_compact(F.array(F.when(above <= spill, 0), F.when(above >= -spill, 1)))
+        split = (placed.filter("not dense").select("point", "vector", "tree", "node", F.explode(sides).alias("side"))
+                 .select("point", "vector", "tree", F.xxhash64("node", "side").alias("node"), F.lit(False).alias("whole")))
+        dense = placed.filter("dense").select("point", "vector", "tree", "node", F.struct("tree", "node").alias("key"))
+        dealt = in_pairs_of_parts(dense, "key", "point", TASK_SIZE // 2).select(
+            "point", "vector", "tree", F.xxhash64("node", "first", "second").alias("node"), F.lit(True).alias("whole"))
+        rest = nodes.join(large, ["tree", "node", "whole"], "left_anti").select(*split.columns)
+        nodes = cut_lineage(rest.unionByName(split).unionByName(dealt))
 
 
 def similar_vectors(vectors: DataFrame, threshold: float = 0.95, trees: int = 8, id_column: str = "vec_id",
@@ -108,12 +147,13 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.95, trees: int = 8,
         F.min("id").alias("owner"), F.count(F.lit(1)).alias("copies")).withColumn("point", F.monotonically_increasing_id()))
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
-        random = np.random.default_rng([abs(part.as_py()) for part in key])
-        ids = table.column("point").to_numpy()
-        pairs = np.array(tree_links(_unit_rows(table.column("vector")), threshold, random), np.int64).reshape(-1, 2)
+        random = np.random.default_rng([abs(part.as_py()) for part in key[:2]])
+        ids, units = table.column("point").to_numpy(), _unit_rows(table.column("vector"))
+        found = all_links(np.arange(len(ids)), units, threshold) if key[2].as_py() else tree_links(units, threshold, random)
+        pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
 
-    links = _split_large_nodes(points, trees).groupBy("tree", "node").applyInArrow(compare, "a long, b long")
+    links = _split_large_nodes(points, trees, threshold).groupBy("tree", "node", "whole").applyInArrow(compare, "a long, b long")
     components = smallest_reachable(links).withColumnRenamed("node", "point")
 
     def count(key: tuple, table: pa.Table) -> pa.Table:

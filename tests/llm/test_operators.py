@@ -105,6 +105,22 @@ def test_vectors_link_as_all_pairs_do(spark, monkeypatch):
     assert all(got[300 + k].n_links == 0 and got[300 + k].component_id == 300 + k for k in range(len(odd)))
 
 
+def test_pairs_inside_a_dense_cluster_are_linked(spark, monkeypatch):
+    for name, size in (("TASK_SIZE", 1000), ("LEAF_SIZE", 50)):
+        monkeypatch.setattr(vector_forest, name, size)
+    noise = np.random.default_rng(7)
+    # Vectors at cosines near 0.85 to each other, of which every two neighbours are at 0.96.
+    offsets = np.repeat(noise.standard_normal((1500, 64)), 2, axis=0) * 0.856 + noise.standard_normal((3000, 64)) * 0.517
+    rows = offsets * (0.15 / 64) ** 0.5 + np.eye(64)[0] * 0.85 ** 0.5
+    units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    assert (units @ units.T >= 0.95).sum(axis=1).mean() > 1.8
+    for size in (900, 3000):  # within a task, and dealt to several
+        part = units[:size]
+        got = vector_forest.similar_vectors(spark.createDataFrame(
+            list(enumerate(part.tolist())), "vec_id long, embedding array<double>"), trees=2).collect()
+        assert [row.n_links for row in sorted(got)] == ((part @ part.T >= 0.95).sum(axis=1) - 1).tolist()
+
+
 def test_mix_meets_targets_and_reruns_agree(spark, documents):
     mix = source_mix.mix_sources(documents, [3.0, 1.0, 2.0])
     rows = mix.join(documents.select("doc_id", "source"), "doc_id").collect()
