@@ -63,8 +63,10 @@ class TextEncoder(dict):
         return [piece for piece, _ in self._split(self._normalize(word))]
 
     def __missing__(self, word: str) -> bytes:
-        runs = () if word[1:].isalpha() else _PLAIN_RUNS.findall(word)
-        if len(runs) > 1 and sum(map(len, runs)) == len(word):
+        # Accents written as characters of their own join their letters before a word is cut.
+        joined = word if word.isascii() else self._normalize(word)
+        runs = () if joined[1:].isalpha() else _PLAIN_RUNS.findall(joined)
+        if len(runs) > 1 and sum(map(len, runs)) == len(joined):
             ids = b"".join([self[run] for run in runs])
         else:
             tokens = [self._merge(piece) for piece in self._pieces(word)] if word else []

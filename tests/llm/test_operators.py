@@ -17,7 +17,8 @@ from memberlink.llm import (labelled, ordinal_quality, outliers, packing, person
 from memberlink.session import fresh_path
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_words long, size string"
-ODD_TEXTS = [None, "", " ", "a", "a  b   c", "x\n \nb", "déjà vu\u00a0!", "word " * 3000, "it's 12 o'clock <|endoftext|>"]
+ODD_TEXTS = [None, "", " ", "a", "a  b   c", "x\n \nb", "déjà vu\u00a0!", "word " * 3000, "it's 12 o'clock <|endoftext|>",
+             "cafe\u0301s, (e\u0301te\u0301) x\u0302y nai\u0308ve-te\u0301 \u1112\u1161\u11ab!"]
 
 
 def _prose(seed: int, words: int) -> str:
