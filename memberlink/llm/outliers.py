@@ -31,7 +31,7 @@ STEPS = 4
 #: Share of normally distributed texts that lie within the limit.
 NORMAL_SHARE = 1 - 1e-6
 #: Standard deviations to assume at least: word length (log), then the three shares (roots).
-LEAST_SPREAD = (0.05, 0.12, 0.2, 0.2)
+LEAST_SPREAD = (0.03, 0.05, 0.15, 0.15)
 
 _DIMENSIONS = range(len(LEAST_SPREAD))
 _PAIRS = [(i, j) for i in _DIMENSIONS for j in range(i + 1)]
@@ -104,11 +104,14 @@ def _distance() -> Column:
 
 
 def _moments(rows: DataFrame, keys: list[str], scale: float) -> DataFrame:
-    """Centre and scaled covariance per key, with the least spread added so that no determinant vanishes."""
+    """Centre and scaled covariance per key, no spread being less than the least, so that no determinant vanishes."""
+    def covariance(i: int, j: int) -> Column:
+        found = F.covar_pop(f"x_{i}", f"x_{j}") * scale
+        return F.greatest(found, F.lit(LEAST_SPREAD[i] ** 2)) if i == j else found
+
     return _with_triangle(rows.groupBy(*keys).agg(
         *(F.avg(f"x_{i}").alias(f"m_{i}") for i in _DIMENSIONS),
-        *((F.covar_pop(f"x_{i}", f"x_{j}") * scale + (LEAST_SPREAD[i] ** 2 if i == j else 0.0)).alias(f"c_{i}{j}")
-          for i, j in _PAIRS)))
+        *(covariance(i, j).alias(f"c_{i}{j}") for i, j in _PAIRS)))
 
 
 def robust_estimates(vectors: DataFrame) -> DataFrame:

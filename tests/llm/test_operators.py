@@ -152,9 +152,11 @@ def test_personal_data_is_found_and_removed(spark):
 def test_quality_rules_keep_prose_and_reject_symbols(spark, documents):
     rows = [(k, _prose(k, 80), "en", "s") for k in range(400)]
     rows += [(1000, " ".join(w + "###" for w in _prose(1, 80).split()), "en", "s"), (1001, "one two three " * 40, "en", "s")]
+    rows += [(1002, re.sub(r"(\w+ \w+) ", r"\1 | ", _prose(2, 80)), "en", "s"), (1003, _prose(3, 80) + "\nmenu" * 30, "en", "s")]
     got = {row.document: row for row in outliers.quality_verdicts(
         spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), F.col("doc_id")).collect()}
     assert sum(got[k].kept for k in range(400)) >= 398 and not got[1000].kept and not got[1000].base_failed
+    assert not any(got[k].kept or got[k].base_failed for k in (1002, 1003))
     assert got[1001].n_repeat_words == 120 and got[1001].base_failed
     assert outliers.quality_verdicts(documents, F.struct("*")).count() == documents.count()
 
