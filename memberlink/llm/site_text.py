@@ -5,7 +5,9 @@ classes that lead to them. A node matters as far as its pages differ in it: its
 counts for little if the same text stands on many pages, and its presentation if it
 is always laid out the same. Branches below ``LEAST_IMPORTANCE`` are the site's own
 furniture and are left out of every page, along with those whose tag or class says so:
-menus, headers, footers, adverts, forms, notices and comments.
+menus, headers, footers, adverts, forms, notices and comments. Such a mark does not count
+on a branch that encloses the article or most of the page's text, like a form or a
+``has-sidebar`` around the whole page.
 
 The branch that holds a page's article is never left out for being repeated, so copied
 articles stay whole. White space inside a block becomes one space, and blocks are joined
@@ -44,17 +46,24 @@ _FURNITURE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner",
                     "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "menu", "modal", "nav",
                     "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "search", "share",
                     "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# What never encloses an article, whatever else is in it.
+_NEVER_AROUND = _FURNITURE - {"form"} | {"header"}
+_REPLY_WORDS = {"comment", "comments", "disqus", "replies"}
 _ARTICLE = {"article", "main"}
 _WORDS = re.compile(r"[a-z]+")
 
 
 class _PageBlocks(HTMLParser):
-    """Splits a page into text blocks: ``(node path, is furniture, is in the article, text)``."""
+    """Splits a page into text blocks: ``(node path, furniture marks, is in the article, text)``.
+
+    A mark is the number of a node around the block and whether that node may enclose an article.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool, bool, str]] = []
-        self._open = [("", "", False, False)]  # tag, path, furniture, article
+        self.blocks: list[tuple[str, tuple[tuple[int, bool], ...], bool, str]] = []
+        self._open = [("", "", (), False)]  # tag, path, furniture marks, article
+        self._n_marks = 0
         self._hidden, self._line = "", []
 
     def _end_block(self) -> None:
@@ -80,10 +89,15 @@ class _PageBlocks(HTMLParser):
             if tag in _LOOSE:
                 while self._open[-1][0] in _LOOSE:
                     self._open.pop()
-            _, path, furniture, article = self._open[-1]
+            _, path, marks, article = self._open[-1]
             article = article or tag in _ARTICLE
             furnished = furnished or not article and (tag == "header" or "header" in named)
-            self._open.append((tag, f"{path}/{tag}.{named}" if named else f"{path}/{tag}", furniture or furnished, article))
+            if furnished:
+                is_page = tag in ("html", "body", *_ARTICLE)
+                may_enclose = tag not in _NEVER_AROUND and (is_page or _REPLY_WORDS.isdisjoint(_WORDS.findall(named)))
+                self._n_marks += 1
+                marks = (*marks, (self._n_marks, may_enclose))
+            self._open.append((tag, f"{path}/{tag}.{named}" if named else f"{path}/{tag}", marks, article))
 
     def handle_startendtag(self, tag, attrs):
         if tag in _EMPTY or tag in _HIDDEN:
@@ -110,12 +124,34 @@ class _PageBlocks(HTMLParser):
         self._end_block()
 
 
+def _without_enclosing_marks(blocks: list[tuple]) -> list[tuple]:
+    """Drop the outermost marks that enclose the article or most of the text, while no article is free of marks."""
+    whole = sum(len(text) for *_, text in blocks)
+    while not any(article and not marks for _, marks, article, _ in blocks):
+        held, with_article = Counter(), set()
+        for _, marks, article, text in blocks:
+            outermost = marks[0] if marks else None
+            held[outermost] += len(text)
+            if article:
+                with_article.add(outermost)
+        enclosing = {mark for mark, length in held.items() if mark and mark[1] and (
+            2 * length > whole or mark in with_article and length > held[None])}
+        if not enclosing:
+            break
+        widest = max(enclosing, key=held.get)
+        blocks = [(path, marks[1:] if marks and marks[0] == widest else marks, article, text) for path, marks, article, text in blocks]
+    return blocks
+
+
 def page_blocks(html: str | None) -> list[tuple[str, bool, bool, str]]:
-    """The blocks of a page in order; without an ``article``, the node with most text among the rest is it."""
+    """The blocks of a page in order: ``(node path, is furniture, is in the article, text)``.
+
+    Without an ``article``, the node with most text among the rest is it.
+    """
     parser = _PageBlocks()
     parser.feed(html or "")
     parser.close()
-    blocks = parser.blocks
+    blocks = [(path, bool(marks), article, text) for path, marks, article, text in _without_enclosing_marks(parser.blocks)]
     if not any(article and not furniture for _, furniture, article, _ in blocks):
         lengths = Counter()
         for path, furniture, _, text in blocks:

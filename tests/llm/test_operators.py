@@ -171,6 +171,21 @@ def test_page_text_is_the_article(spark):
     assert [got[k] for k in range(8)] == [f"T{k}\nFish & chips no. {k} end\nMore" for k in range(6)] + ["", "plain"]
 
 
+@pytest.mark.parametrize("around", [
+    "<body><form id='f'>{}</form></body>", "<body class='has-sidebar'>{}</body>", "<body><div class='content no-sidebar'>{}</div></body>",
+    "<body class='has-header'><form>{}</form></body>"])
+@pytest.mark.parametrize("article", ["<article>{}</article>", "<main class='search-results'>{}</main>", "<div>{}</div>"])
+def test_furniture_marks_around_an_article_do_not_count(around, article):
+    inside = "<nav>Menu</nav>" + article.format(f"<p>{_prose(1, 30)}</p>") + "<div class='comments'><article>First!</article></div><footer>End</footer>"
+    texts = [text for _, furniture, _, text in site_text.page_blocks(around.format(inside)) if not furniture]
+    assert texts == [_prose(1, 30)]
+
+
+def test_long_comments_are_not_the_article():
+    page = f"<div><p>Short news.</p></div><div class='comments'><article>{_prose(1, 90)}</article></div><nav>{_prose(2, 90)}</nav>"
+    assert [text for _, furniture, _, text in site_text.page_blocks(page) if not furniture] == ["Short news."]
+
+
 def _labelled(spark, marks: dict[int, str]):
     """Prose with a mark word per grade, and the grades; made up for the test."""
     rows = [(k, f"{_prose(k, 60)} {marks[k % len(marks)]} {_prose(k + 999, 30)}", k % len(marks)) for k in range(300)]
