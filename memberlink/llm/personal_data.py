@@ -9,7 +9,8 @@ term over the first threshold is generalised to a placeholder, and one over the
 second is removed.
 
 Only terms met in several different surroundings of an entity count, so copies of one
-passage are one piece of evidence, and words in general use tell too little to be
+passage are one piece of evidence. Shares are of different texts, so that copies of texts
+change none, and words in general use tell too little to be
 touched. A null text is empty. Rows that share an id share the terms found for it.
 All work is SQL on columns.
 """
@@ -82,22 +83,26 @@ def pattern_spans(text: Column) -> Column:
         found("phone", text.contains("+"), _PHONE, lambda value: F.length(_digits(value)).between(9, 15))))
 
 
-def disclosing_terms(mentions: DataFrame, texts: DataFrame, n_texts: int) -> DataFrame:
+def disclosing_terms(mentions: DataFrame, texts: DataFrame) -> DataFrame:
     """``entity, term, disclosure`` for terms that tell more than ``GENERALISE_FROM`` of an entity.
 
     ``mentions`` has ``entity, before, after``, a row for each mention with its
-    surroundings; ``texts`` has every ``text`` of the corpus.
+    surroundings, and the hash ``text_hash`` of its text; ``texts`` has every ``text`` of the corpus.
     """
-    around = mentions.select("entity", F.xxhash64("before", "after").alias("context"),
+    n_texts = texts.select(F.xxhash64("text")).distinct().count()
+    n_contexts, n_different = F.count_distinct("context"), F.count_distinct("text_hash")
+    around = mentions.select("entity", "text_hash", F.xxhash64("before", "after").alias("context"),
                              F.concat_ws(" ", "before", "after").alias("words")).distinct()
-    entities = around.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).filter(F.col("n_entity") >= LEAST_CONTEXTS)
-    beside = (around.select("entity", F.explode(F.array_distinct(F.regexp_extract_all("words", F.lit(_TERM), F.lit(0)))).alias("term"))
-              .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_beside")).filter(F.col("n_beside") >= LEAST_CONTEXTS))
+    entities = (around.groupBy("entity").agg(n_contexts.alias("n_contexts"), n_different.alias("n_entity"))
+                .filter(F.col("n_contexts") >= LEAST_CONTEXTS).drop("n_contexts"))
+    beside = (around.select("entity", "context", "text_hash", F.explode(F.array_distinct(F.regexp_extract_all("words", F.lit(_TERM), F.lit(0)))).alias("term"))
+              .groupBy("entity", "term").agg(n_contexts.alias("n_contexts"), n_different.alias("n_beside"))
+              .filter(F.col("n_contexts") >= LEAST_CONTEXTS).drop("n_contexts"))
     candidates = cut_lineage(beside.join(entities, "entity"))
     # Every text is counted for the terms in question; a text that repeats a term counts once.
-    in_text = texts.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM), F.lit(0)))).alias("term"))
+    in_text = texts.select(F.xxhash64("text").alias("text_hash"), F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM), F.lit(0)))).alias("term"))
     spread = (in_text.join(candidates.select("term").distinct(), "term", "left_semi")
-              .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
+              .groupBy("term").agg(n_different.alias("n_term")))
     given_term = F.col("n_beside") / F.greatest("n_term", "n_beside")
     at_all = F.least(F.col("n_entity") / F.lit(float(max(n_texts, 2))), F.lit(0.5))
     return (candidates.join(spread, "term").withColumn("disclosure", 1 - F.log(given_term) / F.log(at_all))
@@ -132,10 +137,10 @@ def sanitised_texts(documents: DataFrame, carried: Column, id_column: str = "doc
     span = F.col("span")
     mentions = cut_lineage(
         texts.withColumn("span", F.explode(pattern_spans(F.col("text"))))
-        .select("id", F.lower(span["value"]).alias("entity"),
+        .select("id", F.xxhash64("text").alias("text_hash"), F.lower(span["value"]).alias("entity"),
                 F.expr(f"substring(text, greatest(span.start - {CONTEXT_CHARS}, 0) + 1, least(span.start, {CONTEXT_CHARS}))").alias("before"),
                 F.expr(f"substring(text, span.end + 1, {CONTEXT_CHARS})").alias("after")))
-    telling = cut_lineage(disclosing_terms(mentions, texts.select("text"), texts.count()))
+    telling = cut_lineage(disclosing_terms(mentions, texts.select("text")))
     by_text = (mentions.select("id", "entity").distinct().join(telling, "entity").groupBy("id").agg(
         F.collect_set(F.when(F.col("disclosure") < REMOVE_FROM, F.col("term"))).alias("general"),
         F.collect_set(F.when(F.col("disclosure") >= REMOVE_FROM, F.col("term"))).alias("removed")))

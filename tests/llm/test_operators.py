@@ -149,6 +149,14 @@ def test_personal_data_is_found_and_removed(spark):
     assert all("Zanzibar" not in got[k].clean_text and "jo@" not in got[k].clean_text for k in range(7, 11))
 
 
+def test_copies_of_texts_do_not_hide_disclosing_terms(spark):
+    # Made up for the test.
+    texts = [f"{_prose(k, 6)} Zanzibar jo@x.example {_prose(k + 50, 6)}" for k in range(4)] + [_prose(k, 20) for k in range(100, 140)]
+    rows = spark.createDataFrame(list(enumerate(texts * 10)), "doc_id long, text string")
+    cleaned = personal_data.sanitised_texts(rows, F.col("doc_id")).filter("clean_text like '%<EMAIL>%'").collect()
+    assert len(cleaned) == 40 and not any("Zanzibar" in row.clean_text for row in cleaned)
+
+
 def test_quality_rules_keep_prose_and_reject_symbols(spark, documents):
     rows = [(k, _prose(k, 80), "en", "s") for k in range(400)]
     rows += [(1000, " ".join(w + "###" for w in _prose(1, 80).split()), "en", "s"), (1001, "one two three " * 40, "en", "s")]
