@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlink.llm import ordinal_quality, outliers, packing, personal_data, simhash, site_text, source_mix, token_files, toxicity, vector_forest
+from memberlink.llm import (collocations, ordinal_quality, outliers, packing, personal_data, simhash, site_text, source_mix, token_files,
+                            toxicity, vector_forest, word_pieces)
 from memberlink.llm.tables import table
 from memberlink.session import fresh_path
 
@@ -95,3 +96,16 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("grade"))
     scored = toxicity.toxicity_scores(table(spark, folder, "documents"), labels)
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def piece_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with a SentencePiece model, decode it again, and return checksums of both."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    decoded = word_pieces.decode_texts(word_pieces.encode_texts(table(spark, folder, "documents"), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.concat_ws(",", "ids"), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
