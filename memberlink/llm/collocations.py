@@ -16,7 +16,6 @@ from __future__ import annotations
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -46,45 +45,41 @@ class _WordNumbers(dict):
         return number
 
 
-def _runs(words: _WordNumbers, places: np.ndarray, buckets: int) -> Iterator[tuple[np.ndarray, pa.Array]]:
-    """Each bucket's counted phrases as lines of ``phrase, tab, count``.
+def _counted(words: _WordNumbers, places: np.ndarray) -> Iterator[list[pa.Array]]:
+    """Columns of the first two words, the third and their count, in the order of the words' numbers.
 
-    A line counts a single word, or a word with the two after it. At the end of a piece there may be just one after it.
-    A phrase's bucket follows from its first two words. A line without a phrase counts all words.
+    There is a row for each single word, and for each word with the two after it or, at the end of a piece, the one
+    after it. A row without words counts all words.
     """
     text, n_words = pa.array([b"", *list(words)[1:]], pa.binary()).cast(pa.string()), len(words)
-    hashes = np.fromiter(map(crc32, words), np.int64, n_words)
+
+    def named(numbers: np.ndarray) -> pa.Array:
+        return text.take(pa.array(numbers))
+
     single, n_single = np.unique(places[places > 0], return_counts=True)
-    yield np.zeros(1, np.int64), pa.array([f"\t{n_single.sum()}"])
-    after = places[1:-1]
-    pairs, pair = np.unique((places[:-2] * n_words + after)[(places[:-2] > 0) & (after > 0)], return_inverse=True)
-    triples, n_triples = np.unique(pair * n_words + places[2:][(places[:-2] > 0) & (after > 0)], return_counts=True)
+    yield [pa.array([""]), pa.array([""]), pa.array([n_single.sum()], pa.int64())]
+    yield [named(single), named(np.zeros_like(single)), pa.array(n_single)]
+    has_next = (places[:-2] > 0) & (places[1:-1] > 0)
+    # Pairs are numbered first, so that codes of triples stay within 64 bits.
+    pairs, pair = np.unique((places[:-2] * n_words + places[1:-1])[has_next], return_inverse=True)
+    triples, n_triples = np.unique(pair * n_words + places[2:][has_next], return_counts=True)
     pair, third = np.divmod(triples, n_words)
-    first, second = np.divmod(pairs[pair], n_words)
-    ended = third == 0
-    for columns, counts in (((single,), n_single), ((first[ended], second[ended]), n_triples[ended]),
-                            ((first[~ended], second[~ended], third[~ended]), n_triples[~ended])):
-        bucket = hashes[columns[0]] % buckets if len(columns) == 1 else (hashes[columns[0]] * 31 + hashes[columns[1]]) % buckets
-        order = np.argsort(bucket, kind="stable")
-        phrases = pc.binary_join_element_wise(*(text.take(pa.array(column[order])) for column in columns), " ")
-        lines = pc.binary_join_element_wise(phrases, pa.array(counts[order]).cast(pa.string()), "\t")
-        names, starts = np.unique(bucket[order], return_index=True)
-        yield names, pc.binary_join(pa.ListArray.from_arrays(pa.array([*starts, len(order)], pa.int32()), lines), "\n")
+    first, second = np.divmod(pairs, n_words)
+    names = pc.binary_join_element_wise(named(first), named(second), " ")
+    yield [names.take(pa.array(pair)), named(third), pa.array(n_triples)]
 
 
 def phrase_counts(documents: DataFrame, least: int, lang_column: str, text_column: str) -> DataFrame:
     """``lang, phrase, n`` of every word, pair and triple met ``least`` times or more; the empty phrase counts all words."""
-    spark = documents.sparkSession
-    buckets = 16 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, places, held = _WordNumbers({_END: 0}), defaultdict(lambda: array("q", [0])), 0
 
         def counted() -> Iterator[pa.RecordBatch]:
             for lang, numbers in places.items():
                 numbers.append(0)
-                for names, lines in _runs(words, np.frombuffer(numbers, np.int64), buckets):
-                    yield pa.RecordBatch.from_arrays([pa.array(names), pa.repeat(lang, len(names)), lines], names=["bucket", "lang", "lines"])
+                for columns in _counted(words, np.frombuffer(numbers, np.int64)):
+                    rows = pa.RecordBatch.from_arrays([pa.repeat(lang, len(columns[0])), *columns], names=["lang", "pair", "third", "n"])
+                    yield from (rows.slice(at, 50_000) for at in range(0, len(rows), 50_000))
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -98,17 +93,13 @@ def phrase_counts(documents: DataFrame, least: int, lang_column: str, text_colum
                     places.clear()
         yield from counted()
 
-    # Lines travel together, sorted into buckets: as rows of their own they would take thrice the space.
     texts = documents.select(F.coalesce(lang_column, F.lit("und")).alias("lang"), F.col(text_column).cast("binary"))
-    runs = map_in_arrow(texts, count, "bucket long, lang string, lines string").repartition("bucket")
-    line = runs.select("bucket", "lang", F.explode(F.split("lines", "\n")).alias("line")).select(
-        "bucket", "lang", F.substring_index("line", "\t", 1).alias("phrase"), F.substring_index("line", "\t", -1).cast("long").alias("n"))
-
-    def total(phrase) -> DataFrame:
-        return line.groupBy("bucket", "lang", phrase.alias("phrase")).agg(F.sum("n").alias("n"))
-
-    short = total(F.substring_index("phrase", " ", 2)).filter((F.col("n") >= least) | (F.col("phrase") == ""))
-    return short.unionByName(total(F.col("phrase")).filter((F.col("n") >= least) & F.col("phrase").like("% % %"))).drop("bucket")
+    # One shuffle serves pairs and triples, as a triple goes where its first two words go.
+    counted = map_in_arrow(texts, count, "lang string, pair string, third string, n long").repartition("lang", "pair")
+    total = F.sum("n").alias("n")
+    short = counted.groupBy("lang", "pair").agg(total).filter((F.col("n") >= least) | (F.col("pair") == "")).select("lang", F.col("pair").alias("phrase"), "n")
+    triples = counted.groupBy("lang", "pair", "third").agg(total).filter((F.col("n") >= least) & (F.col("third") != ""))
+    return short.unionByName(triples.select("lang", F.concat_ws(" ", "pair", "third").alias("phrase"), "n"))
 
 
 def _with_neighbours(phrases: DataFrame, side: str) -> DataFrame:
