@@ -56,10 +56,15 @@ def surviving_master_ids(master_ids: DataFrame, persons: DataFrame) -> DataFrame
     return held.join(survivors, "person").select("master_id", "surviving_master_id", "person.*")
 
 
+def known_ssns(variants: DataFrame) -> DataFrame:
+    """Each member's distinct SSNs by digits, in order; all zeros is no SSN, and members without any are left out."""
+    return (variants.select(*MEMBER, F.regexp_replace("ssn", "[^0-9]", "").alias("ssn")).filter(F.col("ssn").rlike("[1-9]"))
+            .groupBy(*MEMBER).agg(F.array_sort(F.collect_set("ssn")).alias("ssns")))
+
+
 def ssn_conflicts(merge: DataFrame, variants: DataFrame) -> DataFrame:
     """Merge pairs whose members both have SSNs but none in common, compared by digits; all zeros is no SSN."""
-    known = (variants.select(*MEMBER, F.regexp_replace("ssn", "[^0-9]", "").alias("ssn")).filter(F.col("ssn").rlike("[1-9]"))
-             .groupBy(*MEMBER).agg(F.array_sort(F.collect_set("ssn")).alias("ssns")))
+    known = known_ssns(variants)
     pairs = merge.select(*PAIR, *PAIR_MEMBER_KEYS).distinct()
     for k in (1, 2):
         pairs = pairs.join(known.toDF(f"p{k}_tenant_id", f"p{k}_member_sk", f"p{k}_ssns"), [f"p{k}_tenant_id", f"p{k}_member_sk"])

@@ -49,3 +49,21 @@ def stack_reports(reports: list[DataFrame], reasons: list[str]) -> DataFrame:
                 for r in reasons]
         aligned.append(report.select(*PAIR, *cols, *PAIR_MEMBER_KEYS))
     return reduce(DataFrame.unionByName, aligned)
+
+
+def outcome_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Pairs of a later run whose outcome differs from the earlier run's, which is null for pairs queued since."""
+    renamed = [outcomes.select(*PAIR, F.col("outcome").alias(name)) for outcomes, name in ((before, "outcome_before"), (after, "outcome_after"))]
+    return (renamed[1].join(renamed[0], PAIR, "left").filter(~F.col("outcome_before").eqNullSafe(F.col("outcome_after")))
+            .select(*PAIR, "outcome_before", "outcome_after"))
+
+
+def members_by_output(outcomes: DataFrame, pairs: DataFrame, prescriber: DataFrame, audits: dict[str, DataFrame]) -> DataFrame:
+    """``output`` and both members, for every outcome, prescriber match and audit hit of a run, once each."""
+    keys = ["tenant_id_1", "member_sk_1", "tenant_id_2", "member_sk_2"]
+    paired = outcomes.select(*PAIR, F.col("outcome").alias("output")).unionByName(prescriber.select(*PAIR, F.lit("prescriber").alias("output")))
+    paired = paired.join(pairs.select(*PAIR, *PAIR_MEMBER_KEYS), PAIR).select(
+        "output", "p1_tenant_id", "p1_member_sk", "p2_tenant_id", "p2_member_sk").toDF("output", *keys)
+    hits = [hits.select(F.lit(name).alias("output"), "tenant_id_x", "member_sk_x", "tenant_id_y", "member_sk_y").toDF("output", *keys)
+            for name, hits in audits.items()]
+    return reduce(DataFrame.unionByName, hits, paired).distinct()

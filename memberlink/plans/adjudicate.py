@@ -20,7 +20,8 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memberlink.operators import audits, cascade, extracts, groups, persons, phonetic, reports, rules
+from memberlink.operators import (audits, bridges, cascade, coverage, extracts, groups, index_review, near_misses, persons, phonetic, reports, rules,
+                                  scoring)
 from memberlink.policy import AS_WRITTEN, DEFAULT_AS_OF, Policy
 from memberlink.schemas import (EVIDENCE_COLUMNS, EXACT_REASONS, IGNORE_REASONS, MEMBER, MERGE_REASONS, PAIR,
                                 PAIR_COLUMNS, PAIR_MEMBER_KEYS, RX_REASONS)
@@ -175,11 +176,15 @@ class Adjudication:
     def second_report(self) -> DataFrame:
         return reports.evidence_report(self.second_evidence, self.pairs, EXACT_REASONS)
 
+    @cached_property
+    def open_pairs(self) -> DataFrame:
+        """Pairs that neither pass confirmed."""
+        return cascade.remaining_pairs(self.pairs, self.first_evidence, self.second_evidence)
+
     @cached_property
     def remaining(self) -> DataFrame:
         """Pairs neither pass confirmed, flagged by recent claim activity."""
-        open_pairs = cascade.remaining_pairs(self.pairs, self.first_evidence, self.second_evidence)
-        return self.materialize(cascade.with_activity(open_pairs, self.queued_claim_facts))
+        return self.materialize(cascade.with_activity(self.open_pairs, self.queued_claim_facts))
 
     @cached_property
     def no_activity(self) -> DataFrame:
@@ -385,7 +390,7 @@ class Adjudication:
         gathers its rows in one task.
         """
         labels = self.merge_group_labels()
-        masters = (self.variants.select("tenant_id", "member_sk", "master_id")
+        masters = (self.plain_variants.select("tenant_id", "member_sk", "master_id")
                    .filter(F.col("master_id").isNotNull()).distinct())
         return (labels.join(masters, ["tenant_id", "member_sk"])
                 .groupBy("group_tenant_id", "group_member_sk", "group_size")
@@ -412,6 +417,37 @@ class Adjudication:
     def merge_ssn_conflicts(self) -> DataFrame:
         return persons.ssn_conflicts(self.merge, self.queued_variants)
 
+    def weak_merge_links(self) -> DataFrame:
+        """MERGE pairs whose link alone holds their merge group together."""
+        return bridges.weak_links(self.merge, self.materialize)
+
+    def coverage_at_service(self) -> DataFrame:
+        """Each claim and whose coverage was in force on its service date."""
+        return coverage.coverage_at_service(self.t.claim, self.t.coverage, self.persons)
+
+    def person_coverage(self) -> DataFrame:
+        """Unbroken coverage periods of each person, and the gaps between them."""
+        return coverage.person_coverage(self.t.coverage, self.persons)
+
+    # The index as a whole ---------------------------------------------------------
+    def score_pairs(self) -> DataFrame:
+        return scoring.score_pairs(self.pairs)
+
+    def near_miss_identifiers(self) -> DataFrame:
+        return near_misses.near_miss_identifiers(self.variants)
+
+    @cached_property
+    def index_rule_rows(self) -> DataFrame:
+        return self.materialize(index_review.index_rule_rows(self.variants))
+
+    def rebuild_index(self) -> DataFrame:
+        """Each member's person by the exact rules alone."""
+        return index_review.rebuild_index(self.history, self.index_rule_rows, self.master_ids, self.materialize)
+
+    def doubtful_master_ids(self) -> DataFrame:
+        """Members that share a master id although no exact rule ties them."""
+        return index_review.doubtful_master_ids(self.variants, self.index_rule_rows, self.master_ids, self.materialize)
+
     # Audits ---------------------------------------------------------------------
     def audit_phone(self, guarded: bool | None = None) -> DataFrame:
         """Unqueued variant pairs sharing name codes, birth date, gender and phone."""

@@ -13,13 +13,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlink.operators import audits, cascade, reports, rules
+from memberlink.operators import audits, reports, rules
 from memberlink.plans.adjudicate import Adjudication
 from memberlink.policy import AS_WRITTEN, DEFAULT_AS_OF, GUARDED, Policy
-from memberlink.schemas import PAIR_COLUMNS
-from memberlink.session import fresh_path
+from memberlink.session import cut_lineage, fresh_path
 from memberlink.sources import sinks
-from memberlink.sources.tables import Tables, read_source_table as _read_source, scan_tenants as _scan
+from memberlink.sources.tables import AllTables, Tables, read_source_table as _read_source, scan_tenants as _scan
 from memberlink.streaming import claims as claim_stream
 from memberlink.streaming import queue as queue_stream
 
@@ -32,6 +31,12 @@ def run(spark: SparkSession, root: str, policy: Policy = AS_WRITTEN,
     return Adjudication(Tables(spark, root, policy.source_pattern), as_of, policy)
 
 
+def run_with_onboarded(spark: SparkSession, root: str, policy: Policy = AS_WRITTEN,
+                       as_of: dt.datetime | None = None) -> Adjudication:
+    """A run that also covers the databases onboarded last; without ``as_of`` it takes the current time."""
+    return Adjudication(AllTables(spark, root, policy.source_pattern), as_of or dt.datetime.now(), policy)
+
+
 # Sources and extracts -------------------------------------------------------
 def read_source_table(spark: SparkSession, root: str) -> DataFrame:
     """The coverage table of one source database, exactly as stored."""
@@ -94,7 +99,7 @@ def rx_prescribers(spark: SparkSession, root: str) -> DataFrame:
 def pair_side_variants(spark: SparkSession, root: str) -> DataFrame:
     """Every queued pair expanded by every coded variant of each of its members."""
     r = run(spark, root)
-    sides = [rules.attach_side(r.pairs, r.variants, side).withColumn("side", F.lit(side))
+    sides = [rules.attach_side(r.pairs, r.queued_variants, side).withColumn("side", F.lit(side))
              for side in (1, 2)]
     cols = ["link_id", "match_id", "side", "tenant_id", "member_sk", "last_name", "first_name",
             "dob", "gender", "subscriber_sk", "ssn", "master_id", "email", "phone", "zip", "hicn",
@@ -105,7 +110,7 @@ def pair_side_variants(spark: SparkSession, root: str) -> DataFrame:
 # Exact rules ------------------------------------------------------------------
 def _rule(spark: SparkSession, root: str, reason: str) -> DataFrame:
     r = run(spark, root)
-    return rules.match_rule(r.pairs, r.variants, reason, r.policy)
+    return rules.match_rule(r.pairs, r.queued_variants, reason, r.policy)
 
 
 def match_ssn(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +170,7 @@ def second_pass_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remaining_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return run(spark, root).remaining.select(*PAIR_COLUMNS)
+    return run(spark, root).open_pairs
 
 
 # Cascade ------------------------------------------------------------------------
@@ -218,8 +223,7 @@ def match_prescriber(spark: SparkSession, root: str) -> DataFrame:
 
 def match_prescriber_guarded(spark: SparkSession, root: str) -> DataFrame:
     """Shared-prescriber evidence for unresolved pairs, ignoring prescribers without an NPI."""
-    r = run(spark, root)
-    return cascade.match_prescriber(r.unresolved, r.rx, r.policy.with_options(blank_prescriber_matches=False))
+    return run(spark, root, AS_WRITTEN.with_options(blank_prescriber_matches=False)).rx_evidence
 
 
 def prescriber_report(spark: SparkSession, root: str) -> DataFrame:
@@ -239,25 +243,51 @@ def evidence_all(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Whole runs ---------------------------------------------------------------------
-def run_and_write(r: Adjudication, out_dir: str) -> DataFrame:
+def run_and_write(r: Adjudication, out_dir: str, with_audits: bool = False) -> DataFrame:
     """Write every output of a run under ``out_dir`` and return its outcomes as written.
 
     The MERGE, IGNORE and DELETE lists are CSV folders; outcomes, the
     prescriber report, no-activity and unresolved pairs and rejected queue rows are
-    Parquet tables.
+    Parquet tables. ``with_audits`` adds both missed-duplicate audits, and the table
+    ``members`` with the members that each output names.
     Each output replaces the one of an earlier run at the same place, and the
     computation is deterministic, so a restart after a stop gives the same files.
     The run's intermediate tables are deleted at the end, also if it fails.
     """
+    def write(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+        return r.t.spark.read.parquet(os.path.join(out_dir, name))
+
     try:
         r.outcomes  # writes every rule's evidence and the flags, which the lists then share
         sinks.write_decisions(r.decision_lists(), out_dir)
-        for name, df in (("rx_report", r.rx_report), ("no_activity", r.no_activity), ("unresolved", r.unresolved),
-                         ("queue_rejects", r.queue_rejects), ("outcomes", r.outcomes)):
-            df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+        report = write("rx_report", r.rx_report)
+        for name, df in (("no_activity", r.no_activity), ("unresolved", r.unresolved), ("queue_rejects", r.queue_rejects)):
+            write(name, df)
+        outcomes = write("outcomes", r.outcomes)
+        if with_audits:
+            hits = {"audit_phone": write("audit_phone", r.audit_phone()), "audit_ssn": write("audit_ssn", r.audit_ssn())}
+            write("members", reports.members_by_output(outcomes, r.pairs, report, hits))
     finally:
         r.release()
-    return r.t.spark.read.parquet(os.path.join(out_dir, "outcomes"))
+    return outcomes
+
+
+def run_all_databases(spark: SparkSession, root: str) -> DataFrame:
+    """Decide, report and audit everything over all databases, and return the members that each output names."""
+    out = fresh_path(spark, "all-databases")
+    run_and_write(run_with_onboarded(spark, root, as_of=AS_OF), out, with_audits=True)
+    return spark.read.parquet(os.path.join(out, "members"))
+
+
+def rerun_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs whose outcome changed from the July run to the October run, each knowing only what had arrived by then."""
+    outcomes = []
+    for as_of in (dt.datetime(2026, 7, 1, 12), AS_OF):
+        r = Adjudication(Tables(spark, root, GUARDED.source_pattern, known_at=as_of), as_of, GUARDED)
+        outcomes.append(cut_lineage(r.outcomes))
+        r.release()
+    return reports.outcome_changes(*outcomes)
 
 
 def adjudicate(spark: SparkSession, root: str) -> DataFrame:
@@ -314,6 +344,42 @@ def merge_ssn_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return run(spark, root).merge_ssn_conflicts()
 
 
+def weak_merge_links(spark: SparkSession, root: str) -> DataFrame:
+    """MERGE pairs that alone hold a merge group together, to be checked first."""
+    return run(spark, root).weak_merge_links()
+
+
+def score_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """A match probability for every queued pair, learned from the queue itself."""
+    return run(spark, root).score_pairs()
+
+
+def coverage_at_service(spark: SparkSession, root: str) -> DataFrame:
+    """Every claim checked for coverage on its service date, on any record of the same person."""
+    return run(spark, root).coverage_at_service()
+
+
+def person_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Unbroken coverage periods and gaps of every person."""
+    return run(spark, root).person_coverage()
+
+
+# The index as a whole -------------------------------------------------------------
+def rebuild_index(spark: SparkSession, root: str) -> DataFrame:
+    """The person of every member of all databases, by the exact rules alone."""
+    return run_with_onboarded(spark, root).rebuild_index()
+
+
+def doubtful_master_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Members of all databases that share a master id although no exact rule ties them."""
+    return run_with_onboarded(spark, root).doubtful_master_ids()
+
+
+def near_miss_identifiers(spark: SparkSession, root: str) -> DataFrame:
+    """Members of all databases whose SSN or phone differs in one digit, with equal name codes and birth date."""
+    return run_with_onboarded(spark, root).near_miss_identifiers()
+
+
 # Audits -------------------------------------------------------------------------
 def audit_phone(spark: SparkSession, root: str) -> DataFrame:
     return run(spark, root).audit_phone(guarded=False)

@@ -9,8 +9,8 @@ library choose a fresh local folder itself.
 from __future__ import annotations
 
 import atexit
-import contextlib
 import os
+import sys
 import tempfile
 import uuid
 
@@ -62,23 +62,27 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-_made_here: list[str] = []
+# Paths made by this process, and the file-system settings of the session that made them.
+_made_here: dict[str, object] = {}
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the work folder; it is deleted when this process ends."""
     if not _made_here:
         atexit.register(_remove_made_here)
-    _made_here.append(os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex}"))
-    return _made_here[-1]
+    path = os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex}")
+    _made_here[path] = spark.sparkContext._jsc.hadoopConfiguration()
+    return path
 
 
 def _remove_made_here() -> None:
     jvm = SparkContext._jvm
-    for path in _made_here if jvm else []:
-        with contextlib.suppress(Exception):  # the process ends anyway
+    for path, settings in _made_here.items() if jvm else ():
+        try:
             folder = jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(folder, True)
+            folder.getFileSystem(settings).delete(folder, True)
+        except Exception as error:  # the process ends anyway, but what stays behind should be known
+            print(f"could not delete {path}: {error}", file=sys.stderr)
 
 
 def cut_lineage(df: DataFrame, base: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ partitioned by ``source_id``.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Mapping
 
@@ -80,18 +81,53 @@ def scan_jdbc_tenants(spark: SparkSession, sources: Mapping[str, str], table: st
     return out
 
 
+#: Tables that onboarded databases bring as such; all others are lists of their members.
+ONBOARDED_TABLES = ("provider", "claim_line", "candidate_pair")
+#: Columns that tell when a row reached the extract, of the tables that have one.
+ARRIVED_AT = {"member_archive": "archived_at", "claim": "loaded_at", "candidate_pair": "queued_at"}
+
+
 class Tables:
-    """Lazily read tables of one folder, with tenant tables limited to matching sources."""
+    """Lazily read tables of one folder, with tenant tables limited to matching sources.
 
-    def __init__(self, spark: SparkSession, root: str, pattern: str = DEFAULT_SOURCE_PATTERN):
+    With ``known_at``, rows that arrived later are left out, as a run at that time would not have seen them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, pattern: str = DEFAULT_SOURCE_PATTERN, known_at: dt.datetime | None = None):
         self.spark = spark
         self.root = root
         self.pattern = pattern
+        self.known_at = known_at
+
+    def _stored(self, table: str) -> DataFrame:
+        return read_table(self.spark, self.root, table)
 
     def __getattr__(self, table: str) -> DataFrame:
         if table not in TABLE_SCHEMAS:
             raise AttributeError(table)
-        df = read_table(self.spark, self.root, table)
-        if "source_id" in TABLE_SCHEMAS[table].fieldNames():
+        df = self._stored(table)
+        if "source_id" in df.columns:
             df = select_sources(df, self.pattern)
-        return df
+        if self.known_at and table in ARRIVED_AT:
+            df = df.filter(F.col(ARRIVED_AT[table]) <= F.lit(str(self.known_at)).cast("timestamp"))
+        return df.select(*TABLE_SCHEMAS[table].fieldNames())
+
+
+class AllTables(Tables):
+    """The tables of a folder, each stacked with its part in the databases onboarded last.
+
+    Onboarded data come either as a table of their own, ``onboard_<table>``, or as lists in ``onboard_member``, which has a row
+    for each member and source. Elements of a list take the source and the member from their row. Only the list in question
+    is read.
+    """
+
+    def _stored(self, table: str) -> DataFrame:
+        fields = TABLE_SCHEMAS[table].fields
+        stored = super()._stored(table)
+        if table in ONBOARDED_TABLES:
+            onboarded = self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(self.root, f"onboard_{table}"))
+        else:
+            keys = ["source_id", "tenant_id", "member_sk"]
+            onboarded = self.spark.read.parquet(table_path(self.root, "onboard_member")).select(*keys, F.explode(table).alias("row"))
+            onboarded = onboarded.select(*(F.col(f.name if f.name in keys else f"row.{f.name}").cast(f.dataType).alias(f.name) for f in fields))
+        return stored.unionByName(onboarded)
