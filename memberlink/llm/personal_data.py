@@ -11,7 +11,7 @@ second is removed.
 Only terms met in several different surroundings of an entity count, so copies of one
 passage are one piece of evidence. Shares are of different texts, so that copies of texts
 change none, and words in general use tell too little to be
-touched. A null text is empty. Rows that share an id share the terms found for it.
+touched. A null text is empty. Terms belong to texts, so equal texts lose the same ones, with or without an id.
 All work is SQL on columns.
 """
 
@@ -28,9 +28,9 @@ from memberlink.session import cut_lineage
 #: Kinds of spans, in the order in which spans with one start are listed.
 KINDS = ("email", "ip", "card", "phone", "term", "removed")
 #: Different surroundings in which a term must stand by an entity to count.
-LEAST_CONTEXTS = 3
+LEAST_CONTEXTS = 2
 GENERALISE_FROM, REMOVE_FROM = 0.85, 0.95
-#: Characters of text on either side of a mention that are its surroundings.
+#: Characters of text on either side of a mention whose whole words are its surroundings.
 CONTEXT_CHARS = 60
 
 # A run can only match from its first character or from where the last match ended, and
@@ -83,6 +83,12 @@ def pattern_spans(text: Column) -> Column:
         found("phone", text.contains("+"), _PHONE, lambda value: F.length(_digits(value)).between(9, 15))))
 
 
+def _disclosure(n_beside: str, n_term: Column, n_entity: str, n_texts: int) -> Column:
+    """How much a term tells of an entity, from the numbers of texts with both, with the term, with the entity, and of all."""
+    at_all = F.least(F.col(n_entity) / F.lit(float(max(n_texts, 2))), F.lit(0.5))
+    return 1 - F.log(F.col(n_beside) / F.greatest(n_term, n_beside)) / F.log(at_all)
+
+
 def disclosing_terms(mentions: DataFrame, texts: DataFrame) -> DataFrame:
     """``entity, term, disclosure`` for terms that tell more than ``GENERALISE_FROM`` of an entity.
 
@@ -95,20 +101,35 @@ def disclosing_terms(mentions: DataFrame, texts: DataFrame) -> DataFrame:
                              F.concat_ws(" ", "before", "after").alias("words")).distinct()
     entities = (around.groupBy("entity").agg(n_contexts.alias("n_contexts"), n_different.alias("n_entity"))
                 .filter(F.col("n_contexts") >= LEAST_CONTEXTS).drop("n_contexts"))
-    beside = (around.select("entity", "context", "text_hash", F.explode(F.array_distinct(F.regexp_extract_all("words", F.lit(_TERM), F.lit(0)))).alias("term"))
-              .groupBy("entity", "term").agg(n_contexts.alias("n_contexts"), n_different.alias("n_beside"))
-              .filter(F.col("n_contexts") >= LEAST_CONTEXTS).drop("n_contexts"))
-    candidates = cut_lineage(beside.join(entities, "entity"))
+    stood = cut_lineage(around.select("entity", "context", "text_hash", F.explode(F.array_distinct(
+        F.regexp_extract_all("words", F.lit(_TERM), F.lit(0)))).alias("term")).filter("not contains(entity, lower(term))"))
+    beside = (stood.groupBy("entity", "term").agg(n_contexts.alias("n_contexts"), n_different.alias("n_beside"))
+              .filter(F.col("n_contexts") >= LEAST_CONTEXTS).drop("n_contexts").join(entities, "entity"))
+    # A term is in at least as many texts as it stands near any entity in. Most terms in general use tell too little
+    # by that count alone, and need not be looked for in every text.
+    near_any = stood.groupBy("term").agg(n_different.alias("n_near"))
+    candidates = cut_lineage(beside.join(near_any, "term").filter(
+        _disclosure("n_beside", F.col("n_near"), "n_entity", n_texts) >= GENERALISE_FROM).drop("n_near"))
     # Every text is counted for the terms in question; a text that repeats a term counts once.
     in_text = texts.select(F.xxhash64("text").alias("text_hash"), F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM), F.lit(0)))).alias("term"))
     spread = (in_text.join(candidates.select("term").distinct(), "term", "left_semi")
               .groupBy("term").agg(n_different.alias("n_term")))
-    given_term = F.col("n_beside") / F.greatest("n_term", "n_beside")
-    at_all = F.least(F.col("n_entity") / F.lit(float(max(n_texts, 2))), F.lit(0.5))
-    return (candidates.join(spread, "term").withColumn("disclosure", 1 - F.log(given_term) / F.log(at_all))
+    return (candidates.join(spread, "term").withColumn("disclosure", _disclosure("n_beside", F.col("n_term"), "n_entity", n_texts))
             .filter(F.col("disclosure") >= GENERALISE_FROM).select("entity", "term", "disclosure"))
 
 
+def _surroundings(text: Column, span: Column) -> tuple[Column, Column]:
+    """The whole words within ``CONTEXT_CHARS`` before and after a span."""
+    word, value = r"[\p{L}\p{N}]+", span["value"]
+    before = F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT_CHARS)))
+    before = F.when(span["start"] > CONTEXT_CHARS, F.regexp_replace(before, f"^{word}", "")).otherwise(before)
+    after = F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
+    after = F.when(span["end"] + CONTEXT_CHARS < F.length(text), F.regexp_replace(after, f"{word}$", "")).otherwise(after)
+    # A word that runs on into the span is no word of its own.
+    return (F.when(value.rlike(f"^{word}"), F.regexp_replace(before, f"{word}$", "")).otherwise(before),
+            F.when(value.rlike(f"{word}$"), F.regexp_replace(after, f"^{word}", "")).otherwise(after))
+
+
 def _whole_terms(terms: Column) -> Column:
     """A pattern for any of the terms as whole words; one that never matches where there are none."""
     quoted = F.concat_ws("|", F.transform(terms, lambda term: F.concat(F.lit(r"\Q"), term, F.lit(r"\E"))))
@@ -131,17 +152,15 @@ def _cleaned(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) == 0, text).otherwise(joined)
 
 
-def sanitised_texts(documents: DataFrame, carried: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def sanitised_texts(documents: DataFrame, carried: Column, text_column: str = "text") -> DataFrame:
     """``carried`` of each row as ``document``, all ``spans`` of its text, and the ``clean_text`` without them."""
-    texts = documents.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    span = F.col("span")
+    texts = documents.select(F.coalesce(text_column, F.lit("")).alias("text"))
+    before, after = _surroundings(F.col("text"), F.col("span"))
     mentions = cut_lineage(
         texts.withColumn("span", F.explode(pattern_spans(F.col("text"))))
-        .select("id", F.xxhash64("text").alias("text_hash"), F.lower(span["value"]).alias("entity"),
-                F.expr(f"substring(text, greatest(span.start - {CONTEXT_CHARS}, 0) + 1, least(span.start, {CONTEXT_CHARS}))").alias("before"),
-                F.expr(f"substring(text, span.end + 1, {CONTEXT_CHARS})").alias("after")))
-    telling = cut_lineage(disclosing_terms(mentions, texts.select("text")))
-    by_text = (mentions.select("id", "entity").distinct().join(telling, "entity").groupBy("id").agg(
+        .select(F.xxhash64("text").alias("text_hash"), F.lower("span.value").alias("entity"), before.alias("before"), after.alias("after")))
+    telling = cut_lineage(disclosing_terms(mentions, texts))
+    by_text = (mentions.select("text_hash", "entity").distinct().join(telling, "entity").groupBy("text_hash").agg(
         F.collect_set(F.when(F.col("disclosure") < REMOVE_FROM, F.col("term"))).alias("general"),
         F.collect_set(F.when(F.col("disclosure") >= REMOVE_FROM, F.col("term"))).alias("removed")))
     by_text = cut_lineage(by_text)
@@ -150,9 +169,9 @@ def sanitised_texts(documents: DataFrame, carried: Column, id_column: str = "doc
         none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
         return F.when(F.size(terms) > 0, _matches(F.col("text"), _whole_terms(F.col(terms)), kind)).otherwise(none)
 
-    rows = documents.select(carried.alias("document"), F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    rows = documents.select(carried.alias("document"), F.coalesce(text_column, F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     spans = F.concat(pattern_spans(F.col("text")), term_spans("general", "term"), term_spans("removed", "removed"))
-    return (rows.join(by_text, "id", "left").withColumn("spans", F.array_sort(spans))
+    return (rows.join(by_text, "text_hash", "left").withColumn("spans", F.array_sort(spans))
             .select("document", "spans", _cleaned(F.col("text"), F.col("spans")).alias("clean_text")))
 
 

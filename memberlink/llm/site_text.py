@@ -5,7 +5,7 @@ classes that lead to them. A node matters as far as its pages differ in it: its
 counts for little if the same text stands on many pages, and its presentation if it
 is always laid out the same. Branches below ``LEAST_IMPORTANCE`` are the site's own
 furniture and are left out of every page, along with those whose tag or class says so:
-menus, headers, footers, adverts, forms, notices and comments. Such a mark does not count
+menus, headers, footers, adverts, forms, notices and comments. Inside an article only names that say nothing else count. Such a mark does not count
 on a branch that encloses the article or most of the page's text, like a form or a
 ``has-sidebar`` around the whole page.
 
@@ -46,6 +46,12 @@ _FURNITURE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner",
                     "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "menu", "modal", "nav",
                     "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "search", "share",
                     "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Words among these that also have a plain meaning, and words that may stand beside any of them in a name like "share-buttons".
+_AMBIGUOUS = {"ad", "ads", "banner", "modal", "notice", "promo", "related", "search", "share", "sharing", "social", "widget"}
+_PARTS = {"area", "articles", "bar", "block", "bottom", "box", "button", "buttons", "container", "form", "icons", "inner", "items", "left",
+          "links", "list", "posts", "right", "section", "signup", "site", "slot", "top", "unit", "wrap", "wrapper"}
+# Elements that may stand in a head; any other, and any text, begins the body.
+_OF_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 # What never encloses an article, whatever else is in it.
 _NEVER_AROUND = _FURNITURE - {"form"} | {"header"}
 _REPLY_WORDS = {"comment", "comments", "disqus", "replies"}
@@ -53,6 +59,20 @@ _ARTICLE = {"article", "main"}
 _WORDS = re.compile(r"[a-z]+")
 
 
+def _names_furniture(names: str, in_article: bool) -> bool:
+    """Whether a class, id or role marks furniture.
+
+    Inside the article, and for words with a plain meaning anywhere, the whole name must say so: ``related-posts`` does,
+    ``related-work`` does not.
+    """
+    for name in names.split():
+        words = set(_WORDS.findall(name))
+        marks = words & _FURNITURE_WORDS
+        if marks and (words <= _FURNITURE_WORDS | _PARTS or not in_article and not marks <= _AMBIGUOUS):
+            return True
+    return False
+
+
 class _PageBlocks(HTMLParser):
     """Splits a page into text blocks: ``(node path, furniture marks, is in the article, text)``.
 
@@ -64,7 +84,7 @@ class _PageBlocks(HTMLParser):
         self.blocks: list[tuple[str, tuple[tuple[int, bool], ...], bool, str]] = []
         self._open = [("", "", (), False)]  # tag, path, furniture marks, article
         self._n_marks = 0
-        self._hidden, self._line = "", []
+        self._hidden, self._of_head, self._line = "", "", []
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._line).split())
@@ -73,7 +93,10 @@ class _PageBlocks(HTMLParser):
         self._line = []
 
     def handle_starttag(self, tag, attrs):
-        if self._hidden and not (self._hidden == "head" and tag == "body"):
+        if self._hidden == "head" and not self._of_head and tag in _OF_HEAD:
+            self._of_head = "" if tag in _EMPTY else tag
+            return
+        if self._hidden != "head" and self._hidden or self._of_head:
             return
         self._hidden = ""
         if tag in _HIDDEN:
@@ -82,7 +105,7 @@ class _PageBlocks(HTMLParser):
             self._line.append(" ")
         elif tag not in _EMPTY:
             named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-            furnished = tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(_WORDS.findall(named)) if named else tag in _FURNITURE
+            furnished = tag in _FURNITURE or bool(named) and _names_furniture(named, self._open[-1][3])
             if tag in _INLINE and not furnished:
                 return
             self._end_block()
@@ -106,7 +129,10 @@ class _PageBlocks(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if self._hidden:
+        if self._of_head:
+            self._of_head = "" if tag in (self._of_head, "head") else self._of_head
+            self._hidden = "" if tag == "head" else self._hidden
+        elif self._hidden:
             self._hidden = "" if tag == self._hidden else self._hidden
         elif any(tag == open_tag for open_tag, *_ in self._open):
             self._end_block()
@@ -116,6 +142,8 @@ class _PageBlocks(HTMLParser):
             self._end_block()
 
     def handle_data(self, data):
+        if self._hidden == "head" and not self._of_head and data.strip():
+            self._hidden = ""
         if not self._hidden:
             self._line.append(data)
 

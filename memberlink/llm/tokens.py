@@ -35,13 +35,13 @@ class TextEncoder(dict):
     """Encodes texts with one tokenizer file into little-endian id bytes of ``dtype``.
 
     As a dictionary it holds the id bytes of each word met so far. Strings that
-    name special tokens are ordinary text. A null text has no ids.
+    name special tokens become these, as in the tokenizer's own plain call. A null text has no ids.
     """
 
     def __init__(self, path: str, dtype: str):
         super().__init__()
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
+        self._special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         normalizer = tokenizer.normalizer
         self._tokenizer, self.dtype = tokenizer, np.dtype(dtype)
         self.largest_id = max(tokenizer.get_vocab().values())
@@ -80,7 +80,7 @@ class TextEncoder(dict):
         """The ids of a whole text, joined."""
         if not text:
             return b""
-        if _UNSAFE_TO_CUT.search(text):
+        if _UNSAFE_TO_CUT.search(text) or any(special in text for special in self._special):
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(ids, dtype=self.dtype).tobytes()
         if not self._space:

@@ -38,9 +38,7 @@ def _tokenizer(name: str) -> str:
 
 
 def _ids(tokenizer: str, text: str | None, end: int) -> list[int]:
-    encoder = Tokenizer.from_file(tokenizer)
-    encoder.encode_special_tokens = True
-    return [*encoder.encode(text or "", add_special_tokens=False).ids, end]
+    return [*Tokenizer.from_file(tokenizer).encode(text or "", add_special_tokens=False).ids, end]
 
 
 def _checksum(ids: list[int]) -> int:
@@ -149,6 +147,33 @@ def test_personal_data_is_found_and_removed(spark):
     assert all("Zanzibar" not in got[k].clean_text and "jo@" not in got[k].clean_text for k in range(7, 11))
 
 
+def test_disclosing_terms_equal_a_plain_count(spark):
+    # Made up for the test; rows without an id lose their terms as well.
+    chosen = random.Random(8)
+    common = [_prose(900, 1), "meadow", "river", "Ozymandias"]
+    texts = [f"{_prose(k, 5)} {chosen.choice(common)} {chosen.choice(['jo@x.example', 'al@y.example'])} {chosen.choice(common)} {_prose(k + 50, 5)}"
+             for k in range(12)] + [f"{_prose(k, 30)} river {_prose(k, 3)} meadow" for k in range(100, 160)] + [None, ""]
+    rows = spark.createDataFrame([(None if k % 2 else k, text) for k, text in enumerate(texts * 2)], "doc_id long, text string")
+    beside, by_entity, n_texts = {}, {}, len({text or "" for text in texts})
+    words = {text: set(re.findall("[^\\W_]{3,}", text)) for text in texts if text}
+    for text in {text for text in texts if text and "@" in text}:
+        entity = re.search("[a-z]+@[a-z.]+", text)
+        near = text[max(entity.start() - 60, 0):entity.start()], text[entity.end():entity.end() + 60]
+        near = re.sub(r"^\w+", "", near[0]) if entity.start() > 60 else near[0], re.sub(r"\w+$", "", near[1]) if entity.end() + 60 < len(text) else near[1]
+        by_entity[entity[0]] = by_entity.get(entity[0], 0) + 1
+        for term in set(re.findall("[^\\W_]{3,}", " ".join(near))):
+            beside[entity[0], term] = beside.get((entity[0], term), 0) + 1
+    telling = {key for key, n in beside.items() if n >= personal_data.LEAST_CONTEXTS and 1 - np.log(
+        n / sum(key[1] in found for found in words.values())) / np.log(min(by_entity[key[0]] / n_texts, 0.5)) >= personal_data.GENERALISE_FROM}
+    assert telling
+    got = personal_data.sanitised_texts(rows, F.struct("*")).collect()
+    assert len(got) == 2 * len(texts)
+    for row in got:
+        text = row.document.text or ""
+        want = {term for entity, term in telling if entity in text and term in words[text]}
+        assert {span.value for span in row.spans if span.kind >= 4} == want
+
+
 def test_copies_of_texts_do_not_hide_disclosing_terms(spark):
     # Made up for the test.
     texts = [f"{_prose(k, 6)} Zanzibar jo@x.example {_prose(k + 50, 6)}" for k in range(4)] + [_prose(k, 20) for k in range(100, 140)]
@@ -189,6 +214,31 @@ def test_furniture_marks_around_an_article_do_not_count(around, article):
     assert texts == [_prose(1, 30)]
 
 
+def _page_text(page: str) -> str:
+    return "\n".join(text for _, furniture, article, text in site_text.page_blocks(page) if article and not furniture)
+
+
+@pytest.mark.parametrize("name", ["elementor-widget", "related-work", "social-history", "notice-board", "has-sidebar", "banner-years"])
+def test_names_of_article_parts_are_not_taken_for_furniture(name):
+    body = f"<h1>Title</h1><section class='{name}'><p>First part.</p></section><p id='{name}'>Second part.</p>"
+    furniture = "<div class='related-posts'>More</div><div class='share'>Tell others</div><ul class='comment-list'><li>First!</li></ul><div class='ad-slot'>Buy</div>"
+    for tag in ("article", "main"):
+        assert _page_text(f"<body><nav>Menu</nav><{tag}>{body}{furniture}</{tag}></body>") == "Title\nFirst part.\nSecond part."
+
+
+@pytest.mark.parametrize("head", ["<head><title>A <b> b</title><meta charset=x>", "<html><head><script>if (a<p) {}</script><link rel=x>",
+                                  "<head></head>", "<head><style>p {}</style><noscript><p>Turn it on</p></noscript>", "<title>t</title>"])
+def test_head_without_an_end_hides_no_text(head):
+    assert _page_text(f"{head}<p>One</p><p>Two") == "One\nTwo"
+    assert _page_text(f"{head}Bare text") == "Bare text"
+
+
+def test_very_long_page_is_kept_whole(spark):
+    page = f"<article>{'<p>some words</p>' * 50_000}</article>"
+    assert site_text.main_texts(spark.createDataFrame([(1, "http://h.example", page)] * 2, "page_id long, url string, html string")).select(
+        F.length("text")).collect() == [(50_000 * 11 - 1,)] * 2
+
+
 def test_long_comments_are_not_the_article():
     page = f"<div><p>Short news.</p></div><div class='comments'><article>{_prose(1, 90)}</article></div><nav>{_prose(2, 90)}</nav>"
     assert [text for _, furniture, _, text in site_text.page_blocks(page) if not furniture] == ["Short news."]
