@@ -6,8 +6,8 @@ vectors can be. Where so many are close that a split would hardly part them, as
 cluster, all pairs of the node are compared instead, so its cost grows with the square of
 its size. Otherwise vectors are compared within the leaves, and those similar enough are
 linked. What one tree parts, others keep together.
-Large nodes are split by Spark, a level at a time; once a node fits into a task, the
-task finishes its branch.
+The first splits are fitted on a bounded sample, and every vector goes through all of them in one pass. Nodes that are still
+too large for a task are split by Spark, a level at a time; once a node fits into a task, the task finishes its branch.
 
 Links join vectors into components. All links of a vector lie inside its component,
 so they are counted there exactly, in blocks, and need not be listed pair by pair.
@@ -19,16 +19,22 @@ with a null id are linked but name no component; rows that share an id are separ
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from memberlink.llm.tables import in_pairs_of_parts, ship_package, smallest_reachable
+from memberlink.llm.tables import in_pairs_of_parts, map_in_arrow, ship_package, smallest_reachable
 from memberlink.session import cut_lineage
 
 #: Vectors that one task takes on, and those compared with each other in a leaf.
 TASK_SIZE, LEAF_SIZE = 16_384, 1_024
+#: Numbers in the sample of vectors on which the first splits are fitted, and vectors of it that a split needs at least.
+SAMPLE_NUMBERS, LEAST_SAMPLED = 2_000_000, 100
 #: Share of a node's vectors on either side of the middle that may go to both sides; with more, all pairs are compared.
 MOST_SPILL = 0.125
 #: Vectors in a block of a component when links are counted.
@@ -100,18 +106,85 @@ def tree_links(rows: np.ndarray, threshold: float, random: np.random.Generator)
     return links
 
 
+def fit_splits(sample: np.ndarray, n_vectors: int, threshold: float, random: np.random.Generator) -> list[tuple | None]:
+    """The first splits of a tree as ``direction, middle, number of the lower node``, the upper one being next; leaves are None.
+
+    Nodes are split until about half of ``TASK_SIZE`` vectors are expected in them, or too few of the sample are.
+    """
+    splits, nodes, spill, k = [None], [np.arange(len(sample))], _spill_height(threshold), 0
+    while k < len(nodes):
+        members = nodes[k]
+        if len(members) * n_vectors > TASK_SIZE // 2 * len(sample) and len(members) >= LEAST_SAMPLED:
+            direction = random.standard_normal(sample.shape[1])
+            heights = sample[members] @ direction
+            middle = np.median(heights)
+            sides = [members[heights - middle <= spill], members[heights - middle >= -spill]]
+            if max(map(len, sides)) <= (0.5 + MOST_SPILL) * len(members):
+                splits[k] = direction, middle, len(nodes)
+                nodes += sides
+                splits += [None, None]
+        k += 1
+    return splits
+
+
+def _leaves(rows: np.ndarray, splits: list[tuple | None], spill: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers and the leaves that they go to."""
+    waiting, found = [(0, np.arange(len(rows)))], []
+    while waiting:
+        node, members = waiting.pop()
+        if splits[node] is None:
+            found.append((members, np.full(len(members), node)))
+        else:
+            direction, middle, lower = splits[node]
+            above = rows[members] @ direction - middle
+            waiting += [(lower, members[above <= spill]), (lower + 1, members[above >= -spill])]
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def _first_nodes(points: DataFrame, trees: int, threshold: float) -> DataFrame:
+    """Rows of ``point, vector, tree, node``: where each vector comes to by the first splits of every tree.
+
+    Splits are fitted for the length that most sampled vectors have; those of another length share one node each.
+    """
+    n_vectors, length = points.agg(F.count(F.lit(1)), F.mode(F.size("vector"))).first()
+    splits = [[None]] * trees
+    if n_vectors > TASK_SIZE:
+        share = SAMPLE_NUMBERS / length / n_vectors
+        sampled = points.filter((F.size("vector") == length) & (F.pmod(F.xxhash64("vector"), F.lit(1 << 30)) < int(share * (1 << 30))))
+        sample = _unit_rows(sampled.select("vector").toArrow().column(0))
+        splits = [fit_splits(sample, n_vectors, threshold, np.random.default_rng(tree)) for tree in range(trees)]
+    spill = _spill_height(threshold)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = pc.list_value_length(batch.column("vector")).to_numpy()
+            usual = np.flatnonzero(lengths == length)
+            others = np.flatnonzero(lengths != length)
+            units = _unit_rows(pa.chunked_array([batch.column("vector").take(pa.array(usual))])) if len(usual) else np.empty((0, length))
+            for tree in range(trees):
+                at, leaf = _leaves(units, splits[tree], spill)
+                rows = np.concatenate([usual[at], others])
+                node = np.concatenate([-1 - leaf, lengths[others]]).astype(np.int64)
+                moved = batch.take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays([*moved.columns, pa.array(np.full(len(rows), tree, np.int32)), pa.array(node)],
+                                                 names=["point", "vector", "tree", "node"])
+
+    rows = points.select("point", "vector")
+    return map_in_arrow(rows, route, T.StructType([*rows.schema, T.StructField("tree", T.IntegerType()), T.StructField("node", T.LongType())]))
+
+
 def _split_large_nodes(points: DataFrame, trees: int, threshold: float) -> DataFrame:
     """Rows of ``tree, node`` with some ``TASK_SIZE`` vectors each at most, split at medians along random signs.
 
     Nodes too dense to split are dealt so that any two of their vectors meet in a node marked ``whole``.
     """
-    nodes = points.select("point", "vector", F.explode(F.array(*map(F.lit, range(trees)))).alias("tree"),
-                          F.size("vector").cast("long").alias("node"), F.lit(False).alias("whole"))
+    nodes = _first_nodes(points, trees, threshold).withColumn("whole", F.lit(False))
     signed = F.transform("vector", lambda x, i: F.when(F.xxhash64("tree", "node", i) < 0, -x).otherwise(x))
     spill = _spill_height(threshold)
     while True:
         large = (nodes.filter("not whole").groupBy("tree", "node").count()
                  .filter(F.col("count") > TASK_SIZE).select("tree", "node", F.lit(False).alias("whole")))
+        large = cut_lineage(large)
         if large.isEmpty():
             return nodes
         heights = nodes.join(large, ["tree", "node", "whole"]).withColumn(
@@ -140,7 +213,8 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.95, trees: int = 8,
     The component is named by the smallest id that links lead to, the row's own included.
     """
     ship_package(vectors.sparkSession)
-    rows = vectors.select(F.col(id_column).alias("id"), F.transform(vector_column, lambda x: x.cast("double")).alias("vector"))
+    numbers = F.col(vector_column) if vectors.schema[vector_column].dataType == T.ArrayType(T.FloatType()) else F.col(vector_column).cast("array<double>")
+    rows = vectors.select(F.col(id_column).alias("id"), numbers.alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     is_usable = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
     points = cut_lineage(rows.filter(is_usable).groupBy("vector").agg(
