@@ -1,7 +1,7 @@
 """SimHash near-duplicates: texts whose 64-bit fingerprints differ in few bits.
 
-Fingerprints within the radius agree on at least one of ``radius + 1`` blocks of
-bits, so each is sent to one shard per block, named by the block's value. A
+Fingerprints within the radius agree on at least two of ``radius + 2`` blocks of
+bits, so each is sent to one shard per pair of blocks, named by their values. A
 shard's fingerprints form a BK-tree, whose children are keyed by their distance
 to the parent, and each is searched for along the edges within the radius only.
 A shard over ``SHARD_SIZE`` is dealt into parts, and each pair of parts is
@@ -14,6 +14,7 @@ rows that share an id are separate texts.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -106,9 +107,12 @@ def _joining_links(tree_codes: list[int], searched: list[int] | None, radius: in
 
 def fingerprint_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     """Links ``a, b`` that join all distinct ``fingerprint`` values within ``radius`` bits of each other."""
-    blocks, width = radius + 1, -(-64 // (radius + 1))
-    values = [F.struct(F.lit(k).alias("block"), F.shiftrightunsigned("fingerprint", k * width)
-                       .bitwiseAND((1 << width) - 1).alias("value")) for k in range(blocks)]
+    # Of two blocks more than there are differing bits, two are equal. Each pair of blocks names a shard, so that shards stay
+    # small however many texts there are.
+    edges = [64 * k // (radius + 2) for k in range(radius + 3)]
+    blocks = [F.shiftrightunsigned("fingerprint", start).bitwiseAND((1 << end - start) - 1) for start, end in itertools.pairwise(edges)]
+    values = [F.struct(F.lit(k).alias("block"), (F.shiftleft(one, 32) + two).alias("value"))
+              for k, (one, two) in enumerate(itertools.combinations(blocks, 2))]
     sharded = fingerprints.select("fingerprint", F.explode(F.array(*values)).alias("shard"))
     dealt = in_pairs_of_parts(sharded, "shard", "fingerprint", SHARD_SIZE)
     group = ["shard", "first", "second"]
