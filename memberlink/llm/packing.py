@@ -3,7 +3,7 @@
 A pattern is a few piece lengths that fill a sequence exactly. How often each
 pattern repeats is fitted to the histogram of piece lengths by non-negative least
 squares; the counts are rounded to what the histogram holds, and the pieces left
-over are packed best fit first, longest first. All of that works on at most one
+over are packed best fit first, longest first. Full pieces are sequences as they are. All of that works on at most one
 number per length, whatever the corpus holds. Pieces then take their places by
 their rank among those of equal length.
 
@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from memberlink.llm.tables import map_in_arrow
 from memberlink.llm.tokens import text_encoder
@@ -152,7 +153,9 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 2, capaci
     pieces = cut_lineage(cut_into_pieces(documents, tokenizer, end_id, capacity, keep_ids, id_column, text_column)
                          .withColumn("rank_group", F.pmod(F.xxhash64(id_column, "piece"), F.lit(RANK_GROUPS)).cast("int")))
     counts = np.zeros((capacity + 1, RANK_GROUPS), np.int64)  # all that reaches the driver
-    for length, group, count in pieces.groupBy("length", "rank_group").count().collect():
+    is_full = F.col("length") == capacity
+    partial = pieces.filter(~is_full)
+    for length, group, count in partial.groupBy("length", "rank_group").count().collect():
         counts[length, group] = count
     places = _Places(plan_sequences(counts.sum(axis=1)), capacity)
     first_ranks = np.cumsum(counts, axis=1) - counts
@@ -166,9 +169,11 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 2, capaci
                                              names=[*kept.schema.names, "sequence_id", "offset"])
 
     order = Window.partitionBy("length", "rank_group").orderBy(id_column, "piece", "ids_crc32")
-    ranked = pieces.withColumn("rank", F.row_number().over(order))
-    kept = pieces.drop("rank_group").schema.add("sequence_id", "long").add("offset", "long")
-    return map_in_arrow(ranked, place, kept)
+    ranked = partial.withColumn("rank", F.row_number().over(order))
+    schema = T.StructType([*pieces.drop("rank_group").schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
+    # A full piece is a sequence of its own, named by a negative number, and needs no rank.
+    full = pieces.withColumns({"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}).filter(is_full)
+    return map_in_arrow(ranked, place, schema).unionByName(full.drop("rank_group"))
 
 
 def packed_sequences(placed: DataFrame) -> DataFrame:
