@@ -1,9 +1,9 @@
 """Toxicity by a small recurrent network that reads every part of a text.
 
 A bidirectional gated recurrent network with attention pooling reads windows of words
-that overlap, and a text scores as its worst window. Each word comes in twice:
-as a word, and by its leading characters, so that unseen forms of an insult are told
-too. Both inputs are the log odds of toxic texts to hold them. For training texts the
+that overlap by half, and a text scores as its worst window. Each word comes in as a word
+and by its characters: by the most telling and the average of all groups of four letters in it, so that an
+insult is told inside a longer word and with a changed letter. All inputs are the log odds of toxic texts to hold them. For training texts the
 odds are taken from the other texts only, or the network would learn to trust words
 that it will never meet again.
 
@@ -30,9 +30,10 @@ from memberlink.llm.tables import map_in_arrow
 #: Texts of each label to train on at most.
 TRAINING_TEXTS = 1_500
 #: Words in a window, and from one window's start to the next.
-WINDOW, STEP = 32, 24
+WINDOW, STEP = 32, 16
 HIDDEN, ATTENTION = 8, 8
-PREFIXES = range(4, 9)
+#: Inputs of a word, and letters in a group.
+INPUTS, GROUP = 3, 4
 FOLDS = 4
 #: Words whose inputs a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
@@ -43,12 +44,14 @@ _EDGES = ".,;:!?\"'()[]{}<>*#$%&|-_"
 
 
 def _keys(word: str) -> tuple[str, list[str]]:
+    """A word without the punctuation around it, and its groups of letters, its beginning and end marked."""
     word = word.strip(_EDGES).lower()
-    return word, [word[:n] + "-" for n in PREFIXES if len(word) >= n]
+    marked = f"<{word}>"
+    return word, [marked[k:k + GROUP] + "-" for k in range(len(marked) - GROUP + 1)]
 
 
 class WordInputs(dict):
-    """The inputs of a word, as bytes of two floats, worked out when first asked for."""
+    """The inputs of a word, as bytes of ``INPUTS`` floats, worked out when first asked for."""
 
     def __init__(self, odds: dict[str, float]):
         super().__init__()
@@ -57,16 +60,16 @@ class WordInputs(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        whole, prefixes = _keys(word)
-        odds = self._odds.get
-        inputs = struct.pack("<ff", odds(whole, 0.0), max([odds(prefix, 0.0) for prefix in prefixes], default=0.0))
+        whole, groups = _keys(word)
+        by_group = [self._odds.get(group, 0.0) for group in groups] or [0.0]
+        inputs = struct.pack("<fff", self._odds.get(whole, 0.0), max(by_group), sum(by_group) / len(by_group))
         if len(word) <= 64:
             self[word] = inputs
         return inputs
 
     def of(self, text: str | None) -> np.ndarray:
         """A row of inputs for each word of a text."""
-        return np.frombuffer(b"".join(map(self.__getitem__, (text or "").split())), "f4").reshape(-1, 2)
+        return np.frombuffer(b"".join(map(self.__getitem__, (text or "").split())), "f4").reshape(-1, INPUTS)
 
 
 def _log_odds(toxic: Counter, other: Counter, n_toxic: int, n_other: int, without: tuple[Counter, Counter]) -> dict[str, float]:
@@ -101,7 +104,7 @@ class ToxicityNetwork:
         random = np.random.default_rng(seed)
         shapes = {"a": (2 * HIDDEN, ATTENTION), "v": (ATTENTION,), "w": (2 * HIDDEN,), "b": (1,)}
         for side in "fr":  # forward and reverse; update, reset and new-state parts side by side
-            shapes |= {side + "x": (2, 3 * HIDDEN), side + "h": (HIDDEN, 3 * HIDDEN), side + "b": (3 * HIDDEN,)}
+            shapes |= {side + "x": (INPUTS, 3 * HIDDEN), side + "h": (HIDDEN, 3 * HIDDEN), side + "b": (3 * HIDDEN,)}
         self.weights = {k: (random.standard_normal(s) * 0.4 * (k[-1] != "b")).astype("f4") for k, s in shapes.items()}
 
     def _read(self, side: str, x: np.ndarray, held: np.ndarray, trace: list | None) -> np.ndarray:
@@ -215,7 +218,7 @@ def train(sample: list[tuple[str, int]]) -> tuple[ToxicityNetwork, dict[str, flo
     by_fold = [(Counter(), Counter()) for _ in range(FOLDS)]
     sizes = np.zeros((FOLDS, 2), int)
     for k, (text, label) in enumerate(sample):
-        keys = {key for word in set(text.split()) for whole, prefixes in [_keys(word)] for key in (whole, *prefixes)}
+        keys = {key for word in set(text.split()) for whole, groups in [_keys(word)] for key in (whole, *groups)}
         by_fold[k % FOLDS][label].update(keys)
         sizes[k % FOLDS, label] += 1
     other, toxic = Counter(), Counter()

@@ -253,11 +253,12 @@ def _labelled(spark, marks: dict[int, str]):
 
 def test_toxicity_of_held_out_texts(spark):
     texts, labels = _labelled(spark, {0: "nice", 1: "scoundrel"})
-    odd = spark.createDataFrame([(5000, None), (5001, "")], "doc_id long, text string")
+    odd = spark.createDataFrame([(5000, None), (5001, ""), (5002, f"{_prose(7, 300)} xscoundre1s {_prose(8, 300)}")], "doc_id long, text string")
     rows = {row.doc_id: row for row in toxicity.toxicity_scores(texts.unionByName(odd), labels).collect()}
     held_out = [k for k in range(300) if rows[k].held_out]
     assert np.mean([(rows[k].score >= 0.7) == k % 2 for k in held_out]) > 0.9
     assert rows[5000].score == rows[5001].score == 0
+    assert rows[5002].score >= 0.7  # a changed letter inside a longer word does not hide it
 
 
 def test_expected_grade_rises_with_the_grade(spark):
@@ -283,7 +284,7 @@ def test_empty_tables_give_empty_results(spark, documents):
 def test_gradients_equal_differences():
     network, noise = toxicity.ToxicityNetwork(), np.random.default_rng(3)
     network.weights = {k: v.astype(float) for k, v in network.weights.items()}
-    x, labels = noise.standard_normal((4, 6, 2)), np.array([0.0, 1.0, 1.0, 0.0])
+    x, labels = noise.standard_normal((4, 6, toxicity.INPUTS)), np.array([0.0, 1.0, 1.0, 0.0])
     held = np.arange(6) < np.array([6, 3, 5, 1])[:, None]
 
     def loss() -> float:
