@@ -2,7 +2,7 @@
 
 A bidirectional gated recurrent network with attention pooling reads windows of words
 that overlap by half, and a text scores as its worst window. Each word comes in as a word
-and by its characters: by the most telling and the average of all groups of four letters in it, so that an
+and by its characters: by the most telling and the third most telling group of four letters anywhere in it, so that an
 insult is told inside a longer word and with a changed letter. All inputs are the log odds of toxic texts to hold them. For training texts the
 odds are taken from the other texts only, or the network would learn to trust words
 that it will never meet again.
@@ -61,8 +61,8 @@ class WordInputs(dict):
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         whole, groups = _keys(word)
-        by_group = [self._odds.get(group, 0.0) for group in groups] or [0.0]
-        inputs = struct.pack("<fff", self._odds.get(whole, 0.0), max(by_group), sum(by_group) / len(by_group))
+        by_group = sorted([0.0, 0.0, *(self._odds.get(group, 0.0) for group in groups)])
+        inputs = struct.pack("<fff", self._odds.get(whole, 0.0), by_group[-1], by_group[-3:][0])
         if len(word) <= 64:
             self[word] = inputs
         return inputs
@@ -169,14 +169,19 @@ class ToxicityNetwork:
         return found
 
     def fit(self, x: np.ndarray, held: np.ndarray, labels: np.ndarray, epochs: int, rate: float = 0.01, seed: int = 2) -> None:
-        """Adam on shuffled batches, with weights pulled slightly to zero."""
+        """Adam on shuffled batches, with weights pulled slightly to zero.
+
+        A third of the windows come without the input of whole words, so that letters alone come to tell as well.
+        """
         random, step = np.random.default_rng(seed), 0
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
         for _ in range(epochs):
             for rows in np.array_split(random.permutation(len(x)), max(1, len(x) // 128)):
                 step += 1
-                for k, gradient in self.gradients(x[rows], held[rows], labels[rows]).items():
+                seen = x[rows]
+                seen[random.random(len(rows)) < 1 / 3, :, 0] = 0
+                for k, gradient in self.gradients(seen, held[rows], labels[rows]).items():
                     first[k] = 0.9 * first[k] + 0.1 * gradient
                     second[k] = 0.99 * second[k] + 0.01 * gradient * gradient
                     moved = first[k] / (1 - 0.9 ** step) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-8)
