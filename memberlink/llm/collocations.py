@@ -94,12 +94,12 @@ def phrase_counts(documents: DataFrame, least: int, lang_column: str, text_colum
         yield from counted()
 
     texts = documents.select(F.coalesce(lang_column, F.lit("und")).alias("lang"), F.col(text_column).cast("binary"))
-    # One shuffle serves pairs and triples, as a triple goes where its first two words go.
+    # A triple goes where its first two words go, so one shuffle serves both: there each row counts for its pair as well.
     counted = map_in_arrow(texts, count, "lang string, pair string, third string, n long").repartition("lang", "pair")
-    total = F.sum("n").alias("n")
-    short = counted.groupBy("lang", "pair").agg(total).filter((F.col("n") >= least) | (F.col("pair") == "")).select("lang", F.col("pair").alias("phrase"), "n")
-    triples = counted.groupBy("lang", "pair", "third").agg(total).filter((F.col("n") >= least) & (F.col("third") != ""))
-    return short.unionByName(triples.select("lang", F.concat_ws(" ", "pair", "third").alias("phrase"), "n"))
+    both = F.when(F.col("third") == "", F.array(F.lit(""))).otherwise(F.array(F.lit(""), "third"))
+    counts = counted.select("lang", "pair", F.explode(both).alias("third"), "n").groupBy("lang", "pair", "third").agg(F.sum("n").alias("n"))
+    phrase = F.when(F.col("third") == "", F.col("pair")).otherwise(F.concat_ws(" ", "pair", "third"))
+    return counts.filter((F.col("n") >= least) | (F.col("pair") == "")).select("lang", phrase.alias("phrase"), "n")
 
 
 def _with_neighbours(phrases: DataFrame, side: str) -> DataFrame:
