@@ -29,7 +29,7 @@ from memberlink.session import cut_lineage
 #: Phrases that start or end with one word and are taken on by one task.
 PART_SIZE = 200_000
 #: Bytes of text whose phrases a task counts before it hands the counts on.
-COUNTED_BYTES = 16_000_000
+COUNTED_BYTES = 12_000_000
 
 WORDS = ["w1", "w2", "w3"]
 # Lower-cases ASCII, and marks the end of a piece by a byte that no text has.
