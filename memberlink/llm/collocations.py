@@ -29,11 +29,13 @@ from memberlink.session import cut_lineage
 #: Phrases that start or end with one word and are taken on by one task.
 PART_SIZE = 200_000
 #: Bytes of text whose phrases a task counts before it hands the counts on.
-COUNTED_BYTES = 12_000_000
+COUNTED_BYTES = 16_000_000
 
 WORDS = ["w1", "w2", "w3"]
 # Lower-cases ASCII, and marks the end of a piece by a byte that no text has.
 _END = b"\xff"
+# Ends the words of a key; no word has it.
+_KEY_END = "\n"
 _BYTES = bytes.maketrans(bytes(range(0x41, 0x5B)) + b".,;:!?\n\x0b\x0c\r", bytes(range(0x61, 0x7B)) + 10 * _END)
 
 
@@ -45,28 +47,32 @@ class _WordNumbers(dict):
         return number
 
 
-def _counted(words: _WordNumbers, places: np.ndarray) -> Iterator[list[pa.Array]]:
-    """Columns of the first two words, the third and their count, in the order of the words' numbers.
+def _counted(words: _WordNumbers, places: np.ndarray, lang: str) -> Iterator[pa.RecordBatch]:
+    """Rows of a key, a third word and their count, in the order of the words' numbers; a key is one or two words and the language.
 
     There is a row for each single word, and for each word with the two after it or, at the end of a piece, the one
     after it. A row without words counts all words.
     """
     text, n_words = pa.array([b"", *list(words)[1:]], pa.binary()).cast(pa.string()), len(words)
 
-    def named(numbers: np.ndarray) -> pa.Array:
-        return text.take(pa.array(numbers))
+    def rows(keys: pa.Array, key: np.ndarray, third: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for part in (slice(at, at + 50_000) for at in range(0, len(n), 50_000)):
+            yield pa.RecordBatch.from_arrays([keys.take(pa.array(key[part])), text.take(pa.array(third[part])), pa.array(n[part])],
+                                             names=["key", "third", "n"])
+
+    def keys(*parts: pa.Array) -> pa.Array:
+        return pc.binary_join_element_wise(pc.binary_join_element_wise(*parts, " "), lang, _KEY_END)
 
     single, n_single = np.unique(places[places > 0], return_counts=True)
-    yield [pa.array([""]), pa.array([""]), pa.array([n_single.sum()], pa.int64())]
-    yield [named(single), named(np.zeros_like(single)), pa.array(n_single)]
+    nothing = np.zeros_like(single)
+    yield from rows(keys(text[:1]), nothing[:1], nothing[:1], n_single.sum(keepdims=True)[:len(single)])
+    yield from rows(keys(text), single, nothing, n_single)
     has_next = (places[:-2] > 0) & (places[1:-1] > 0)
     # Pairs are numbered first, so that codes of triples stay within 64 bits.
     pairs, pair = np.unique((places[:-2] * n_words + places[1:-1])[has_next], return_inverse=True)
     triples, n_triples = np.unique(pair * n_words + places[2:][has_next], return_counts=True)
-    pair, third = np.divmod(triples, n_words)
     first, second = np.divmod(pairs, n_words)
-    names = pc.binary_join_element_wise(named(first), named(second), " ")
-    yield [names.take(pa.array(pair)), named(third), pa.array(n_triples)]
+    yield from rows(keys(text.take(pa.array(first)), text.take(pa.array(second))), *np.divmod(triples, n_words), n_triples)
 
 
 def phrase_counts(documents: DataFrame, least: int, lang_column: str, text_column: str) -> DataFrame:
@@ -77,9 +83,7 @@ def phrase_counts(documents: DataFrame, least: int, lang_column: str, text_colum
         def counted() -> Iterator[pa.RecordBatch]:
             for lang, numbers in places.items():
                 numbers.append(0)
-                for columns in _counted(words, np.frombuffer(numbers, np.int64)):
-                    rows = pa.RecordBatch.from_arrays([pa.repeat(lang, len(columns[0])), *columns], names=["lang", "pair", "third", "n"])
-                    yield from (rows.slice(at, 50_000) for at in range(0, len(rows), 50_000))
+                yield from _counted(words, np.frombuffer(numbers, np.int64), lang)
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -95,11 +99,14 @@ def phrase_counts(documents: DataFrame, least: int, lang_column: str, text_colum
 
     texts = documents.select(F.coalesce(lang_column, F.lit("und")).alias("lang"), F.col(text_column).cast("binary"))
     # A triple goes where its first two words go, so one shuffle serves both: there each row counts for its pair as well.
-    counted = map_in_arrow(texts, count, "lang string, pair string, third string, n long").repartition("lang", "pair")
+    counted = map_in_arrow(texts, count, "key string, third string, n long").repartition("key")
     both = F.when(F.col("third") == "", F.array(F.lit(""))).otherwise(F.array(F.lit(""), "third"))
-    counts = counted.select("lang", "pair", F.explode(both).alias("third"), "n").groupBy("lang", "pair", "third").agg(F.sum("n").alias("n"))
-    phrase = F.when(F.col("third") == "", F.col("pair")).otherwise(F.concat_ws(" ", "pair", "third"))
-    return counts.filter((F.col("n") >= least) | (F.col("pair") == "")).select("lang", phrase.alias("phrase"), "n")
+    counts = counted.select("key", F.explode(both).alias("third"), "n").groupBy("key", "third").agg(F.sum("n").alias("n"))
+    first = F.substring_index("key", _KEY_END, 1)
+    lang = F.expr("substring(key, length(first) + 2)")
+    phrase = F.when(F.col("third") == "", F.col("first")).otherwise(F.concat_ws(" ", "first", "third"))
+    return (counts.withColumn("first", first).filter((F.col("n") >= least) | (F.col("first") == ""))
+            .select(lang.alias("lang"), phrase.alias("phrase"), "n"))
 
 
 def _with_neighbours(phrases: DataFrame, side: str) -> DataFrame:
