@@ -26,7 +26,10 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--as-of", type=dt.datetime.fromisoformat, default=None,
                         help="run time, e.g. '2026-10-01 12:00:00' (default: now)")
     parser.add_argument("--sources", default=None, help="SQL LIKE pattern of source databases to read")
-    parser.add_argument("--all-databases", action="store_true", help="also cover the databases onboarded last")
+    tenants = parser.add_mutually_exclusive_group()
+    tenants.add_argument("--databases", default=None,
+                         help="JSON file of JDBC addresses by source name, to read tenant tables from instead of --tables")
+    tenants.add_argument("--all-databases", action="store_true", help="also cover the databases onboarded last")
     parser.add_argument("--audits", action="store_true", help="also write both missed-duplicate audits")
     return parser.parse_args(argv)
 
@@ -37,8 +40,13 @@ def main(argv: list[str] | None = None) -> dict[str, int]:
     if args.sources:
         policy = policy.with_options(source_pattern=args.sources)
     spark = build_session()
-    plan = jobs.run_with_onboarded if args.all_databases else jobs.run
-    run = plan(spark, args.tables, policy, args.as_of or dt.datetime.now())
+    as_of = args.as_of or dt.datetime.now()
+    if args.databases:
+        with open(args.databases) as file:
+            run = jobs.run_over_databases(spark, args.tables, json.load(file), policy, as_of)
+    else:
+        plan = jobs.run_with_onboarded if args.all_databases else jobs.run
+        run = plan(spark, args.tables, policy, as_of)
     outcomes = jobs.run_and_write(run, args.out, with_audits=args.audits)
     counts = {row["outcome"]: row["count"] for row in outcomes.groupBy("outcome").count().collect()}
     print(json.dumps({"out": args.out, "policy": policy.name, "pairs_per_outcome": counts}))

@@ -20,7 +20,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memberlink.operators import (audits, bridges, cascade, coverage, extracts, groups, index_review, near_misses, persons, phonetic, reports, rules,
+from memberlink.operators import (audits, bridges, cascade, coverage, extracts, groups, identities, index_review, near_misses, persons, phonetic, reports, rules,
                                   scoring)
 from memberlink.policy import AS_WRITTEN, DEFAULT_AS_OF, Policy
 from memberlink.schemas import (EVIDENCE_COLUMNS, EXACT_REASONS, IGNORE_REASONS, MEMBER, MERGE_REASONS, PAIR,
@@ -425,6 +425,10 @@ class Adjudication:
         """Each claim and whose coverage was in force on its service date."""
         return coverage.coverage_at_service(self.t.claim, self.t.coverage, self.persons)
 
+    def identity_at_service(self) -> DataFrame:
+        """Each claim with its member's identity as known on its service date."""
+        return identities.identity_at_service(self.t.claim, self.t.member_archive)
+
     def person_coverage(self) -> DataFrame:
         """Unbroken coverage periods of each person, and the gaps between them."""
         return coverage.person_coverage(self.t.coverage, self.persons)

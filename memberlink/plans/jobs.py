@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from memberlink.plans.adjudicate import Adjudication
 from memberlink.policy import AS_WRITTEN, DEFAULT_AS_OF, GUARDED, Policy
 from memberlink.session import cut_lineage, fresh_path
 from memberlink.sources import sinks
-from memberlink.sources.tables import AllTables, Tables, read_source_table as _read_source, scan_tenants as _scan
+from memberlink.sources.tables import AllTables, Tables, TenantDatabases, read_source_table as _read_source, scan_tenants as _scan
 from memberlink.streaming import claims as claim_stream
 from memberlink.streaming import queue as queue_stream
 
@@ -37,6 +38,12 @@ def run_with_onboarded(spark: SparkSession, root: str, policy: Policy = AS_WRITT
     return Adjudication(AllTables(spark, root, policy.source_pattern), as_of or dt.datetime.now(), policy)
 
 
+def run_over_databases(spark: SparkSession, root: str, databases: Mapping[str, str], policy: Policy = AS_WRITTEN,
+                       as_of: dt.datetime | None = None) -> Adjudication:
+    """A run that reads tenant tables from ``databases``, JDBC addresses by source, and the person index from ``root``."""
+    return Adjudication(TenantDatabases(spark, root, databases, policy.source_pattern), as_of or dt.datetime.now(), policy)
+
+
 # Sources and extracts -------------------------------------------------------
 def read_source_table(spark: SparkSession, root: str) -> DataFrame:
     """The coverage table of one source database, exactly as stored."""
@@ -359,6 +366,11 @@ def coverage_at_service(spark: SparkSession, root: str) -> DataFrame:
     return run(spark, root).coverage_at_service()
 
 
+def identity_at_service(spark: SparkSession, root: str) -> DataFrame:
+    """Every claim with the name, birth date and SSN its member was known by on the service date."""
+    return run(spark, root).identity_at_service()
+
+
 def person_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Unbroken coverage periods and gaps of every person."""
     return run(spark, root).person_coverage()

@@ -68,17 +68,30 @@ def read_jdbc_source(spark: SparkSession, url: str, table: str, source_id: str,
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def key_bounds(spark: SparkSession, url: str, table: str, column: str,
+               properties: Mapping[str, str] | None = None) -> tuple[int, int] | None:
+    """The smallest and largest key of a database table, found by the database; None for a table without any."""
+    quoted = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(column)
+    query = f"select min({quoted}) as low, max({quoted}) as high from {table}"
+    low, high = spark.read.format("jdbc").options(**{**(properties or {}), "url": url, "query": query}).load().first()
+    return None if low is None else (int(low), int(high))
+
+
+def range_column(table: str) -> str:
+    """The key whose ranges split a table: its own, else that of the rows it belongs to."""
+    keys = [name for name in TABLE_SCHEMAS[table].fieldNames() if name.endswith("_sk")]
+    return f"{table}_sk" if f"{table}_sk" in keys else keys[0]
+
+
 def scan_jdbc_tenants(spark: SparkSession, sources: Mapping[str, str], table: str,
-                      properties: Mapping[str, str] | None = None) -> DataFrame:
-    """Stack one table read over JDBC from each named source database."""
-    frames = [read_jdbc_source(spark, url, table, source_id, properties)
-              for source_id, url in sorted(sources.items())]
-    if not frames:
-        return spark.createDataFrame([], TABLE_SCHEMAS[table])
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+                      properties: Mapping[str, str] | None = None, ranges: int = 8) -> DataFrame:
+    """Stack one table read over JDBC from each named source database, each in parallel ``ranges`` of its key."""
+    column, stacked = range_column(table), spark.createDataFrame([], TABLE_SCHEMAS[table])
+    for source_id, url in sorted(sources.items()):
+        bounds = key_bounds(spark, url, table, column, properties)
+        split = (column, *bounds, ranges) if bounds else ()
+        stacked = stacked.unionByName(read_jdbc_source(spark, url, table, source_id, properties, *split))
+    return stacked
 
 
 #: Tables that onboarded databases bring as such; all others are lists of their members.
@@ -131,3 +144,23 @@ class AllTables(Tables):
             onboarded = self.spark.read.parquet(table_path(self.root, "onboard_member")).select(*keys, F.explode(table).alias("row"))
             onboarded = onboarded.select(*(F.col(f.name if f.name in keys else f"row.{f.name}").cast(f.dataType).alias(f.name) for f in fields))
         return stored.unionByName(onboarded)
+
+
+class TenantDatabases(Tables):
+    """Tenant tables read over JDBC from the databases themselves; the person index and its queue come from the folder.
+
+    ``databases`` maps the names of sources to their JDBC addresses; those that do not match the pattern are not asked.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, databases: Mapping[str, str], pattern: str = DEFAULT_SOURCE_PATTERN,
+                 known_at: dt.datetime | None = None, properties: Mapping[str, str] | None = None, ranges: int = 8):
+        super().__init__(spark, root, pattern, known_at)
+        names = select_sources(spark.createDataFrame([(name,) for name in databases], "source_id string"), pattern)
+        self.databases = {name: databases[name] for name, in names.collect()}
+        self.properties = properties
+        self.ranges = ranges
+
+    def _stored(self, table: str) -> DataFrame:
+        if "source_id" not in TABLE_SCHEMAS[table].fieldNames():
+            return super()._stored(table)
+        return scan_jdbc_tenants(self.spark, self.databases, table, self.properties, self.ranges)

@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from memberlink.operators import bridges, coverage, reports
+from memberlink.operators import bridges, coverage, identities, reports
 from memberlink.session import cut_lineage
 
 MERGE = "link_id long, match_id long, p1_tenant_id string, p1_member_sk long, p2_tenant_id string, p2_member_sk long"
@@ -103,3 +103,22 @@ def test_summary_takes_the_greatest_text_and_null_over_all(spark):
     evidence = spark.createDataFrame(rows, "link_id long, match_id long, reason string, attr string")
     assert {tuple(row) for row in reports.summarise_evidence(evidence).collect()} == {(1, 1, "ssn", "9"), (1, 1, "zip", None), (1, 2, "zip", "")}
     assert reports.summarise_evidence(evidence.filter(F.lit(False))).count() == 0
+
+
+def test_claims_have_the_identity_of_their_service_date(spark):
+    # Made-up members: one changes name twice in a day, one has two versions at one time, one is unknown.
+    versions = [("1", 1, "2024-03-01 09:00", "Ash", "A"), ("1", 1, "2025-06-01 08:00", "Elm", "A"), ("1", 1, "2025-06-01 17:00", "Oak", "A"),
+                ("1", 1, "2025-06-01 17:00", "Oak", "A"), ("2", 1, "2020-01-01 00:00", None, "B"), ("2", 1, "2020-01-01 00:00", "Fir", None)]
+    archive = spark.createDataFrame(versions, "tenant_id string, member_sk long, archived_at string, last_name string, ssn string").select(
+        "*", F.lit("x").alias("identity"), F.lit(None).cast("string").alias("first_name"), F.lit(None).cast("date").alias("dob"),
+        F.lit("F").alias("gender")).withColumn("archived_at", F.to_timestamp("archived_at"))
+    days = [(1, "1", 1, "2024-02-29"), (2, "1", 1, "2024-03-01"), (3, "1", 1, "2025-05-31"), (4, "1", 1, "2025-06-01"), (4, "1", 1, "2025-06-01"),
+            (5, "1", 1, "2027-01-01"), (6, "2", 1, "2026-01-01"), (7, "9", 9, "2026-01-01")]
+    claim = spark.createDataFrame(days, "claim_sk long, tenant_id string, member_sk long, day string").select(
+        "*", F.to_date("day").alias("service_date"), F.lit(1).alias("until"))
+    got = identities.identity_at_service(claim, archive)
+    assert sorted((row.claim_sk, row.last_name, row.ssn, row.outdated) for row in got.collect()) == [
+        (1, None, None, None), (2, "Ash", "A", True), (3, "Ash", "A", True), (4, "Oak", "A", False), (5, "Oak", "A", False),
+        (6, "Fir", None, False), (7, None, None, None)]
+    assert identities.identity_at_service(claim.limit(0), archive).count() == 0
+    assert identities.identity_at_service(claim, archive.limit(0)).filter("known_since is null").count() == 7
