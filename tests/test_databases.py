@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from memberlink.__main__ import main
 from memberlink.plans import jobs
 from memberlink.schemas import TABLE_SCHEMAS
 from memberlink.sources import tables
@@ -45,3 +46,11 @@ def test_run_over_databases_equals_run_over_extract(spark, asked):
     assert got.exceptAll(want).count() == 0
     assert {source for source, *_ in asked} == {name for name in databases if name.endswith("_ODS")}
     assert ("CEDAR_ODS", "claim", ("claim_sk", 1, 900, 8)) in asked and ("BIRCH_ODS", "claim", ()) in asked
+
+
+def test_command_line_reads_the_named_databases(spark, asked, tmp_path):
+    listed = tmp_path / "databases.json"
+    listed.write_text('{"CEDAR_ODS": "jdbc:made-up:CEDAR_ODS", "CEDAR_ODS_BAK": "jdbc:made-up:CEDAR_ODS_BAK"}')
+    counts = main(["--tables", data_dir("sf0.001"), "--out", str(tmp_path / "out"), "--databases", str(listed), "--as-of", "2026-10-01 12:00:00"])
+    assert sum(counts.values()) > 0
+    assert {source for source, *_ in asked} == {"CEDAR_ODS"}
