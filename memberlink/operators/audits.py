@@ -25,7 +25,7 @@ def _member_less(tx: Column, mx: Column, ty: Column, my: Column) -> Column:
     return (tx < ty) | ((tx == ty) & (mx < my))
 
 
-def _with_parts(rows: DataFrame, keys: list[str]) -> DataFrame:
+def with_parts(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Add the number of ``parts`` that each row's block is dealt into, 1 for nearly all."""
     large = (rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("parts")).filter("parts > 1")
              .withColumnsRenamed({key: f"{key}_large" for key in keys}))
@@ -44,7 +44,7 @@ def _audit(variants: DataFrame, pairs: DataFrame, value: str, carried: list[str]
             rows = rows.filter(F.col(c).isNotNull())
         rows = rows.filter(~is_blank(F.col(value)))
     side = [*MEMBER, "master_id", *carried]
-    rows = _with_parts(rows, [*BLOCK_KEYS, value])
+    rows = with_parts(rows, [*BLOCK_KEYS, value])
     part = F.pmod(F.xxhash64(*side), F.col("parts")).alias("part")
     x = rows.select(*BLOCK_KEYS, value, part, *[F.col(c).alias(f"{c}_x") for c in side])
     y = rows.select(*[F.col(c).alias(f"{c}__y") for c in BLOCK_KEYS + [value]],

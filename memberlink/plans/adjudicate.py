@@ -20,7 +20,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memberlink.operators import (audits, bridges, cascade, coverage, extracts, groups, identities, index_review, near_misses, persons, phonetic, reports, rules,
+from memberlink.operators import (audits, bridges, cascade, coverage, encodings, extracts, groups, identities, index_review, near_misses, persons, phonetic, reports, rules,
                                   scoring)
 from memberlink.policy import AS_WRITTEN, DEFAULT_AS_OF, Policy
 from memberlink.schemas import (EVIDENCE_COLUMNS, EXACT_REASONS, IGNORE_REASONS, MEMBER, MERGE_REASONS, PAIR,
@@ -440,6 +440,10 @@ class Adjudication:
     def near_miss_identifiers(self) -> DataFrame:
         return near_misses.near_miss_identifiers(self.variants)
 
+    def encoded_matches(self, key: bytes) -> DataFrame:
+        """Members with similar names and equal birth dates, found from keyed encodings alone."""
+        return encodings.similar_identities(self.materialize(encodings.encode_identities(self.variants, key)))
+
     @cached_property
     def index_rule_rows(self) -> DataFrame:
         return self.materialize(index_review.index_rule_rows(self.variants))

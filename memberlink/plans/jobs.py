@@ -392,6 +392,15 @@ def near_miss_identifiers(spark: SparkSession, root: str) -> DataFrame:
     return run_with_onboarded(spark, root).near_miss_identifiers()
 
 
+def encoded_matches(spark: SparkSession, root: str, key: bytes = b"memberlink") -> DataFrame:
+    """Likely duplicates of all databases, found from encoded names and birth dates.
+
+    This job reads the plain tables itself, so its key need not be secret. Databases that encode their members apart, with
+    ``encodings.encode_identities``, must agree on a secret one.
+    """
+    return run_with_onboarded(spark, root).encoded_matches(key)
+
+
 # Audits -------------------------------------------------------------------------
 def audit_phone(spark: SparkSession, root: str) -> DataFrame:
     return run(spark, root).audit_phone(guarded=False)
