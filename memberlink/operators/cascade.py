@@ -68,6 +68,12 @@ def _npi_facts(facts: DataFrame, policy: Policy) -> DataFrame:
 _NAME_DOB = ("last_code", "first_code", "dob")
 
 
+def alike_pairs(pairs: DataFrame, demographics: DataFrame, policy: Policy) -> DataFrame:
+    """Pairs whose members share name codes and birth date in some variant, as both provider rules ask."""
+    rows = fact_rows(_keyed(demographics, _NAME_DOB, policy), "alike", F.lit(""), _NAME_DOB)
+    return match_sides(pairs, rows, rows).select(*PAIR)
+
+
 def match_claim_provider(pairs: DataFrame, claim_facts: DataFrame, policy: Policy) -> DataFrame:
     """Same name codes, birth date and NPI, with enough recent lines on both sides."""
     facts = _npi_facts(claim_facts.filter(F.col("claim_lines") >= policy.min_claim_lines), policy)
@@ -89,6 +95,25 @@ def match_pcp(pairs: DataFrame, claim_facts: DataFrame, pcp_facts: DataFrame,
     return match_sides(pairs, left, right)
 
 
+def claims_of_pairs(pairs: DataFrame, claims: DataFrame, pcp: DataFrame, demographics: DataFrame, policy: Policy) -> DataFrame:
+    """Each of the ``claims`` once for every pair and ``side`` that its member stands on.
+
+    ``alike`` tells whether a provider in common would confirm the pair, and ``is_pcp`` whether the claim's provider is
+    side 2's primary-care provider. Members without any known identity have no claims here.
+    """
+    sides = [pairs.select(*PAIR, F.lit(k).alias("side"), F.col(f"p{k}_tenant_id").alias("tenant_id"), F.col(f"p{k}_member_sk").alias("member_sk"))
+             for k in (1, 2)]
+    known = sides[0].unionByName(sides[1]).distinct().join(demographics, MEMBER, "left_semi")
+    alike = alike_pairs(pairs, demographics, policy).withColumn("alike", F.lit(True))
+    attributed = sides[1].join(pcp, MEMBER).select(*PAIR, "npi", F.lit(True).alias("is_pcp")).distinct()
+    usable = F.col("npi").isNotNull()
+    if policy.blank_guard_all_values:
+        usable = usable & ~is_blank(F.col("npi"))
+    return (known.join(claims, MEMBER).join(alike, PAIR, "left").join(attributed, [*PAIR, "npi"], "left")
+            .select("source_id", "claim_sk", *PAIR, "side", "npi", F.coalesce(F.col("alike") & usable, F.lit(False)).alias("alike"),
+                    F.coalesce("is_pcp", F.lit(False)).alias("is_pcp")))
+
+
 def is_retired(policy: Policy):
     """Condition on pair columns: a side (or both sides) in a retired tenant."""
     retired = list(policy.retired_tenants)

@@ -91,21 +91,32 @@ def _npi10(col: str = "npi") -> Column:
     return F.substring(F.col(col), 1, 10)
 
 
-def claim_provider_counts(claim: DataFrame, claim_line: DataFrame, provider: DataFrame,
-                          as_of: dt.datetime, lookback_years: int = 1) -> DataFrame:
-    """Claim lines with an encounter, per member and 10-character NPI, in the look-back.
+def recent_claims(claim: DataFrame, provider: DataFrame, as_of: dt.datetime, lookback_years: int = 1) -> DataFrame:
+    """Claims in the look-back with their member and 10-character NPI.
 
-    A line counts when its service date, taken at midnight, is strictly after
-    ``as_of`` minus the look-back; future dates count too. Claims missing a
-    line or a provider vanish; a header stored twice counts its lines twice.
+    A claim counts when its service date, taken at midnight, is strictly after
+    ``as_of`` minus the look-back; future dates count too. Claims missing a provider vanish.
     """
     cutoff = years_before(as_of, lookback_years).date()
     claims = (claim.filter(F.col("service_date") > F.lit(cutoff))
               .select("source_id", "claim_sk", "provider_sk", "tenant_id", "member_sk"))
-    lines = claim_line.filter(F.col("encounter_id").isNotNull()).select("source_id", "claim_sk")
-    providers = provider.select("source_id", "provider_sk", _npi10().alias("npi"))
-    return (claims.join(lines, ["source_id", "claim_sk"], "inner")
-            .join(providers, ["source_id", "provider_sk"], "inner")
+    return (claims.join(provider.select("source_id", "provider_sk", _npi10().alias("npi")), ["source_id", "provider_sk"], "inner")
+            .drop("provider_sk"))
+
+
+def encounter_lines(claim_line: DataFrame) -> DataFrame:
+    """The claims of lines with an encounter, one row per line."""
+    return claim_line.filter(F.col("encounter_id").isNotNull()).select("source_id", "claim_sk")
+
+
+def claim_provider_counts(claim: DataFrame, claim_line: DataFrame, provider: DataFrame,
+                          as_of: dt.datetime, lookback_years: int = 1) -> DataFrame:
+    """Lines with an encounter of recent claims, per member and 10-character NPI.
+
+    A header stored twice counts its lines twice.
+    """
+    return (encounter_lines(claim_line)
+            .join(recent_claims(claim, provider, as_of, lookback_years), ["source_id", "claim_sk"], "inner")
             .groupBy("tenant_id", "member_sk", "npi")
             .agg(F.count(F.lit(1)).alias("claim_lines")))
 

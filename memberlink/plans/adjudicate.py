@@ -324,6 +324,26 @@ class Adjudication:
                 .unionByName(tag(self.no_activity, "no_activity"))
                 .unionByName(tag(flags.filter(F.col("is_unresolved")), "unresolved")))
 
+    def outcomes_without_claims(self) -> DataFrame:
+        """``(link_id, match_id, outcome, is_open)``: how each pair ends if its members have claims but no provider in common.
+
+        Claims can only change the outcome of open pairs, which no exact rule confirmed.
+        """
+        open_pairs = self.materialize(self.open_pairs)
+        coverage = extracts.active_primary_coverage(self._queued(self.t.coverage), self.as_of)
+        ignored = (cascade.match_dup_medicare(open_pairs, self.queued_medicare_facts, self.policy)
+                   .unionByName(cascade.match_dup_coverage(open_pairs, coverage)).select(*PAIR, F.lit(True).alias("ignored")).distinct())
+        outcome = (F.when(cascade.is_retired(self.policy), "delete").when(F.col("ignored"), "ignore").otherwise("unresolved"))
+        left = open_pairs.join(ignored, PAIR, "left").select(*PAIR, outcome.alias("outcome"), F.lit(True).alias("is_open"))
+        exact = self.first_evidence.select(*PAIR).unionByName(self.second_evidence.select(*PAIR)).distinct()
+        return left.unionByName(exact.select(*PAIR, F.lit("merge").alias("outcome"), F.lit(False).alias("is_open")))
+
+    def claims_of_open_pairs(self) -> DataFrame:
+        """Recent claims of both members of each open pair, for :mod:`memberlink.streaming.outcomes`."""
+        claims = extracts.recent_claims(self._queued(self.t.claim), self.t.provider, self.as_of, self.policy.lookback_years)
+        pcp = extracts.pcp_attributions(self._queued(self.t.member_provider), self.t.provider, self.policy.placeholder_prefix)
+        return cascade.claims_of_pairs(self.open_pairs, claims, pcp, extracts.member_demographics(self.queued_variants), self.policy)
+
     @cached_property
     def evidence_all(self) -> DataFrame:
         """Every evidence row of every rule the cascade applied, labelled by stage."""

@@ -21,6 +21,7 @@ from memberlink.session import cut_lineage, fresh_path
 from memberlink.sources import sinks
 from memberlink.sources.tables import AllTables, Tables, TenantDatabases, read_source_table as _read_source, scan_tenants as _scan
 from memberlink.streaming import claims as claim_stream
+from memberlink.streaming import outcomes as outcome_stream
 from memberlink.streaming import queue as queue_stream
 
 AS_OF = DEFAULT_AS_OF
@@ -450,3 +451,15 @@ def stream_claim_provider_counts(spark: SparkSession, root: str) -> DataFrame:
     query.awaitTermination()
     return claim_stream.read_claim_counts(spark, os.path.join(base, "sink"))
 
+
+def stream_pair_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the claim-line table through the pairs' running provider counts and read every pair's current outcome."""
+    r = run(spark, root, GUARDED)
+    base = fresh_path(spark, "stream-outcomes")
+    lines = claim_stream.read_claim_line_stream(spark, os.path.join(root, "claim_line.parquet")).filter(
+        F.col("source_id").like(r.policy.source_pattern))
+    # Written once, or every batch would derive the pairs' claims again.
+    counts = outcome_stream.streaming_pair_counts(lines, cut_lineage(r.claims_of_open_pairs()))
+    query = outcome_stream.start_outcome_stream(counts, r.policy, os.path.join(base, "sink"), os.path.join(base, "checkpoint"))
+    query.awaitTermination()
+    return outcome_stream.current_outcomes(spark, r.outcomes_without_claims(), os.path.join(base, "sink"))

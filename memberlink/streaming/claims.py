@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from memberlink.operators.extracts import years_before
+from memberlink.operators.extracts import claim_provider_counts
 from memberlink.schemas import TABLE_SCHEMAS
 
 COUNT_SCHEMA = "tenant_id string, member_sk bigint, npi string, claim_lines bigint, batch_id bigint"
@@ -35,15 +35,7 @@ def read_claim_line_stream(spark: SparkSession, table: str, files_per_batch: int
 def streaming_claim_counts(lines: DataFrame, claim: DataFrame, provider: DataFrame,
                            as_of: dt.datetime, lookback_years: int = 1) -> DataFrame:
     """Running count of qualifying lines per (tenant_id, member_sk, npi)."""
-    cutoff = years_before(as_of, lookback_years).date()
-    claims = (claim.filter(F.col("service_date") > F.lit(cutoff))
-              .select("source_id", "claim_sk", "provider_sk", "tenant_id", "member_sk"))
-    providers = provider.select("source_id", "provider_sk", F.substring("npi", 1, 10).alias("npi"))
-    return (lines.filter(F.col("encounter_id").isNotNull()).select("source_id", "claim_sk")
-            .join(claims, ["source_id", "claim_sk"], "inner")
-            .join(providers, ["source_id", "provider_sk"], "inner")
-            .groupBy("tenant_id", "member_sk", "npi")
-            .agg(F.count(F.lit(1)).alias("claim_lines")))
+    return claim_provider_counts(claim, lines, provider, as_of, lookback_years)
 
 
 def start_claim_count_stream(counts: DataFrame, sink_path: str, checkpoint_path: str,

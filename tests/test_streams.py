@@ -9,10 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from memberlink.plans import jobs
-from memberlink.policy import AS_WRITTEN
+from memberlink.policy import AS_WRITTEN, GUARDED
+from memberlink.session import cut_lineage
 from memberlink.sources.tables import Tables
 from memberlink.streaming import claims as claim_stream
+from memberlink.streaming import outcomes as outcome_stream
 from memberlink.streaming import queue as queue_stream
+from tests import scenario
 from tests.conftest import data_dir, table_folders
 from tests.duck import spark_rows
 
@@ -107,3 +110,48 @@ def test_claim_counts_of_an_empty_stream_are_an_empty_table(spark, tmp_path):
     counts = claim_stream.streaming_claim_counts(lines, t.claim, t.provider, jobs.AS_OF)
     claim_stream.start_claim_count_stream(counts, str(tmp_path / "sink"), str(tmp_path / "checkpoint")).awaitTermination()
     assert claim_stream.read_claim_counts(spark, str(tmp_path / "sink")).isEmpty()
+
+
+def _outcomes(df) -> dict[tuple, str]:
+    rows = df.collect()
+    found = {(row.link_id, row.match_id): row.outcome for row in rows}
+    assert len(found) == len(rows)
+    return found
+
+
+def test_outcomes_follow_the_claim_lines_that_arrived(spark, tmp_path):
+    root = scenario.build().write(spark, str(tmp_path / "tables"))
+    lines = spark.read.parquet(os.path.join(root, "claim_line.parquet")).orderBy("line_no", "claim_sk").toArrow()
+    run = jobs.run(spark, root, GUARDED)
+    claims, without_claims = cut_lineage(run.claims_of_open_pairs()), cut_lineage(run.outcomes_without_claims())
+    sink, landing, seen = str(tmp_path / "sink"), tmp_path / "landing", set()
+    landing.mkdir()
+    for arrived in (0, lines.num_rows // 2, lines.num_rows):
+        # A restarted stream reads only the new file, and ends where a whole run over all lines so far would.
+        done = sum(pq.read_metadata(path).num_rows for path in landing.iterdir())
+        if arrived:
+            pq.write_table(lines.slice(done, arrived - done), landing / f"{arrived}.parquet")
+        stream = claim_stream.read_claim_line_stream(spark, str(landing))
+        counts = outcome_stream.streaming_pair_counts(stream, claims)
+        outcome_stream.start_outcome_stream(counts, GUARDED, sink, str(tmp_path / "checkpoint")).awaitTermination()
+        got = _outcomes(outcome_stream.current_outcomes(spark, without_claims, sink))
+        so_far = tmp_path / f"tables-{arrived}"
+        so_far.mkdir()
+        for entry in os.listdir(root):
+            if entry != "claim_line.parquet":
+                os.symlink(os.path.join(root, entry), so_far / entry)
+        pq.write_table(lines.slice(0, arrived), so_far / "claim_line.parquet")
+        assert got == _outcomes(jobs.run(spark, str(so_far), GUARDED).outcomes)
+        seen.add(tuple(sorted(got.items())))
+    assert len(seen) == 3
+    assert {pair[0]: {outcome} for pair, outcome in got.items()} == scenario.GUARDED_OUTCOMES
+
+
+@pytest.mark.parametrize("root", table_folders())
+def test_streamed_outcomes_equal_a_whole_run(spark, root):
+    assert _outcomes(jobs.stream_pair_outcomes(spark, root)) == _outcomes(jobs.run(spark, root, GUARDED).outcomes)
+
+
+def test_outcomes_are_not_streamed_where_pairs_can_have_two(spark):
+    with pytest.raises(ValueError, match="kept current"):
+        outcome_stream.start_outcome_stream(spark.range(1), AS_WRITTEN, "", "")
