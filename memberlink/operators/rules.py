@@ -1,14 +1,14 @@
-"""Match rules as data, applied to queued pairs with one join per pass.
+"""Match rules as data, applied to queued pairs with one grouping per pass.
 
 A rule fires for a pair when some variant of side 1 and some variant of side 2
 agree on all of the rule's keys and on its matched value. Instead of one wide
 join per rule, every variant is exploded into one narrow *rule row* per rule,
 ``(member, reason, k_last, k_first, k_dob, k_gender, k_tenant, attr)``, with the
-keys a rule does not use set to NULL. Both sides of every pair are expanded by
-these rows and joined once on the pair, the reason, the keys and the value, all
-compared NULL-safe; guards run before the join, so the guarded policy simply
-filters NULL keys out. The sides are never joined on the pair alone, which would
-multiply their variant counts.
+keys a rule does not use set to NULL. The rows of both members of a pair are
+brought together once and grouped by reason, keys and value, NULL counting as a
+value like any other; a group with rows of both sides is evidence. Guards run
+before, so the guarded policy simply filters NULL keys out. The sides are never
+joined on the pair alone, which would multiply their variant counts.
 """
 
 from __future__ import annotations
@@ -85,9 +85,8 @@ def _guard(rule: Rule, policy: Policy, blank_guard: bool) -> Column:
     return cond
 
 
-def rule_rows(variants: DataFrame, rules: tuple[Rule, ...], policy: Policy,
-              blank_guard: bool) -> DataFrame:
-    """Explode coded variants into distinct narrow rule rows that pass each rule's guard."""
+def _entries(rules: tuple[Rule, ...], policy: Policy, blank_guard: bool, takes_part: dict[str, Column] | None = None) -> Column:
+    """The rule rows of a variant as an array, null where a guard or ``takes_part``, by reason, keeps one out."""
     entries = []
     for rule in rules:
         slots = {slot: F.lit(None).cast(dtype) for slot, dtype in KEY_SLOTS.items()}
@@ -96,8 +95,15 @@ def rule_rows(variants: DataFrame, rules: tuple[Rule, ...], policy: Policy,
         entry = F.struct(F.lit(rule.reason).alias("reason"),
                          *[c.alias(s) for s, c in slots.items()],
                          _value(rule).alias("attr"))
-        entries.append(F.when(_guard(rule, policy, blank_guard), entry))
-    exploded = (variants.select(*MEMBER, F.explode(F.array(*entries)).alias("r"))
+        guard = _guard(rule, policy, blank_guard)
+        entries.append(F.when(guard & takes_part[rule.reason] if takes_part else guard, entry))
+    return F.array(*entries)
+
+
+def rule_rows(variants: DataFrame, rules: tuple[Rule, ...], policy: Policy,
+              blank_guard: bool) -> DataFrame:
+    """Explode coded variants into distinct narrow rule rows that pass each rule's guard."""
+    exploded = (variants.select(*MEMBER, F.explode(_entries(rules, policy, blank_guard)).alias("r"))
                 .filter(F.col("r").isNotNull()))
     return exploded.select(*MEMBER, "r.*").distinct()
 
@@ -123,38 +129,45 @@ def attach_side(pairs: DataFrame, facts: DataFrame, side: int) -> DataFrame:
     return keyed.join(facts, MEMBER, "inner")
 
 
+def _attach_members(pairs: DataFrame, facts: DataFrame, sides: tuple[int, ...] = (1, 2)) -> DataFrame:
+    """Expand each pair by every fact row of its members on ``sides``, with the ``side`` it comes from."""
+    members = F.array(*(F.struct(F.lit(side).alias("side"), *(F.col(f"p{side}_{key}").alias(key) for key in MEMBER)) for side in sides))
+    return pairs.select(*PAIR, F.explode(members).alias("m")).select(*PAIR, "m.*").join(facts, MEMBER)
+
+
+def _agreeing(rows: DataFrame) -> DataFrame:
+    """Evidence of the rule rows that a pair has on both sides; ``rows`` are partitioned by pair, so they stay where they are."""
+    same = [*PAIR, "reason", *KEY_SLOTS, "attr"]
+    found = rows.dropna(subset=PAIR).groupBy(*same).agg(F.min("side").alias("first"), F.max("side").alias("last"))
+    return found.filter("first < last").select(*EVIDENCE_COLUMNS).distinct()
+
+
 def match_sides(pairs: DataFrame, left_rows: DataFrame, right_rows: DataFrame) -> DataFrame:
     """Evidence ``(link_id, match_id, reason, attr)`` where the two sides' rule rows agree."""
-    carried = ["reason", *KEY_SLOTS, "attr"]
-    left = attach_side(pairs, left_rows, 1).select(*PAIR, *carried)
-    right = attach_side(pairs, right_rows, 2).select(
-        *[F.col(c).alias(f"r_{c}") for c in PAIR + carried])
-    cond = [left["link_id"] == right["r_link_id"], left["match_id"] == right["r_match_id"],
-            left["reason"] == right["r_reason"]]
-    cond += [left[c].eqNullSafe(right[f"r_{c}"]) for c in (*KEY_SLOTS, "attr")]
-    return left.join(right, cond, "inner").select(*EVIDENCE_COLUMNS).distinct()
+    if left_rows is right_rows:
+        attached = _attach_members(pairs, left_rows)
+    else:
+        attached = _attach_members(pairs, left_rows, (1,)).unionByName(_attach_members(pairs, right_rows, (2,)))
+    return _agreeing(attached.select(*PAIR, "side", "reason", *KEY_SLOTS, "attr").repartition(*PAIR))
 
 
 def apply_rules(pairs: DataFrame, variants: DataFrame, rules: tuple[Rule, ...], policy: Policy,
-                blank_guard: bool, right_variants: DataFrame | None = None,
-                right_original: DataFrame | None = None) -> DataFrame:
+                blank_guard: bool, right_original: DataFrame | None = None) -> DataFrame:
     """Evidence of ``rules`` for ``pairs``.
 
-    ``right_variants`` replaces the side-2 variants; ``right_original`` gives
-    the side-2 variants of the phone rule when it must read the unexpanded ones.
+    ``right_original`` gives the side-2 variants of the phone rule when it must
+    read others than ``variants``.
     """
-    left_rows = rule_rows(variants, rules, policy, blank_guard)
-    right_source = variants if right_variants is None else right_variants
-    if right_original is not None and PHONE in rules:
-        others = tuple(r for r in rules if r != PHONE)
-        right_rows = rule_rows(right_original, (PHONE,), policy, blank_guard)
-        if others:
-            right_rows = rule_rows(right_source, others, policy, blank_guard).unionByName(right_rows)
-    elif right_variants is None:
-        right_rows = left_rows
-    else:
-        right_rows = rule_rows(right_source, rules, policy, blank_guard)
-    return match_sides(pairs, left_rows, right_rows)
+    read = sorted({column for rule in rules for column in (*rule.keys, rule.value)} - set(MEMBER))
+    attached = _attach_members(pairs, variants.select(*MEMBER, *read)).withColumn("original", F.lit(False))
+    takes_part = None
+    if right_original is not None:
+        attached = attached.unionByName(
+            _attach_members(pairs, right_original.select(*MEMBER, *read), (2,)).withColumn("original", F.lit(True)))
+        takes_part = {rule.reason: F.col("original") | (F.col("side") == 1) if rule == PHONE else ~F.col("original") for rule in rules}
+    # Variants go to their pair before they are exploded, as they are fewer than their rule rows.
+    rows = attached.repartition(*PAIR).select(*PAIR, "side", F.explode(_entries(rules, policy, blank_guard, takes_part)).alias("r"))
+    return _agreeing(rows.filter(F.col("r").isNotNull()).select(*PAIR, "side", "r.*"))
 
 
 def match_rule(pairs: DataFrame, variants: DataFrame, reason: str, policy: Policy) -> DataFrame:
@@ -197,18 +210,20 @@ def first_pass_matches(pairs: DataFrame, variants: DataFrame, policy: Policy) ->
     return apply_rules(pairs, variants, EXACT_RULES, policy, policy.blank_guard_pass1)
 
 
-def propagate_attributes(variants: DataFrame, confirmed: DataFrame) -> DataFrame:
+def propagate_attributes(variants: DataFrame, confirmed: DataFrame, distinct: bool = True) -> DataFrame:
     """Variants plus, for each confirmed pair, side 2's variants re-keyed to side 1.
 
     One hop and one direction: side 2 gains nothing and chains are not followed.
-    Inherited rows keep every other column, subscriber key included.
+    Inherited rows keep every other column, subscriber key included. Rules give
+    the same evidence with repeated rows, which ``distinct`` takes out.
     """
     links = confirmed.select("p1_tenant_id", "p1_member_sk", "p2_tenant_id", "p2_member_sk").distinct()
     donors = variants.withColumnsRenamed({"tenant_id": "p2_tenant_id", "member_sk": "p2_member_sk"})
     inherited = (links.join(donors, ["p2_tenant_id", "p2_member_sk"], "inner")
                  .withColumnsRenamed({"p1_tenant_id": "tenant_id", "p1_member_sk": "member_sk"})
                  .select(*CODED_VARIANT_COLUMNS))
-    return variants.select(*CODED_VARIANT_COLUMNS).unionByName(inherited).distinct()
+    expanded = variants.select(*CODED_VARIANT_COLUMNS).unionByName(inherited)
+    return expanded.distinct() if distinct else expanded
 
 
 def second_pass_matches(pairs: DataFrame, expanded: DataFrame, variants: DataFrame,
@@ -217,4 +232,4 @@ def second_pass_matches(pairs: DataFrame, expanded: DataFrame, variants: DataFra
     open_pairs = pairs.join(first_evidence.select(*PAIR).distinct(), PAIR, "left_anti")
     original = variants if policy.pass2_phone_uses_original else None
     return apply_rules(open_pairs, expanded, EXACT_RULES, policy, policy.blank_guard_pass2,
-                       right_variants=expanded, right_original=original)
+                       right_original=original)

@@ -169,7 +169,7 @@ class Adjudication:
     @cached_property
     def second_evidence(self) -> DataFrame:
         return self.materialize(rules.second_pass_matches(
-            self.pairs, rules.propagate_attributes(self.queued_variants, self.first_report), self.queued_variants,
+            self.pairs, rules.propagate_attributes(self.queued_variants, self.first_report, distinct=False), self.queued_variants,
             self.first_evidence, self.policy))
 
     @cached_property

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from memberlink.operators import phonetic
+from memberlink.operators import phonetic, rules
 from memberlink.plans.adjudicate import Adjudication
 from memberlink.policy import AS_WRITTEN, GUARDED
 from memberlink.sources.tables import Tables
@@ -55,3 +55,11 @@ def test_encoder_runs_once_per_distinct_name(lazy_run):
     assert _plan(phonetic.phonetic_dictionary(lazy_run.plain_variants)).count("ArrowEvalPython") == 1
     # Codes are joined back from the written dictionary; no variant row meets the encoder.
     assert "ArrowEvalPython" not in _plan(lazy_run.variants)
+
+
+def test_both_sides_of_a_pair_are_brought_together_once(spark):
+    pairs = spark.createDataFrame([], "link_id long, match_id long, p1_tenant_id string, p1_member_sk long, p2_tenant_id string, p2_member_sk long")
+    variants = spark.createDataFrame([], "tenant_id string, member_sk long, last_code string, first_code string, dob date, gender string, "
+                                         "subscriber_sk long, ssn string, email string, phone string, zip string, hicn string")
+    plan = _plan(rules.first_pass_matches(pairs, variants, AS_WRITTEN))
+    assert plan.count("hashpartitioning(link_id") == 1 and plan.count("Join") == 1
