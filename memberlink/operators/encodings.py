@@ -1,7 +1,7 @@
 """Likely duplicates among databases that do not show each other names or birth dates.
 
 The databases agree on a secret key. For each identity version of a member, a database gives away a Bloom filter of the
-letter pairs in both names and two block keys, all made by HMAC-SHA256 under that key. The share of bits that two filters
+letter pairs in both names and two block keys (shortened to 64 bits), all made by HMAC-SHA256 under that key. The share of bits that two filters
 have in common is close to the share of letter pairs that the names do. The birth date is part of every hash: the same name
 has other bits under another date, so common names can't be told by how often a filter occurs, and only members with equal
 birth dates are comparable. Names typed into each other's field still agree.
@@ -18,7 +18,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from memberlink.operators.audits import with_parts
+from memberlink.operators import audits
 from memberlink.schemas import MEMBER
 
 #: Bits of a filter, held in 64-bit words, and the bits that one letter pair sets.
@@ -64,7 +64,7 @@ def encode_identities(variants: DataFrame, key: bytes) -> DataFrame:
     known = names.filter("dob is not null and last <> '' and first <> ''").distinct()
     born = F.date_format("dob", "yyyy-MM-dd")
     pairs = F.array_distinct(F.concat(_letter_pairs(F.col("last")), _letter_pairs(F.col("first"))))
-    blocks = [keyed_hash(key, F.concat_ws("|", F.lit("block"), born, F.coalesce(sound, F.lit("")), F.left(start, F.lit(1))))
+    blocks = [F.xxhash64(keyed_hash(key, F.concat_ws("|", F.lit("block"), born, F.coalesce(sound, F.lit("")), F.left(start, F.lit(1)))))
               for sound, start in ((F.col("last_code"), F.col("first")), (F.col("first_code"), F.col("last")))]
     hashes = F.transform(pairs, lambda pair: keyed_hash(key, F.concat_ws("|", F.lit("pair"), born, pair)))
     return known.select(F.struct(*MEMBER).alias("member"), F.array(*blocks).alias("blocks"), _filter_words(hashes).alias("words"))
@@ -80,10 +80,16 @@ def similar_identities(encoded: DataFrame, least: float = LEAST_SIMILARITY) -> D
     Members with equal encodings are each linked to the first of them, which stands for all of them in links to other encodings.
     A value that many members share thus makes one link per member, and chains of links still join all that are similar.
     """
-    first = encoded.groupBy("words").agg(F.min("member").alias("first"))
-    equal = encoded.join(first, "words").select(F.col("first").alias("one"), F.col("member").alias("two"), F.lit(1.0).alias("similarity"))
-    blocked = encoded.select("words", F.explode("blocks").alias("block")).distinct().join(first, "words")
-    blocked = with_parts(blocked.withColumn("n_bits", _n_bits(F.col("words"))), ["block"])
+    # Filters are long, so a 128-bit code stands for each until those that share a block are known.
+    code = F.struct(*(F.xxhash64(F.lit(seed), "words").alias(f"code{seed}") for seed in (1, 2)))
+    encoded = encoded.withColumn("code", code)
+    different = encoded.groupBy("code").agg(F.min("member").alias("first"), F.first("words").alias("words"))
+    equal = encoded.select("code", "member").join(different.select("code", "first"), "code").select(
+        F.col("first").alias("one"), F.col("member").alias("two"), F.lit(1.0).alias("similarity"))
+    in_block = encoded.select("code", F.explode("blocks").alias("block")).repartition("block").distinct()
+    shared = in_block.groupBy("block").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(
+        "block", F.ceil(F.col("n") / audits.PART_ROWS).alias("parts"))
+    blocked = in_block.join(shared, "block").join(different, "code").withColumn("n_bits", _n_bits(F.col("words")))
     # Each encoding of a large block meets the whole block in the task of its part.
     one = blocked.select("block", F.pmod(F.xxhash64("words"), "parts").alias("part"), F.struct("words", "first", "n_bits").alias("a"))
     two = blocked.select("block", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), F.struct("words", "first", "n_bits").alias("b"))

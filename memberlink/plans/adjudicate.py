@@ -75,6 +75,13 @@ class Adjudication:
         return self.materialize(extracts.member_variants(self.history, self.t.member_master,
                                                          self.t.member_address, self.t.member_hicn))
 
+    def _known(self, *columns: str) -> DataFrame:
+        """Distinct ``columns`` of all variants; if these are not written yet, tables without such a column are not read."""
+        variants = self.__dict__.get("plain_variants")
+        if variants is None:
+            variants = extracts.member_variants(self.history, self.t.member_master, self.t.member_address, self.t.member_hicn)
+        return variants.select(*columns).distinct()
+
     @cached_property
     def dictionary(self) -> DataFrame:
         """Distinct names with their codes, written once so the encoder runs once per name."""
@@ -462,7 +469,9 @@ class Adjudication:
 
     def encoded_matches(self, key: bytes) -> DataFrame:
         """Members with similar names and equal birth dates, found from keyed encodings alone."""
-        return encodings.similar_identities(self.materialize(encodings.encode_identities(self.variants, key)))
+        names = self.materialize(self._known(*MEMBER, "last_name", "first_name", "dob"))
+        coded = phonetic.with_phonetic_codes(names, self.materialize(phonetic.phonetic_dictionary(names)))
+        return encodings.similar_identities(self.materialize(encodings.encode_identities(coded, key)))
 
     @cached_property
     def index_rule_rows(self) -> DataFrame:

@@ -7,6 +7,7 @@ import hashlib
 import hmac
 import itertools
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,3 +88,9 @@ def test_encodings_depend_on_the_key_and_the_birth_date(spark):
     variants = spark.createDataFrame(rows, VARIANT)
     found = [row for key in (KEY, b"other") for row in encodings.encode_identities(variants, key).collect()]
     assert len({tuple(row.words) for row in found}) == 4 and len({block for row in found for block in row.blocks}) == 8
+
+
+def test_filters_stay_where_they_are_until_blocks_are_known_to_be_shared(spark, people):
+    plan = encodings.similar_identities(encodings.encode_identities(spark.createDataFrame(people, VARIANT), KEY))._jdf.queryExecution().executedPlan().toString()
+    carried = re.findall(r"Generate explode\(blocks#\d+\), \[([^\]]*)\]", plan)
+    assert carried and not any("words" in columns for columns in carried)
