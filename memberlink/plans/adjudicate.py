@@ -428,7 +428,7 @@ class Adjudication:
     # Persons --------------------------------------------------------------------
     @cached_property
     def master_ids(self) -> DataFrame:
-        return self.materialize(persons.member_master_ids(self.plain_variants))
+        return self.materialize(persons.member_master_ids(self._known(*MEMBER, "master_id")))
 
     @cached_property
     def persons(self) -> DataFrame:

@@ -63,3 +63,8 @@ def test_both_sides_of_a_pair_are_brought_together_once(spark):
                                          "subscriber_sk long, ssn string, email string, phone string, zip string, hicn string")
     plan = _plan(rules.first_pass_matches(pairs, variants, AS_WRITTEN))
     assert plan.count("hashpartitioning(link_id") == 1 and plan.count("Join") == 1
+
+
+def test_master_ids_need_no_addresses_or_medicare_numbers(spark):
+    plan = _plan(Adjudication(Tables(spark, data_dir("sf0.001")), materialize=lambda df: df).master_ids)
+    assert "master_id" in plan and "phone" not in plan and "hicn" not in plan
