@@ -32,10 +32,12 @@ def connected_groups(links: DataFrame, max_rounds: int | None = None,
     """
     a = _member("p1_tenant_id", "p1_member_sk")
     b = _member("p2_tenant_id", "p2_member_sk")
-    edges = materialize(links.select(a.alias("u"), b.alias("v"))
-                        .unionByName(links.select(b.alias("u"), a.alias("v")))
+    # Written first, so that whatever the links are derived from is evaluated once.
+    links = materialize(links.select(a.alias("a"), b.alias("b")).distinct())
+    edges = materialize(links.select(F.col("a").alias("u"), F.col("b").alias("v"))
+                        .unionByName(links.select(F.col("b").alias("u"), F.col("a").alias("v")))
                         .filter(F.col("u") != F.col("v")).distinct())
-    nodes = (links.select(a.alias("node")).unionByName(links.select(b.alias("node"))).distinct())
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     labels = materialize(nodes.select("node", F.col("node").alias("label")))
     rounds = 0
     while max_rounds is None or rounds < max_rounds:

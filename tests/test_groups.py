@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from memberlink.operators.groups import connected_groups
+from memberlink.session import cut_lineage
 
 
 def _union_find(edges):
@@ -47,3 +48,15 @@ def test_components_match_union_find(spark):
 def test_no_links_no_groups(spark):
     links = spark.createDataFrame([], "p1_tenant_id string, p1_member_sk bigint, p2_tenant_id string, p2_member_sk bigint")
     assert connected_groups(links).count() == 0
+
+
+def test_links_are_evaluated_once(spark):
+    links = spark.createDataFrame([("2", 1, "2", 2)], "p1_tenant_id string, p1_member_sk bigint, p2_tenant_id string, p2_member_sk bigint")
+    plans = []
+
+    def write(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut_lineage(df)
+
+    assert connected_groups(links, materialize=write).count() == 2
+    assert sum("p1_member_sk" in plan for plan in plans) == 1
