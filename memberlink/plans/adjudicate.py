@@ -140,6 +140,8 @@ class Adjudication:
     @cached_property
     def queued_variants(self) -> DataFrame:
         """Coded variants of queued members, which both passes and the fact rules read."""
+        if "variants" in self.__dict__:
+            return self.materialize(self._queued(self.variants))
         plain = self.materialize(extracts.member_variants(self._queued(self.history), self.t.member_master,
                                                           self.t.member_address, self.t.member_hicn))
         return self.materialize(phonetic.with_phonetic_codes(plain))

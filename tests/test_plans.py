@@ -68,3 +68,11 @@ def test_both_sides_of_a_pair_are_brought_together_once(spark):
 def test_master_ids_need_no_addresses_or_medicare_numbers(spark):
     plan = _plan(Adjudication(Tables(spark, data_dir("sf0.001")), materialize=lambda df: df).master_ids)
     assert "master_id" in plan and "phone" not in plan and "hicn" not in plan
+
+
+def test_variants_of_queued_members_are_taken_from_those_of_all(spark):
+    written = []
+    run = Adjudication(Tables(spark, data_dir("sf0.001")), materialize=lambda df: written.append(df) or df)
+    assert run.variants and run.queued_members
+    before = len(written)
+    assert run.queued_variants and len(written) == before + 1
