@@ -16,10 +16,10 @@ def _with_person(rows: DataFrame, persons: DataFrame) -> DataFrame:
     return rows.join(persons, "member", "left").withColumn("person", F.coalesce("person", "member"))
 
 
-def covered_spans(coverage: DataFrame, persons: DataFrame) -> DataFrame:
-    """Distinct ``member, person, eff_date, term_date`` of spans in force; both ends are covered days."""
+def covered_spans(coverage: DataFrame) -> DataFrame:
+    """``member, eff_date, term_date`` of spans in force; both ends are covered days."""
     spans = coverage.filter("deleted_ind = 'N' and eff_date <= term_date")
-    return _with_person(spans.select(F.struct(*MEMBER).alias("member"), "eff_date", "term_date").distinct(), persons)
+    return spans.select(F.struct(*MEMBER).alias("member"), "eff_date", "term_date")
 
 
 def coverage_at_service(claim: DataFrame, coverage: DataFrame, persons: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def coverage_at_service(claim: DataFrame, coverage: DataFrame, persons: DataFram
     """
     claims = claim.select("claim_sk", F.struct(*MEMBER).alias("member"), "service_date").distinct()
     claims = _with_person(claims, persons).withColumn("year", F.year("service_date"))
-    spans = covered_spans(coverage, persons).withColumnRenamed("member", "covering").join(
+    spans = _with_person(covered_spans(coverage).distinct(), persons).withColumnRenamed("member", "covering").join(
         claims.select("person", "year").distinct(), "person").filter("year between year(eff_date) and year(term_date)")
     covers = F.col("service_date").between(F.col("eff_date"), F.col("term_date"))
     best = F.min(F.when(covers, F.struct((F.col("covering") != F.col("member")).alias("is_other"), "covering"))).alias("best")
@@ -40,13 +40,20 @@ def coverage_at_service(claim: DataFrame, coverage: DataFrame, persons: DataFram
 
 
 def person_coverage(coverage: DataFrame, persons: DataFrame) -> DataFrame:
-    """Unbroken periods of each person's coverage, the members covered in them, and the days without any before them."""
-    by_start = Window.partitionBy("person").orderBy("eff_date", "term_date", "member")
+    """Unbroken periods of each person's coverage, the members covered in them, and the days without any before them.
+
+    Spans of one start may come in any order, and more than once: only the first of them can begin a period.
+    """
+    person = [f"person_{key}" for key in reversed(MEMBER)]
+    spans = _with_person(covered_spans(coverage), persons).select(
+        *(F.col(f"person.{key}").alias(f"person_{key}") for key in MEMBER), "member", "eff_date", "term_date")
+    by_start = Window.partitionBy(*person).orderBy("eff_date")
     before = F.max("term_date").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     starts = F.coalesce(F.datediff("eff_date", "before") > 1, F.lit(True)).cast("int")
-    periods = (covered_spans(coverage, persons).withColumn("before", before)
+    periods = (spans.withColumn("before", before)
                .withColumn("period", F.sum(starts).over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
-               .groupBy("person", "period").agg(F.min("eff_date").alias("start_date"), F.max("term_date").alias("end_date"),
+               .groupBy(*person, "period").agg(F.min("eff_date").alias("start_date"), F.max("term_date").alias("end_date"),
                                                 F.count_distinct("member").alias("members")))
-    last_end = F.lag("end_date").over(Window.partitionBy("person").orderBy("period"))
-    return periods.select("person.*", "start_date", "end_date", "members", (F.datediff("start_date", last_end) - 1).cast("long").alias("gap_days"))
+    last_end = F.lag("end_date").over(Window.partitionBy(*person).orderBy("period"))
+    return periods.select(*(F.col(f"person_{key}").alias(key) for key in MEMBER), "start_date", "end_date", "members",
+                          (F.datediff("start_date", last_end) - 1).cast("long").alias("gap_days"))

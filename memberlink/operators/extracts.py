@@ -1,7 +1,8 @@
 """Extracts: member identity variants, the pair queue and per-member facts.
 
 Every join among tenant tables matches on ``source_id`` as well as the
-surrogate key, because keys are per-database sequences.
+surrogate key, because keys are per-database sequences. The surrogate key comes
+first, as rows are sorted much faster by a number that tells most of them apart.
 """
 
 from __future__ import annotations
@@ -25,23 +26,24 @@ def member_history(archive: DataFrame) -> DataFrame:
 
 
 def member_variants(history: DataFrame, master: DataFrame, address: DataFrame,
-                    hicn: DataFrame) -> DataFrame:
+                    hicn: DataFrame, distinct: bool = True) -> DataFrame:
     """Every identity variant of every member (13 columns, distinct).
 
     History joins master rows of the same source (members without one vanish)
     and keeps members without an address or Medicare number. Emails lose
     trailing spaces and ZIPs are cut to five characters; nothing else is cleaned.
+    Without ``distinct``, a variant known to several sources comes once for each,
+    which spares sending all variants over the network again.
     """
-    key = ["source_id", "member_sk"]
+    key = ["member_sk", "source_id"]
     joined = (history
               .join(master.select(*key, "master_id", "subscriber_sk"), key, "inner")
               .join(address.select(*key, "email", "phone", "zip"), key, "left")
               .join(hicn.select(*key, "hicn"), key, "left"))
-    return (joined
-            .withColumn("email", F.rtrim("email"))
-            .withColumn("zip", F.substring("zip", 1, 5))
-            .select(*VARIANT_COLUMNS)
-            .distinct())
+    cleaned = joined.withColumn("email", F.rtrim("email")).withColumn("zip", F.substring("zip", 1, 5))
+    if distinct:
+        return cleaned.select(*VARIANT_COLUMNS).distinct()
+    return cleaned.select("source_id", *VARIANT_COLUMNS).distinct().drop("source_id")
 
 
 def candidate_pairs(queue: DataFrame, person: DataFrame) -> DataFrame:
@@ -100,7 +102,7 @@ def recent_claims(claim: DataFrame, provider: DataFrame, as_of: dt.datetime, loo
     cutoff = years_before(as_of, lookback_years).date()
     claims = (claim.filter(F.col("service_date") > F.lit(cutoff))
               .select("source_id", "claim_sk", "provider_sk", "tenant_id", "member_sk"))
-    return (claims.join(provider.select("source_id", "provider_sk", _npi10().alias("npi")), ["source_id", "provider_sk"], "inner")
+    return (claims.join(provider.select("source_id", "provider_sk", _npi10().alias("npi")), ["provider_sk", "source_id"], "inner")
             .drop("provider_sk"))
 
 
@@ -113,10 +115,11 @@ def claim_provider_counts(claim: DataFrame, claim_line: DataFrame, provider: Dat
                           as_of: dt.datetime, lookback_years: int = 1) -> DataFrame:
     """Lines with an encounter of recent claims, per member and 10-character NPI.
 
-    A header stored twice counts its lines twice.
+    A header stored twice counts its lines twice. Lines look their claim up in
+    a hash table, as there are far more of them to sort.
     """
     return (encounter_lines(claim_line)
-            .join(recent_claims(claim, provider, as_of, lookback_years), ["source_id", "claim_sk"], "inner")
+            .join(recent_claims(claim, provider, as_of, lookback_years).hint("shuffle_hash"), ["claim_sk", "source_id"], "inner")
             .groupBy("tenant_id", "member_sk", "npi")
             .agg(F.count(F.lit(1)).alias("claim_lines")))
 
@@ -133,7 +136,7 @@ def pcp_attributions(member_provider: DataFrame, provider: DataFrame,
     providers = _real_providers(provider, placeholder_prefix).select(
         "source_id", "provider_sk", _npi10().alias("npi"))
     return (member_provider.select("source_id", "provider_sk", "tenant_id", "member_sk")
-            .join(providers, ["source_id", "provider_sk"], "inner")
+            .join(providers, ["provider_sk", "source_id"], "inner")
             .select("tenant_id", "member_sk", "npi")
             .distinct())
 

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from memberlink.operators.groups import connected_groups
+from memberlink.operators.groups import group_labels
 from memberlink.schemas import MEMBER, PAIR, PAIR_MEMBER_KEYS
 
 DEMOGRAPHICS = ["last_name", "first_name", "dob", "gender", "ssn"]
@@ -27,17 +27,18 @@ def member_master_ids(variants: DataFrame) -> DataFrame:
     return variants.filter(_is_known("master_id")).select(F.struct(*MEMBER).alias("member"), "master_id").distinct()
 
 
-def persons_of_members(history: DataFrame, merge_keys: DataFrame, master_ids: DataFrame,
-                       materialize: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``member, person`` for every member of ``history``; a person is named by its smallest member."""
+def persons_of_linked(merge_keys: DataFrame, master_ids: DataFrame, materialize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``member, person`` for every member linked to another; a person is named by its smallest member."""
     first = master_ids.groupBy("master_id").agg(F.min("member").alias("first"))
     shared = master_ids.join(first, "master_id").filter("member <> first").select(
         *(F.col(f"{side}.{key}").alias(f"p{k}_{key}") for key in MEMBER for k, side in ((1, "first"), (2, "member"))))
-    groups = connected_groups(merge_keys.select(*PAIR_MEMBER_KEYS).unionByName(shared), materialize=materialize)
-    person = F.struct(*(F.col(f"group_{key}").alias(key) for key in MEMBER))
+    return group_labels(merge_keys.select(*PAIR_MEMBER_KEYS).unionByName(shared), materialize=materialize).toDF("member", "person")
+
+
+def persons_of_members(history: DataFrame, linked: DataFrame) -> DataFrame:
+    """``member, person`` for every member of ``history``; those that are not ``linked`` are persons alone."""
     members = history.select(F.struct(*MEMBER).alias("member")).distinct()
-    return (members.join(groups.select(F.struct(*MEMBER).alias("member"), person.alias("person")), "member", "left")
-            .select("member", F.coalesce("person", "member").alias("person")))
+    return members.join(linked, "member", "left").select("member", F.coalesce("person", "member").alias("person"))
 
 
 def current_records(archive: DataFrame, persons: DataFrame) -> DataFrame:

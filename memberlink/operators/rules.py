@@ -132,7 +132,7 @@ def attach_side(pairs: DataFrame, facts: DataFrame, side: int) -> DataFrame:
 def _attach_members(pairs: DataFrame, facts: DataFrame, sides: tuple[int, ...] = (1, 2)) -> DataFrame:
     """Expand each pair by every fact row of its members on ``sides``, with the ``side`` it comes from."""
     members = F.array(*(F.struct(F.lit(side).alias("side"), *(F.col(f"p{side}_{key}").alias(key) for key in MEMBER)) for side in sides))
-    return pairs.select(*PAIR, F.explode(members).alias("m")).select(*PAIR, "m.*").join(facts, MEMBER)
+    return pairs.select(*PAIR, F.explode(members).alias("m")).select(*PAIR, "m.*").join(facts, MEMBER[::-1])
 
 
 def _agreeing(rows: DataFrame) -> DataFrame:

@@ -36,10 +36,12 @@ class Adjudication:
 
     def __init__(self, tables: Tables, as_of: dt.datetime = DEFAULT_AS_OF,
                  policy: Policy = AS_WRITTEN,
-                 materialize: Callable[[DataFrame], DataFrame] | None = None):
+                 materialize: Callable[[DataFrame], DataFrame] | None = None, keys_only: bool = False):
+        """With ``keys_only``, pairs carry no demographics, which deciding them does not need."""
         self.t = tables
         self.as_of = as_of
         self.policy = policy
+        self.pair_columns = [*PAIR, *PAIR_MEMBER_KEYS] if keys_only else PAIR_COLUMNS
         self.materialize = materialize or self._write_in_run_folder
         self._work: str | None = None
 
@@ -79,7 +81,7 @@ class Adjudication:
         """Distinct ``columns`` of all variants; if these are not written yet, tables without such a column are not read."""
         variants = self.__dict__.get("plain_variants")
         if variants is None:
-            variants = extracts.member_variants(self.history, self.t.member_master, self.t.member_address, self.t.member_hicn)
+            variants = extracts.member_variants(self.t.member_archive, self.t.member_master, self.t.member_address, self.t.member_hicn)
         return variants.select(*columns).distinct()
 
     @cached_property
@@ -94,7 +96,7 @@ class Adjudication:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return self.materialize(extracts.candidate_pairs(self.t.candidate_pair, self.t.person))
+        return self.materialize(extracts.candidate_pairs(self.t.candidate_pair, self.t.person).select(*self.pair_columns))
 
     @cached_property
     def queue_rejects(self) -> DataFrame:
@@ -128,34 +130,50 @@ class Adjudication:
         return extracts.rx_prescribers(self.t.rx_claim, self.t.provider, self.policy.placeholder_prefix)
 
     # The same for queued members only -----------------------------------------
-    @cached_property
-    def queued_members(self) -> DataFrame:
-        sides = [self.pairs.select(F.col(f"p{k}_tenant_id").alias("tenant_id"), F.col(f"p{k}_member_sk").alias("member_sk"))
+    def _members_of(self, pairs: DataFrame) -> DataFrame:
+        sides = [pairs.select(F.col(f"p{k}_tenant_id").alias("tenant_id"), F.col(f"p{k}_member_sk").alias("member_sk"))
                  for k in (1, 2)]
         return self.materialize(sides[0].unionByName(sides[1]).distinct())
 
+    @cached_property
+    def queued_members(self) -> DataFrame:
+        return self._members_of(self.pairs)
+
     def _queued(self, table: DataFrame) -> DataFrame:
-        return table.join(self.queued_members, MEMBER, "left_semi").select(*table.columns)
+        return table.join(self.queued_members, MEMBER[::-1], "left_semi").select(*table.columns)
 
     @cached_property
     def queued_variants(self) -> DataFrame:
-        """Coded variants of queued members, which both passes and the fact rules read."""
+        """Coded variants of queued members, which both passes and the fact rules read; some may come once for each source."""
         if "variants" in self.__dict__:
             return self.materialize(self._queued(self.variants))
-        plain = self.materialize(extracts.member_variants(self._queued(self.history), self.t.member_master,
-                                                          self.t.member_address, self.t.member_hicn))
-        return self.materialize(phonetic.with_phonetic_codes(plain))
+        plain = self.materialize(extracts.member_variants(self._queued(self.t.member_archive), self.t.member_master,
+                                                          self.t.member_address, self.t.member_hicn, distinct=False))
+        # The dictionary is written first: once its size is known, variants need not be sent to a small one.
+        return self.materialize(phonetic.with_phonetic_codes(plain, self.materialize(phonetic.phonetic_dictionary(plain))))
 
+    # Providers matter only to pairs that neither exact pass confirmed.
     @cached_property
-    def queued_claim_facts(self) -> DataFrame:
-        counts = extracts.claim_provider_counts(self._queued(self.t.claim), self.t.claim_line, self.t.provider,
+    def open_members(self) -> DataFrame:
+        return self._members_of(self.open_pairs)
+
+    def _open(self, table: DataFrame) -> DataFrame:
+        return table.join(self.open_members, MEMBER[::-1], "left_semi").select(*table.columns)
+
+    @cached_property
+    def open_demographics(self) -> DataFrame:
+        return self.materialize(extracts.member_demographics(self._open(self.queued_variants)))
+
+    @cached_property
+    def open_claim_facts(self) -> DataFrame:
+        counts = extracts.claim_provider_counts(self._open(self.t.claim), self.t.claim_line, self.t.provider,
                                                 self.as_of, self.policy.lookback_years)
-        return self.materialize(extracts.attach_demographics(counts, self.queued_variants))
+        return self.materialize(counts.join(self.open_demographics, MEMBER[::-1]))
 
     @cached_property
-    def queued_pcp_facts(self) -> DataFrame:
-        pcp = extracts.pcp_attributions(self._queued(self.t.member_provider), self.t.provider, self.policy.placeholder_prefix)
-        return extracts.attach_demographics(pcp, self.queued_variants)
+    def open_pcp_facts(self) -> DataFrame:
+        pcp = extracts.pcp_attributions(self._open(self.t.member_provider), self.t.provider, self.policy.placeholder_prefix)
+        return pcp.join(self.open_demographics, MEMBER[::-1])
 
     @cached_property
     def queued_medicare_facts(self) -> DataFrame:
@@ -193,24 +211,24 @@ class Adjudication:
     @cached_property
     def remaining(self) -> DataFrame:
         """Pairs neither pass confirmed, flagged by recent claim activity."""
-        return self.materialize(cascade.with_activity(self.open_pairs, self.queued_claim_facts))
+        return self.materialize(cascade.with_activity(self.open_pairs, self.open_claim_facts))
 
     @cached_property
     def no_activity(self) -> DataFrame:
-        return self.remaining.filter(~F.col("has_activity")).select(*PAIR_COLUMNS)
+        return self.remaining.filter(~F.col("has_activity")).select(*self.pair_columns)
 
     @cached_property
     def active(self) -> DataFrame:
-        return self.remaining.filter(F.col("has_activity")).select(*PAIR_COLUMNS)
+        return self.remaining.filter(F.col("has_activity")).select(*self.pair_columns)
 
     # Fact rules, each over the whole active remainder and written once -----------
     @cached_property
     def claims_all(self) -> DataFrame:
-        return self.materialize(cascade.match_claim_provider(self.active, self.queued_claim_facts, self.policy))
+        return self.materialize(cascade.match_claim_provider(self.active, self.open_claim_facts, self.policy))
 
     @cached_property
     def pcp_all(self) -> DataFrame:
-        return self.materialize(cascade.match_pcp(self.active, self.queued_claim_facts, self.queued_pcp_facts, self.policy))
+        return self.materialize(cascade.match_pcp(self.active, self.open_claim_facts, self.open_pcp_facts, self.policy))
 
     @cached_property
     def medicare_all(self) -> DataFrame:
@@ -242,7 +260,7 @@ class Adjudication:
         medicare = reaches_retired & ~delete & f["medicare"]
         coverage = reaches_retired & ~delete & ~medicare & f["coverage"]
         unresolved = ~claims & ~pcp & ~delete & ~medicare & ~coverage
-        return joined.select(*PAIR_COLUMNS, claims.alias("is_claims"), pcp.alias("is_pcp"), delete.alias("is_delete"),
+        return joined.select(*self.pair_columns, claims.alias("is_claims"), pcp.alias("is_pcp"), delete.alias("is_delete"),
                              medicare.alias("is_medicare"), coverage.alias("is_coverage"), unresolved.alias("is_unresolved"))
 
     @cached_property
@@ -256,7 +274,7 @@ class Adjudication:
         return flags.filter(F.col(flag))
 
     def _flagged(self, flag: str) -> DataFrame:
-        return self._settled(flag).select(*PAIR_COLUMNS)
+        return self._settled(flag).select(*self.pair_columns)
 
     def _evidence_of(self, evidence: DataFrame, flag: str) -> DataFrame:
         return evidence.join(self._settled(flag).select(*PAIR), PAIR, "left_semi")
@@ -432,10 +450,15 @@ class Adjudication:
     def master_ids(self) -> DataFrame:
         return self.materialize(persons.member_master_ids(self._known(*MEMBER, "master_id")))
 
+    @cached_property
+    def linked_persons(self) -> DataFrame:
+        """The person of each member that the MERGE list or a master id links to another; all others are persons alone."""
+        return self.materialize(persons.persons_of_linked(self.merge_member_keys(), self.master_ids, self.materialize))
+
     @cached_property
     def persons(self) -> DataFrame:
         """Each member's person once the MERGE list is applied."""
-        return self.materialize(persons.persons_of_members(self.history, self.merge_member_keys(), self.master_ids, self.materialize))
+        return self.materialize(persons.persons_of_members(self.history, self.linked_persons))
 
     def unified_persons(self) -> DataFrame:
         return persons.current_records(self.t.member_archive, self.persons)
@@ -452,7 +475,7 @@ class Adjudication:
 
     def coverage_at_service(self) -> DataFrame:
         """Each claim and whose coverage was in force on its service date."""
-        return coverage.coverage_at_service(self.t.claim, self.t.coverage, self.persons)
+        return coverage.coverage_at_service(self.t.claim, self.t.coverage, self.linked_persons)
 
     def identity_at_service(self) -> DataFrame:
         """Each claim with its member's identity as known on its service date."""
@@ -460,7 +483,7 @@ class Adjudication:
 
     def person_coverage(self) -> DataFrame:
         """Unbroken coverage periods of each person, and the gaps between them."""
-        return coverage.person_coverage(self.t.coverage, self.persons)
+        return coverage.person_coverage(self.t.coverage, self.linked_persons)
 
     # The index as a whole ---------------------------------------------------------
     def score_pairs(self) -> DataFrame:

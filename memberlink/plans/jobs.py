@@ -28,9 +28,9 @@ AS_OF = DEFAULT_AS_OF
 
 
 def run(spark: SparkSession, root: str, policy: Policy = AS_WRITTEN,
-        as_of: dt.datetime = AS_OF) -> Adjudication:
-    """A lazily planned run over the tables in ``root``."""
-    return Adjudication(Tables(spark, root, policy.source_pattern), as_of, policy)
+        as_of: dt.datetime = AS_OF, keys_only: bool = False) -> Adjudication:
+    """A lazily planned run over the tables in ``root``; with ``keys_only``, its pairs carry no demographics."""
+    return Adjudication(Tables(spark, root, policy.source_pattern), as_of, policy, keys_only=keys_only)
 
 
 def run_with_onboarded(spark: SparkSession, root: str, policy: Policy = AS_WRITTEN,
@@ -107,7 +107,8 @@ def rx_prescribers(spark: SparkSession, root: str) -> DataFrame:
 def pair_side_variants(spark: SparkSession, root: str) -> DataFrame:
     """Every queued pair expanded by every coded variant of each of its members."""
     r = run(spark, root)
-    sides = [rules.attach_side(r.pairs, r.queued_variants, side).withColumn("side", F.lit(side))
+    variants = r.queued_variants.distinct()
+    sides = [rules.attach_side(r.pairs, variants, side).withColumn("side", F.lit(side))
              for side in (1, 2)]
     cols = ["link_id", "match_id", "side", "tenant_id", "member_sk", "last_name", "first_name",
             "dob", "gender", "subscriber_sk", "ssn", "master_id", "email", "phone", "zip", "hicn",
@@ -366,7 +367,7 @@ def score_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def coverage_at_service(spark: SparkSession, root: str) -> DataFrame:
     """Every claim checked for coverage on its service date, on any record of the same person."""
-    return run(spark, root).coverage_at_service()
+    return run(spark, root, keys_only=True).coverage_at_service()
 
 
 def identity_at_service(spark: SparkSession, root: str) -> DataFrame:
@@ -376,7 +377,7 @@ def identity_at_service(spark: SparkSession, root: str) -> DataFrame:
 
 def person_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Unbroken coverage periods and gaps of every person."""
-    return run(spark, root).person_coverage()
+    return run(spark, root, keys_only=True).person_coverage()
 
 
 # The index as a whole -------------------------------------------------------------

@@ -60,3 +60,18 @@ def test_links_are_evaluated_once(spark):
 
     assert connected_groups(links, materialize=write).count() == 2
     assert sum("p1_member_sk" in plan for plan in plans) == 1
+
+
+def test_groups_around_their_smallest_member_need_no_rounds(spark):
+    links = spark.createDataFrame([("2", 1, "2", k) for k in range(2, 9)] + [("3", 5, "2", 9)],
+                                  "p1_tenant_id string, p1_member_sk bigint, p2_tenant_id string, p2_member_sk bigint")
+    sizes = []
+
+    def write(df):
+        written = cut_lineage(df)
+        sizes.append(written.count())
+        return written
+
+    assert sorted(row.group_size for row in connected_groups(links, materialize=write).collect()) == [2, 2] + [8] * 8
+    # The links, each member's label, and at the end all labels again; rounds in between have nothing to do.
+    assert sizes[:2] == [8, 10] and sizes[-1] == 10 and not any(sizes[2:-1])

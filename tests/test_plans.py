@@ -76,3 +76,17 @@ def test_variants_of_queued_members_are_taken_from_those_of_all(spark):
     assert run.variants and run.queued_members
     before = len(written)
     assert run.queued_variants and len(written) == before + 1
+
+
+def test_persons_are_found_from_keys_and_open_pairs(spark):
+    run = Adjudication(Tables(spark, data_dir("sf0.001")), keys_only=True)
+    assert run.linked_persons.count() and run.pairs.columns == ["link_id", "match_id", "p1_tenant_id", "p2_tenant_id", "p1_member_sk", "p2_member_sk"]
+    # Claims are only counted for members of pairs that no exact rule confirmed.
+    sides = [run.open_pairs.select(f"p{k}_tenant_id", f"p{k}_member_sk") for k in (1, 2)]
+    undecided = {tuple(row) for side in sides for row in side.collect()}
+    counted = {(row.tenant_id, row.member_sk) for row in run.open_claim_facts.collect()}
+    assert counted and counted <= undecided
+    whole = Adjudication(Tables(spark, data_dir("sf0.001")))
+    alone = {(row.member, row.person) for row in whole.persons.collect()} - {(row.member, row.person) for row in run.linked_persons.collect()}
+    assert all(member == person for member, person in alone)
+    assert sorted(whole.merge_member_keys().collect()) == sorted(run.merge_member_keys().collect())
