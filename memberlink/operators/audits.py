@@ -33,6 +33,16 @@ def with_parts(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(large, cond, "left").select(*rows.columns, F.coalesce("parts", F.lit(1)).alias("parts"))
 
 
+def alike_variants(variants: DataFrame) -> DataFrame:
+    """Variants whose name codes, birth date and gender occur under more than one master id; no other can be a hit.
+
+    A 64-bit code stands for these keys, null ones included. Two blocks with one code only mean that more rows are kept.
+    """
+    known = variants.select(*MEMBER, "master_id", *BLOCK_KEYS, "phone", "ssn", "zip", F.xxhash64(*BLOCK_KEYS).alias("block")).filter("master_id is not null")
+    several = known.groupBy("block").agg(F.min("master_id").alias("least"), F.max("master_id").alias("most")).filter("least < most")
+    return known.join(several, "block", "left_semi").drop("block")
+
+
 def _audit(variants: DataFrame, pairs: DataFrame, value: str, carried: list[str],
            guarded: bool) -> DataFrame:
     rows = variants.select(*MEMBER, "master_id", *BLOCK_KEYS, value, *carried).distinct()

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memberlink.policy import as_of_bounds
-from memberlink.schemas import HISTORY_COLUMNS, PAIR_SIDE_FIELDS, VARIANT_COLUMNS
+from memberlink.schemas import CODED_VARIANT_COLUMNS, HISTORY_COLUMNS, PAIR_SIDE_FIELDS
 
 
 def member_history(archive: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def member_history(archive: DataFrame) -> DataFrame:
 
 def member_variants(history: DataFrame, master: DataFrame, address: DataFrame,
                     hicn: DataFrame, distinct: bool = True) -> DataFrame:
-    """Every identity variant of every member (13 columns, distinct).
+    """Every identity variant of every member (13 columns, distinct), with its name codes if ``history`` has them.
 
     History joins master rows of the same source (members without one vanish)
     and keeps members without an address or Medicare number. Emails lose
@@ -41,9 +41,10 @@ def member_variants(history: DataFrame, master: DataFrame, address: DataFrame,
               .join(address.select(*key, "email", "phone", "zip"), key, "left")
               .join(hicn.select(*key, "hicn"), key, "left"))
     cleaned = joined.withColumn("email", F.rtrim("email")).withColumn("zip", F.substring("zip", 1, 5))
+    columns = [column for column in CODED_VARIANT_COLUMNS if column in cleaned.columns]
     if distinct:
-        return cleaned.select(*VARIANT_COLUMNS).distinct()
-    return cleaned.select("source_id", *VARIANT_COLUMNS).distinct().drop("source_id")
+        return cleaned.select(*columns).distinct()
+    return cleaned.select("source_id", *columns).distinct().drop("source_id")
 
 
 def candidate_pairs(queue: DataFrame, person: DataFrame) -> DataFrame:
@@ -146,18 +147,21 @@ def _span_contains(as_of: dt.datetime) -> Column:
     return (F.col("eff_date") <= F.lit(first)) & (F.col("term_date") >= F.lit(last))
 
 
+def active_coverage(coverage: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Undeleted spans that contain ``as_of``, as stored."""
+    return coverage.filter((F.col("deleted_ind") == "N") & _span_contains(as_of))
+
+
 def active_medicare_members(coverage: DataFrame, as_of: dt.datetime, lob_id: int = 1) -> DataFrame:
     """Members with undeleted spans of the given line of business that contain ``as_of``."""
-    return (coverage.filter((F.col("deleted_ind") == "N") & (F.col("lob_id") == lob_id)
-                            & _span_contains(as_of))
+    return (active_coverage(coverage, as_of).filter(F.col("lob_id") == lob_id)
             .groupBy("tenant_id", "member_sk")
             .agg(F.count(F.lit(1)).alias("spans")))
 
 
 def active_primary_coverage(coverage: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Undeleted primary spans that contain ``as_of``, one row per stored span."""
-    return (coverage.filter((F.col("deleted_ind") == "N") & (F.col("primary_ind") == "Y")
-                            & _span_contains(as_of))
+    return (active_coverage(coverage, as_of).filter(F.col("primary_ind") == "Y")
             .select("tenant_id", "member_sk", "eff_date", "term_date"))
 
 

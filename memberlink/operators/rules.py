@@ -152,19 +152,17 @@ def match_sides(pairs: DataFrame, left_rows: DataFrame, right_rows: DataFrame) -
 
 
 def apply_rules(pairs: DataFrame, variants: DataFrame, rules: tuple[Rule, ...], policy: Policy,
-                blank_guard: bool, right_original: DataFrame | None = None) -> DataFrame:
+                blank_guard: bool, right_phone_original: bool = False) -> DataFrame:
     """Evidence of ``rules`` for ``pairs``.
 
-    ``right_original`` gives the side-2 variants of the phone rule when it must
-    read others than ``variants``.
+    With ``right_phone_original``, the phone rule leaves out side-2 variants that are ``inherited``.
     """
     read = sorted({column for rule in rules for column in (*rule.keys, rule.value)} - set(MEMBER))
-    attached = _attach_members(pairs, variants.select(*MEMBER, *read)).withColumn("original", F.lit(False))
     takes_part = None
-    if right_original is not None:
-        attached = attached.unionByName(
-            _attach_members(pairs, right_original.select(*MEMBER, *read), (2,)).withColumn("original", F.lit(True)))
-        takes_part = {rule.reason: F.col("original") | (F.col("side") == 1) if rule == PHONE else ~F.col("original") for rule in rules}
+    if right_phone_original:
+        read.append("inherited")
+        takes_part = {rule.reason: ~F.col("inherited") | (F.col("side") == 1) if rule == PHONE else F.lit(True) for rule in rules}
+    attached = _attach_members(pairs, variants.select(*MEMBER, *read))
     # Variants go to their pair before they are exploded, as they are fewer than their rule rows.
     rows = attached.repartition(*PAIR).select(*PAIR, "side", F.explode(_entries(rules, policy, blank_guard, takes_part)).alias("r"))
     return _agreeing(rows.filter(F.col("r").isNotNull()).select(*PAIR, "side", "r.*"))
@@ -215,21 +213,22 @@ def propagate_attributes(variants: DataFrame, confirmed: DataFrame, distinct: bo
 
     One hop and one direction: side 2 gains nothing and chains are not followed.
     Inherited rows keep every other column, subscriber key included. Rules give
-    the same evidence with repeated rows, which ``distinct`` takes out.
+    the same evidence with repeated rows, which ``distinct`` takes out; without it,
+    a further column tells which rows are ``inherited``.
     """
     links = confirmed.select("p1_tenant_id", "p1_member_sk", "p2_tenant_id", "p2_member_sk").distinct()
     donors = variants.withColumnsRenamed({"tenant_id": "p2_tenant_id", "member_sk": "p2_member_sk"})
     inherited = (links.join(donors, ["p2_tenant_id", "p2_member_sk"], "inner")
                  .withColumnsRenamed({"p1_tenant_id": "tenant_id", "p1_member_sk": "member_sk"})
                  .select(*CODED_VARIANT_COLUMNS))
-    expanded = variants.select(*CODED_VARIANT_COLUMNS).unionByName(inherited)
-    return expanded.distinct() if distinct else expanded
+    own = variants.select(*CODED_VARIANT_COLUMNS)
+    if distinct:
+        return own.unionByName(inherited).distinct()
+    return own.withColumn("inherited", F.lit(False)).unionByName(inherited.withColumn("inherited", F.lit(True)))
 
 
-def second_pass_matches(pairs: DataFrame, expanded: DataFrame, variants: DataFrame,
-                        first_evidence: DataFrame, policy: Policy) -> DataFrame:
-    """The six rules on expanded variants, for pairs without first-pass evidence."""
+def second_pass_matches(pairs: DataFrame, expanded: DataFrame, first_evidence: DataFrame, policy: Policy) -> DataFrame:
+    """The six rules on expanded variants, which tell what is ``inherited``, for pairs without first-pass evidence."""
     open_pairs = pairs.join(first_evidence.select(*PAIR).distinct(), PAIR, "left_anti")
-    original = variants if policy.pass2_phone_uses_original else None
     return apply_rules(open_pairs, expanded, EXACT_RULES, policy, policy.blank_guard_pass2,
-                       right_original=original)
+                       right_phone_original=policy.pass2_phone_uses_original)

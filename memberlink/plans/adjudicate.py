@@ -79,7 +79,7 @@ class Adjudication:
 
     def _known(self, *columns: str) -> DataFrame:
         """Distinct ``columns`` of all variants; if these are not written yet, tables without such a column are not read."""
-        variants = self.__dict__.get("plain_variants")
+        variants = self.__dict__.get("coded_variants", self.__dict__.get("plain_variants"))
         if variants is None:
             variants = extracts.member_variants(self.t.member_archive, self.t.member_master, self.t.member_address, self.t.member_hicn)
         return variants.select(*columns).distinct()
@@ -89,10 +89,25 @@ class Adjudication:
         """Distinct names with their codes, written once so the encoder runs once per name."""
         return self.materialize(phonetic.phonetic_dictionary(self.plain_variants))
 
+    def _with_codes(self, archive: DataFrame) -> DataFrame:
+        """Coded variants of the members in ``archive``; those known to several sources come once for each.
+
+        Names are coded before every address and Medicare number of a member repeats them.
+        """
+        history = self.materialize(extracts.member_history(archive))
+        # The dictionary is written first: once its size is known, names need not be sent to a small one.
+        coded = phonetic.with_phonetic_codes(history, self.materialize(phonetic.phonetic_dictionary(history)))
+        return self.materialize(extracts.member_variants(coded, self.t.member_master, self.t.member_address, self.t.member_hicn, distinct=False))
+
+    @cached_property
+    def coded_variants(self) -> DataFrame:
+        """Coded variants of everyone, for all steps to which repeated ones make no difference."""
+        return self._with_codes(self.t.member_archive)
+
     @cached_property
     def variants(self) -> DataFrame:
-        """Coded variants, reused by both passes, the fact rules and the audits."""
-        return self.materialize(phonetic.with_phonetic_codes(self.plain_variants, self.dictionary))
+        """Coded variants of everyone, each once."""
+        return self.materialize(self.coded_variants.distinct())
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -110,7 +125,7 @@ class Adjudication:
     @cached_property
     def claim_facts(self) -> DataFrame:
         """Claim counts with every name-code and birth-date combination of their member."""
-        return self.materialize(extracts.attach_demographics(self.claim_counts, self.variants))
+        return self.materialize(extracts.attach_demographics(self.claim_counts, self.coded_variants))
 
     @cached_property
     def pcp(self) -> DataFrame:
@@ -145,12 +160,14 @@ class Adjudication:
     @cached_property
     def queued_variants(self) -> DataFrame:
         """Coded variants of queued members, which both passes and the fact rules read; some may come once for each source."""
-        if "variants" in self.__dict__:
-            return self.materialize(self._queued(self.variants))
-        plain = self.materialize(extracts.member_variants(self._queued(self.t.member_archive), self.t.member_master,
-                                                          self.t.member_address, self.t.member_hicn, distinct=False))
-        # The dictionary is written first: once its size is known, variants need not be sent to a small one.
-        return self.materialize(phonetic.with_phonetic_codes(plain, self.materialize(phonetic.phonetic_dictionary(plain))))
+        if "coded_variants" in self.__dict__:
+            return self.materialize(self._queued(self.coded_variants))
+        return self._with_codes(self._queued(self.t.member_archive))
+
+    @cached_property
+    def queued_coverage(self) -> DataFrame:
+        """Coverage of queued members in force at the run time, which both coverage rules read."""
+        return self.materialize(self._queued(extracts.active_coverage(self.t.coverage, self.as_of)))
 
     # Providers matter only to pairs that neither exact pass confirmed.
     @cached_property
@@ -177,7 +194,7 @@ class Adjudication:
 
     @cached_property
     def queued_medicare_facts(self) -> DataFrame:
-        medicare = extracts.active_medicare_members(self._queued(self.t.coverage), self.as_of, self.policy.medicare_lob_id)
+        medicare = extracts.active_medicare_members(self.queued_coverage, self.as_of, self.policy.medicare_lob_id)
         return extracts.attach_demographics(medicare.select(*MEMBER), self.queued_variants)
 
     # Exact passes -----------------------------------------------------------
@@ -191,13 +208,12 @@ class Adjudication:
 
     @cached_property
     def expanded(self) -> DataFrame:
-        return rules.propagate_attributes(self.variants, self.first_report)
+        return rules.propagate_attributes(self.coded_variants, self.first_report)
 
     @cached_property
     def second_evidence(self) -> DataFrame:
         return self.materialize(rules.second_pass_matches(
-            self.pairs, rules.propagate_attributes(self.queued_variants, self.first_report, distinct=False), self.queued_variants,
-            self.first_evidence, self.policy))
+            self.pairs, rules.propagate_attributes(self.queued_variants, self.first_report, distinct=False), self.first_evidence, self.policy))
 
     @cached_property
     def second_report(self) -> DataFrame:
@@ -236,7 +252,7 @@ class Adjudication:
 
     @cached_property
     def coverage_all(self) -> DataFrame:
-        coverage = extracts.active_primary_coverage(self._queued(self.t.coverage), self.as_of)
+        coverage = extracts.active_primary_coverage(self.queued_coverage, self.as_of)
         return self.materialize(cascade.match_dup_coverage(self.active, coverage))
 
     def _stages_before(self, flag: str) -> list[str]:
@@ -357,7 +373,7 @@ class Adjudication:
         Claims can only change the outcome of open pairs, which no exact rule confirmed.
         """
         open_pairs = self.materialize(self.open_pairs)
-        coverage = extracts.active_primary_coverage(self._queued(self.t.coverage), self.as_of)
+        coverage = extracts.active_primary_coverage(self.queued_coverage, self.as_of)
         ignored = (cascade.match_dup_medicare(open_pairs, self.queued_medicare_facts, self.policy)
                    .unionByName(cascade.match_dup_coverage(open_pairs, coverage)).select(*PAIR, F.lit(True).alias("ignored")).distinct())
         outcome = (F.when(cascade.is_retired(self.policy), "delete").when(F.col("ignored"), "ignore").otherwise("unresolved"))
@@ -490,7 +506,7 @@ class Adjudication:
         return scoring.score_pairs(self.pairs)
 
     def near_miss_identifiers(self) -> DataFrame:
-        return near_misses.near_miss_identifiers(self.variants)
+        return near_misses.near_miss_identifiers(self.coded_variants)
 
     def encoded_matches(self, key: bytes) -> DataFrame:
         """Members with similar names and equal birth dates, found from keyed encodings alone."""
@@ -500,7 +516,7 @@ class Adjudication:
 
     @cached_property
     def index_rule_rows(self) -> DataFrame:
-        return self.materialize(index_review.index_rule_rows(self.variants))
+        return self.materialize(index_review.index_rule_rows(self.coded_variants))
 
     def rebuild_index(self) -> DataFrame:
         """Each member's person by the exact rules alone."""
@@ -508,20 +524,25 @@ class Adjudication:
 
     def doubtful_master_ids(self) -> DataFrame:
         """Members that share a master id although no exact rule ties them."""
-        return index_review.doubtful_master_ids(self.variants, self.index_rule_rows, self.master_ids, self.materialize)
+        return index_review.doubtful_master_ids(self.coded_variants, self.index_rule_rows, self.master_ids, self.materialize)
 
     # Audits ---------------------------------------------------------------------
+    @cached_property
+    def alike_variants(self) -> DataFrame:
+        """The variants that can be an audit's hit, written once for both audits."""
+        return self.materialize(audits.alike_variants(self.coded_variants))
+
     def audit_phone(self, guarded: bool | None = None) -> DataFrame:
         """Unqueued variant pairs sharing name codes, birth date, gender and phone."""
         if guarded is None:
             guarded = self.policy.audits_one_orientation
-        return audits.audit_phone(self.variants, self.pairs, guarded=guarded)
+        return audits.audit_phone(self.alike_variants, self.pairs, guarded=guarded)
 
     def audit_ssn(self, guarded: bool | None = None) -> DataFrame:
         """Unqueued variant pairs sharing name codes, birth date, gender and SSN."""
         if guarded is None:
             guarded = self.policy.audits_one_orientation
-        return audits.audit_ssn(self.variants, self.pairs, guarded=guarded)
+        return audits.audit_ssn(self.alike_variants, self.pairs, guarded=guarded)
 
     def missed_duplicates(self) -> DataFrame:
         """Member pairs that either guarded audit finds, once per pair."""

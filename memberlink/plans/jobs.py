@@ -269,7 +269,7 @@ def run_and_write(r: Adjudication, out_dir: str, with_audits: bool = False) -> D
 
     try:
         if with_audits:
-            r.variants  # the audits need everyone's, from which those of queued members are then taken
+            r.coded_variants  # the audits need everyone's, from which those of queued members are then taken
         r.outcomes  # writes every rule's evidence and the flags, which the lists then share
         sinks.write_decisions(r.decision_lists(), out_dir)
         report = write("rx_report", r.rx_report)

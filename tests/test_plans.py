@@ -78,6 +78,39 @@ def test_variants_of_queued_members_are_taken_from_those_of_all(spark):
     assert run.queued_variants and len(written) == before + 1
 
 
+class ReadTables(Tables):
+    """Tables that note which of them are read."""
+
+    def _stored(self, table):
+        self.__dict__.setdefault("read", []).append(table)
+        return super()._stored(table)
+
+
+def test_both_coverage_rules_read_coverage_once(spark):
+    tables = ReadTables(spark, data_dir("sf0.001"))
+    run = Adjudication(tables, materialize=lambda df: df)
+    assert run.medicare_all and run.coverage_all
+    assert tables.read.count("coverage") == 1
+
+
+def test_names_are_coded_before_addresses_repeat_them(spark):
+    written = []
+    run = Adjudication(Tables(spark, data_dir("sf0.001")), materialize=lambda df: written.append(df) or df)
+    assert run.coded_variants
+    history, dictionary, variants = written
+    assert "phone" not in history.columns and "phone#" not in _plan(dictionary)
+    assert {"phone", "last_code", "first_code"} <= set(variants.columns)
+
+
+def test_second_pass_reads_variants_once_for_all_rules(spark):
+    pairs = spark.createDataFrame([], "link_id long, match_id long, p1_tenant_id string, p1_member_sk long, p2_tenant_id string, p2_member_sk long")
+    expanded = spark.createDataFrame([], "tenant_id string, member_sk long, last_code string, first_code string, dob date, gender string, subscriber_sk long, "
+                                         "ssn string, email string, phone string, zip string, hicn string, inherited boolean")
+    evidence = spark.createDataFrame([], "link_id long, match_id long, reason string, attr string")
+    plan = _plan(rules.second_pass_matches(pairs, expanded, evidence, AS_WRITTEN))
+    assert plan.count("Scan ExistingRDD[tenant_id") == 1
+
+
 def test_persons_are_found_from_keys_and_open_pairs(spark):
     run = Adjudication(Tables(spark, data_dir("sf0.001")), keys_only=True)
     assert run.linked_persons.count() and run.pairs.columns == ["link_id", "match_id", "p1_tenant_id", "p2_tenant_id", "p1_member_sk", "p2_member_sk"]

@@ -68,3 +68,31 @@ def test_large_audit_block_runs_in_parts_with_every_row(spark, monkeypatch):
     monkeypatch.setattr(audits, "PART_ROWS", 9)
     assert sorted(audits.audit_ssn(variants, pairs).collect(), key=str) == sorted(whole, key=str)
     assert len(whole) == sum(a[2] != b[2] for a in members for b in members)
+
+
+def test_audits_need_only_keys_with_several_master_ids(spark):
+    """All members and their numbers are made up for the test."""
+    import datetime as dt
+
+    from memberlink.operators.audits import alike_variants, audit_phone, audit_ssn
+    born = dt.date(1980, 1, 1)
+    rows = [("2", 1, "A", "SM0", "JN", born, "M", "5551230001", "11111", "123456781"),
+            ("2", 2, "B", "SM0", "JN", born, "M", "5551230001", "22222", "123456781"),
+            ("2", 2, "B", "SM0", "JN", born, "M", "5551230001", "22222", "123456781"),  # a row twice
+            ("2", 3, "A", "PRN", None, None, None, "5551230002", "11111", "123456782"),  # missing keys are equal
+            ("3", 4, "B", "PRN", None, None, None, "5551230002", "", "123456782"),
+            ("3", 5, "C", None, "PRN", None, None, "5551230002", "33333", "123456782"),
+            ("3", 6, None, "KNT", "AN", born, "F", "5551230003", "44444", "123456783"),
+            ("3", 7, "D", "KNT", "AN", born, "F", "5551230003", "44444", "123456783"),
+            ("3", 8, "E", "LN", "AN", born, "F", "5551230004", "44444", "123456784"),  # two members, one master id
+            ("3", 9, "E", "LN", "AN", born, "F", "5551230004", "44444", "123456784")]
+    variants = spark.createDataFrame(rows, "tenant_id string, member_sk bigint, master_id string, last_code string, "
+                                           "first_code string, dob date, gender string, phone string, zip string, ssn string")
+    queue = spark.createDataFrame([], "p1_tenant_id string, p1_member_sk bigint, p2_tenant_id string, p2_member_sk bigint")
+    alike = alike_variants(variants)
+    kept = {row.member_sk for row in alike.collect()}
+    assert {1, 2, 3, 4} <= kept and not kept & {6, 7, 8, 9}
+    for audit, guarded, hits in ((audit_phone, False, 4), (audit_phone, True, 1), (audit_ssn, False, 4), (audit_ssn, True, 1)):
+        found = sorted(map(tuple, audit(alike, queue, guarded).collect()), key=str)
+        assert found == sorted(map(tuple, audit(variants, queue, guarded).collect()), key=str) and len(found) == hits
+    assert alike_variants(variants.limit(0)).count() == 0
