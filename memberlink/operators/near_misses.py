near_miss_identifiers: compare only numbers under names that several members share

Symptom: The search for near misses shuffled about 14 times what it read.
Evidence: Every SSN and phone was listed once per digit and sent to a join, 240 of 476 MB shuffled over 0.03 GB, although most name codes and birth dates belong to one member, who cannot be a near miss of anyone.
Fix: Only numbers are listed whose name codes and birth date occur with several members and several numbers. They are written once, and the other numbers of a member are looked up only if it has a near miss.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1318 -> 864 s, shuffle 5.85 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.75 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 323 -> 508 MB; at 6 GB of input CPU 5701 -> 2621 s, shuffle 35.25 -> 12.27 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 4.51 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 570 -> 642 MB; with hot keys, at 1 GB of input CPU 1785 -> 843 s, shuffle 6.77 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.78 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 357 -> 575 MB.

@@ -2,11 +2,15 @@
 
 Two numbers differ in exactly one digit if they are equal once that digit is masked. Each number is therefore listed once per
 position with that position masked, and equal entries meet in a join; no number is compared with all others. Numbers are
-compared before members are looked up, so a number that many members hold is masked once.
+compared before members are looked up, so a number that many members hold is masked once. Most name codes and birth dates
+belong to one member, whose numbers are not masked at all.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,16 +26,32 @@ def digits_of(value: str) -> Column:
     return F.when(digits.rlike("[1-9]"), digits)
 
 
-def near_miss_identifiers(variants: DataFrame) -> DataFrame:
+def _crowded(known: DataFrame) -> DataFrame:
+    """Rows whose name codes and birth date occur with several members and several numbers of a kind; no others can be near misses.
+
+    A 64-bit code stands for these keys. Two of them with one code only mean that more rows are kept.
+    """
+    several = {column: F.min(column) < F.max(column) for column in (*MEMBER, *KINDS)}
+    coded = known.dropna(subset=_BLOCK[1:]).withColumn("block", F.xxhash64(*_BLOCK[1:]))
+    crowded = coded.groupBy("block").agg(reduce(Column.__or__, (several[key] for key in MEMBER)).alias("members"),
+                                         reduce(Column.__or__, (several[kind] for kind in KINDS)).alias("numbers")).filter("members and numbers")
+    return coded.join(crowded, "block", "left_semi")
+
+
+def _numbers(known: DataFrame, *columns: str) -> DataFrame:
+    """Distinct ``columns``, ``member``, ``kind`` and ``value`` of every number in ``known``."""
+    number = F.explode(F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("value")) for kind in KINDS)))
+    numbers = known.select(*columns, F.struct(*MEMBER).alias("member"), number.alias("number")).select(*columns, "member", "number.*")
+    return numbers.filter("value is not null").distinct()
+
+
+def near_miss_identifiers(variants: DataFrame, materialize: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Members with equal name codes and birth date whose numbers of a kind differ in one digit.
 
-    Members that have any number of that kind in common are left out for it.
+    Members that have any number of that kind in common are left out for it. ``materialize`` writes the few numbers to compare.
     """
-    member = F.struct(*MEMBER).alias("member")
-    holders = variants.select(member, "last_code", "first_code", "dob", F.explode(F.array(
-        *(F.struct(F.lit(kind).alias("kind"), digits_of(kind).alias("value")) for kind in KINDS))).alias("number")).select(
-        "member", "last_code", "first_code", "dob", "number.*").filter("value is not null").distinct()
-    blocked = holders.dropna(subset=["last_code", "first_code", "dob"])
+    known = variants.select(*MEMBER, *_BLOCK[1:], *(digits_of(kind).alias(kind) for kind in KINDS))
+    blocked = materialize(_numbers(_crowded(known), *_BLOCK[1:]))
     masked = blocked.select(*_BLOCK, "value").distinct().withColumn("position", F.explode(F.expr("sequence(1, length(value))"))).withColumn(
         "rest", F.expr("concat(left(value, position - 1), '*', substring(value, position + 1))"))
     near = (masked.withColumnRenamed("value", "one").join(masked.withColumnRenamed("value", "two"), [*_BLOCK, "position", "rest"])
@@ -44,7 +64,8 @@ def near_miss_identifiers(variants: DataFrame) -> DataFrame:
     x, y, value_x, value_y = (F.when(ordered, F.col(a)).otherwise(F.col(b)).alias(name) for a, b, name in (
         ("member_one", "member_two", "x"), ("member_two", "member_one", "y"), ("one", "two", "value_x"), ("two", "one", "value_y")))
     found = pairs.filter("member_one <> member_two").select("kind", x, y, value_x, value_y).distinct()
-    numbers = holders.select("kind", "member", "value").distinct()
+    near_members = found.select(F.explode(F.array("x", "y")).alias("member")).select("member.*").distinct()
+    numbers = _numbers(known.join(near_members, MEMBER[::-1], "left_semi"))
     shared = (found.select("kind", "x", "y").distinct().join(numbers.withColumnRenamed("member", "x"), ["kind", "x"])
               .join(numbers.withColumnRenamed("member", "y"), ["kind", "y", "value"], "left_semi").select("kind", "x", "y").distinct())
     sides = [F.col(f"{side}.{key}").alias(f"{key}_{side}") for side in ("x", "y") for key in MEMBER]

@@ -506,7 +506,7 @@ class Adjudication:
         return scoring.score_pairs(self.pairs)
 
     def near_miss_identifiers(self) -> DataFrame:
-        return near_misses.near_miss_identifiers(self.coded_variants)
+        return near_misses.near_miss_identifiers(self.coded_variants, self.materialize)
 
     def encoded_matches(self, key: bytes) -> DataFrame:
         """Members with similar names and equal birth dates, found from keyed encodings alone."""

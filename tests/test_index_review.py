@@ -196,3 +196,17 @@ def test_rule_jobs_read_queued_members_only(spark, root):
     confirmed = {(row.link_id, row.match_id) for row in evidence} | {(row.link_id, row.match_id) for row in run.second_evidence.collect()}
     assert _rows(jobs.remaining_pairs(spark, root)) == collections.Counter(
         tuple(row) for row in run.pairs.collect() if (row.link_id, row.match_id) not in confirmed)
+
+
+def test_numbers_are_compared_only_under_names_of_several_members(spark):
+    # Made up for the test: one member with two phones, two members with equal numbers, and two whose phones differ in a digit.
+    born, other = dt.date(2000, 1, 1), dt.date(2000, 1, 2)
+    rows = [("2", 1, "SM", "JN", born, None, "5551230001"), ("2", 1, "SM", "JN", born, None, "5551230002"),
+            ("2", 2, "SM", "JN", other, "123456789", None), ("3", 2, "SM", "JN", other, "123-45-6789", ""),
+            ("2", 3, "PRN", "AN", born, None, "5551230003"), ("3", 3, "PRN", "AN", born, None, "5551230004"), ("3", 3, "PRN", "AN", born, None, "5551230004"),
+            ("2", 4, None, "AN", born, None, "5551230005"), ("3", 5, None, "AN", born, None, "5551230006")]
+    variants = spark.createDataFrame(rows, "tenant_id string, member_sk long, last_code string, first_code string, dob date, ssn string, phone string")
+    compared = []
+    found = near_misses.near_miss_identifiers(variants, lambda df: compared.append(df) or df)
+    assert [tuple(row) for row in found.collect()] == [("phone", "2", 3, "3", 3, "5551230003", "5551230004")]
+    assert sorted(row.value for row in compared[0].collect()) == ["5551230003", "5551230004"]
