@@ -94,15 +94,14 @@ def _npi10(col: str = "npi") -> Column:
     return F.substring(F.col(col), 1, 10)
 
 
-def recent_claims(claim: DataFrame, provider: DataFrame, as_of: dt.datetime, lookback_years: int = 1) -> DataFrame:
-    """Claims in the look-back with their member and 10-character NPI.
+def claims_in_lookback(claim: DataFrame, as_of: dt.datetime, lookback_years: int = 1) -> DataFrame:
+    """Claims whose service date, taken at midnight, is strictly after ``as_of`` minus the look-back; future dates count too."""
+    return claim.filter(F.col("service_date") > F.lit(years_before(as_of, lookback_years).date()))
 
-    A claim counts when its service date, taken at midnight, is strictly after
-    ``as_of`` minus the look-back; future dates count too. Claims missing a provider vanish.
-    """
-    cutoff = years_before(as_of, lookback_years).date()
-    claims = (claim.filter(F.col("service_date") > F.lit(cutoff))
-              .select("source_id", "claim_sk", "provider_sk", "tenant_id", "member_sk"))
+
+def recent_claims(claim: DataFrame, provider: DataFrame, as_of: dt.datetime, lookback_years: int = 1) -> DataFrame:
+    """Claims in the look-back with their member and 10-character NPI. Claims missing a provider vanish."""
+    claims = claims_in_lookback(claim, as_of, lookback_years).select("source_id", "claim_sk", "provider_sk", "tenant_id", "member_sk")
     return (claims.join(provider.select("source_id", "provider_sk", _npi10().alias("npi")), ["provider_sk", "source_id"], "inner")
             .drop("provider_sk"))
 

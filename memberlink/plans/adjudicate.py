@@ -187,6 +187,13 @@ class Adjudication:
                                                 self.as_of, self.policy.lookback_years)
         return self.materialize(counts.join(self.open_demographics, MEMBER[::-1]))
 
+    def claims_since(self, first: dt.datetime) -> dict[str, DataFrame]:
+        """Claims and claim lines that matter to this run's queue in any run from ``first`` on, written once for all of them."""
+        claims = self.materialize(self._queued(extracts.claims_in_lookback(self.t.claim, first, self.policy.lookback_years)))
+        lines = self.t.claim_line.filter("encounter_id is not null").select("source_id", "claim_sk", "encounter_id")
+        needed = lines.join(claims.select("claim_sk", "source_id").hint("shuffle_hash"), ["claim_sk", "source_id"], "left_semi")
+        return {"claim": claims, "claim_line": self.materialize(needed.select(*lines.columns))}
+
     @cached_property
     def open_pcp_facts(self) -> DataFrame:
         pcp = extracts.pcp_attributions(self._open(self.t.member_provider), self.t.provider, self.policy.placeholder_prefix)

@@ -19,7 +19,7 @@ from memberlink.plans.adjudicate import Adjudication
 from memberlink.policy import AS_WRITTEN, DEFAULT_AS_OF, GUARDED, Policy
 from memberlink.session import cut_lineage, fresh_path
 from memberlink.sources import sinks
-from memberlink.sources.tables import AllTables, Tables, TenantDatabases, read_source_table as _read_source, scan_tenants as _scan
+from memberlink.sources.tables import AllTables, PartlyWrittenTables, Tables, TenantDatabases, read_source_table as _read_source, scan_tenants as _scan
 from memberlink.streaming import claims as claim_stream
 from memberlink.streaming import outcomes as outcome_stream
 from memberlink.streaming import queue as queue_stream
@@ -293,10 +293,13 @@ def run_all_databases(spark: SparkSession, root: str) -> DataFrame:
 
 def rerun_changes(spark: SparkSession, root: str) -> DataFrame:
     """Pairs whose outcome changed from the July run to the October run, each knowing only what had arrived by then."""
-    outcomes = []
-    for as_of in (dt.datetime(2026, 7, 1, 12), AS_OF):
-        r = Adjudication(Tables(spark, root, GUARDED.source_pattern, known_at=as_of), as_of, GUARDED)
-        outcomes.append(cut_lineage(r.outcomes))
+    times, written = (dt.datetime(2026, 7, 1, 12), AS_OF), {}
+    runs = [Adjudication(PartlyWrittenTables(spark, root, written, GUARDED.source_pattern, known_at=as_of), as_of, GUARDED, keys_only=True)
+            for as_of in times]
+    # The last run knows every pair that an earlier one does.
+    written.update(runs[-1].claims_since(times[0]))
+    outcomes = [cut_lineage(r.outcomes) for r in runs]
+    for r in runs:
         r.release()
     return reports.outcome_changes(*outcomes)
 

@@ -146,6 +146,25 @@ class AllTables(Tables):
         return stored.unionByName(onboarded)
 
 
+class PartlyWrittenTables(Tables):
+    """The tables of a folder for one of several runs, which share the ``written`` ones.
+
+    These hold every row that any of the runs needs, so that a large table is read once for all of them. Columns
+    that no run reads may be missing and count as null.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, written: Mapping[str, DataFrame], pattern: str = DEFAULT_SOURCE_PATTERN,
+                 known_at: dt.datetime | None = None):
+        super().__init__(spark, root, pattern, known_at)
+        self.written = written
+
+    def _stored(self, table: str) -> DataFrame:
+        if table not in self.written:
+            return super()._stored(table)
+        df = self.written[table]
+        return df.select(*(F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS[table].fields))
+
+
 class TenantDatabases(Tables):
     """Tenant tables read over JDBC from the databases themselves; the person index and its queue come from the folder.
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from memberlink.operators import phonetic, rules
+from memberlink.plans import jobs
 from memberlink.plans.adjudicate import Adjudication
 from memberlink.policy import AS_WRITTEN, GUARDED
-from memberlink.sources.tables import Tables
+from memberlink.sources.tables import PartlyWrittenTables, Tables
 from tests.conftest import data_dir
 
 FRAMES = ["first_evidence", "second_evidence", "claims_all", "pcp_all", "medicare_all", "coverage_all",
@@ -93,6 +96,23 @@ def test_both_coverage_rules_read_coverage_once(spark):
     assert tables.read.count("coverage") == 1
 
 
+def test_runs_at_two_times_read_claims_once(spark, monkeypatch):
+    read, stored = [], Tables._stored
+    monkeypatch.setattr(Tables, "_stored", lambda self, table: read.append(table) or stored(self, table))
+    assert jobs.rerun_changes(spark, data_dir("sf0.001")).columns == ["link_id", "match_id", "outcome_before", "outcome_after"]
+    assert read.count("claim") == read.count("claim_line") == 1
+
+
+def test_written_claims_are_known_only_from_their_arrival(spark):
+    # Made up for the test.
+    claims = spark.sql("""select 'A_ODS' source_id, '2' tenant_id, 1L member_sk, claim_sk, 5L provider_sk, date'2026-06-01' service_date, loaded_at
+                          from values (1L, timestamp'2026-06-02 00:00:00'), (2L, timestamp'2026-08-02 00:00:00'), (2L, timestamp'2026-08-02 00:00:00') t(claim_sk, loaded_at)""")
+    lines = claims.select("source_id", "claim_sk")
+    known = [PartlyWrittenTables(spark, "", {"claim": claims, "claim_line": lines}, known_at=dt.datetime(2026, month, 1, 12)) for month in (7, 10)]
+    assert [sorted(row.claim_sk for row in tables.claim.collect()) for tables in known] == [[1], [1, 2, 2]]
+    assert known[0].claim_line.count() == 3 and known[0].claim_line.filter("encounter_id is not null").count() == 0
+
+
 def test_names_are_coded_before_addresses_repeat_them(spark):
     written = []
     run = Adjudication(Tables(spark, data_dir("sf0.001")), materialize=lambda df: written.append(df) or df)
